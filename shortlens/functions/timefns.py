@@ -33,14 +33,14 @@ def publish_epoch_seconds(text) -> Column:
     t = _col(text)
 
     def part(i: int) -> Column:
-        return F.regexp_extract(t, F.lit(ISO_PATTERN), i)
+        return F.regexp_extract(t, ISO_PATTERN, i)
 
     matched = t.rlike(ISO_PATTERN)
-    y, mo, d, h, mi, s = (part(i).cast("int") for i in range(1, 7))
+    y, mo, d, h, mi, s = (part(i).try_cast("int") for i in range(1, 7))
     zone = part(8)
     off_sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    off_h = F.when(F.length(zone) == 6, F.substring(zone, 2, 2).cast("int")).otherwise(F.lit(0))
-    off_m = F.when(F.length(zone) == 6, F.substring(zone, 5, 2).cast("int")).otherwise(F.lit(0))
+    off_h = F.when(F.length(zone) == 6, F.substring(zone, 2, 2).try_cast("int")).otherwise(F.lit(0))
+    off_m = F.when(F.length(zone) == 6, F.substring(zone, 5, 2).try_cast("int")).otherwise(F.lit(0))
     local = F.try_make_timestamp_ntz(y, mo, d, h, mi, s)
     valid = (matched & (y >= 1) & (h <= 23) & (mi <= 59) & (s <= 59)
              & (off_h <= 23) & (off_m <= 59) & local.isNotNull())

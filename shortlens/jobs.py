@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shortlens.operators import landing
+from shortlens.operators import cleaning, features, landing, rollup
 from shortlens.sources import tables
 
 
@@ -50,3 +50,76 @@ def first_n_videos(spark: SparkSession, data_dir: str) -> DataFrame:
 def comments_of_selected(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.comments_of_selected(tables.video_comments(spark, data_dir),
                                         tables.videos(spark, data_dir))
+
+
+# --- rollups and cleaning of stored tables --------------------------------
+
+def concat_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rollup.concat_comments(tables.video_comments(spark, data_dir))
+
+
+def avg_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rollup.avg_sentiment(tables.video_comments(spark, data_dir))
+
+
+def attach_comment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rollup.attach_comment_rollup(tables.videos(spark, data_dir),
+                                        tables.video_comments(spark, data_dir))
+
+
+def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.dedup_keep_first(tables.videos(spark, data_dir))
+
+
+# --- row features -------------------------------------------------------------
+
+def time_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.time_period(tables.videos(spark, data_dir))
+
+
+def extract_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.extract_tags(tables.videos(spark, data_dir))
+
+
+def clean_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.clean_title(tables.videos(spark, data_dir))
+
+
+def title_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.title_tokens(tables.videos(spark, data_dir), tables.stop_words(spark, data_dir))
+
+
+def tag_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.tag_frequency(features.extract_tags(tables.videos(spark, data_dir)))
+
+
+def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.term_frequency(title_tokens(spark, data_dir))
+
+
+def top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.top_tags(tag_frequency(spark, data_dir))
+
+
+def top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.top_keywords(term_frequency(spark, data_dir))
+
+
+def engagement_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.engagement_rates(tables.videos(spark, data_dir))
+
+
+def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.label_encode(tables.videos(spark, data_dir))
+
+
+def tag_multi_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+    tagged = features.extract_tags(tables.videos(spark, data_dir))
+    return features.tag_multi_hot(tagged, features.top_tags(features.tag_frequency(tagged)))
+
+
+def keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    tokenized = title_tokens(spark, data_dir)
+    vocabulary = features.top_list(features.top_keywords(features.term_frequency(tokenized)),
+                                   "term", "position", features.TOP_KEYWORDS)
+    return features.keyword_counts(tokenized, vocabulary)

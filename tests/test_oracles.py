@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from shortlens import jobs
-from shortlens.operators import landing
+from shortlens.operators import cleaning, features, landing, rollup
 
 from .compare import assert_same
 from .conftest import duck_for
@@ -19,6 +19,22 @@ CASES = {
     "first_n_comments": (jobs.first_n_comments, landing.FIRST_N_COMMENTS_SQL),
     "first_n_videos": (jobs.first_n_videos, landing.FIRST_N_VIDEOS_SQL),
     "comments_of_selected": (jobs.comments_of_selected, landing.COMMENTS_OF_SELECTED_SQL),
+    "concat_comments": (jobs.concat_comments, rollup.CONCAT_COMMENTS_SQL),
+    "avg_sentiment": (jobs.avg_sentiment, rollup.AVG_SENTIMENT_SQL),
+    "attach_comment_rollup": (jobs.attach_comment_rollup, rollup.ATTACH_COMMENT_ROLLUP_SQL),
+    "dedup_keep_first": (jobs.dedup_keep_first, cleaning.DEDUP_KEEP_FIRST_SQL),
+    "time_period": (jobs.time_period, features.TIME_PERIOD_SQL),
+    "extract_tags": (jobs.extract_tags, features.EXTRACT_TAGS_SQL),
+    "clean_title": (jobs.clean_title, features.CLEAN_TITLE_SQL),
+    "title_tokens": (jobs.title_tokens, features.TITLE_TOKENS_SQL),
+    "tag_frequency": (jobs.tag_frequency, features.TAG_FREQUENCY_SQL),
+    "term_frequency": (jobs.term_frequency, features.TERM_FREQUENCY_SQL),
+    "top_tags": (jobs.top_tags, features.TOP_TAGS_SQL),
+    "top_keywords": (jobs.top_keywords, features.TOP_KEYWORDS_SQL),
+    "engagement_rates": (jobs.engagement_rates, features.ENGAGEMENT_RATES_SQL),
+    "label_encode": (jobs.label_encode, features.LABEL_ENCODE_SQL),
+    "tag_multi_hot": (jobs.tag_multi_hot, features.TAG_MULTI_HOT_SQL),
+    "keyword_counts": (jobs.keyword_counts, features.KEYWORD_COUNTS_SQL),
 }
 
 
