@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from shortlens import jobs
-from shortlens.operators import cleaning, features, landing, rollup
+from shortlens.operators import cleaning, features, landing, rollup, validation
+from shortlens.plans import datasets, model_table, models, reports
+from shortlens.streaming import jobs as stream_jobs
 
 from .compare import assert_same
 from .conftest import duck_for
@@ -35,6 +37,30 @@ CASES = {
     "label_encode": (jobs.label_encode, features.LABEL_ENCODE_SQL),
     "tag_multi_hot": (jobs.tag_multi_hot, features.TAG_MULTI_HOT_SQL),
     "keyword_counts": (jobs.keyword_counts, features.KEYWORD_COUNTS_SQL),
+    "land_video_hits": (jobs.land_video_hits, landing.LAND_VIDEO_HITS_SQL),
+    "land_comments": (jobs.land_comments, landing.LAND_COMMENTS_SQL),
+    "validate_landed_pages": (jobs.validate_landed_pages, validation.VALIDATE_LANDED_PAGES_SQL),
+    "raw_dataset": (jobs.raw_dataset, datasets.RAW_DATASET_SQL),
+    "stage_counts": (jobs.stage_counts, datasets.STAGE_COUNTS_SQL),
+    "column_extents": (jobs.column_extents, model_table.COLUMN_EXTENTS_SQL),
+    "minmax_scale": (jobs.minmax_scale, model_table.MINMAX_SCALE_SQL),
+    "train_test_split": (jobs.train_test_split, models.TRAIN_TEST_SPLIT_SQL),
+    "comment_coverage": (jobs.comment_coverage, reports.COMMENT_COVERAGE_SQL),
+    "channel_engagement": (jobs.channel_engagement, reports.CHANNEL_ENGAGEMENT_SQL),
+    "channel_top_videos": (jobs.channel_top_videos, reports.CHANNEL_TOP_VIDEOS_SQL),
+    "channel_name_variants": (jobs.channel_name_variants, reports.CHANNEL_NAME_VARIANTS_SQL),
+    "tag_cooccurrence": (jobs.tag_cooccurrence, reports.TAG_COOCCURRENCE_SQL),
+    "repeat_hits_report": (jobs.repeat_hits_report, reports.REPEAT_HITS_REPORT_SQL),
+    "daily_publish_activity": (jobs.daily_publish_activity, reports.DAILY_PUBLISH_ACTIVITY_SQL),
+    "upsert_video_snapshot": (jobs.upsert_video_snapshot, reports.UPSERT_VIDEO_SNAPSHOT_SQL),
+    "segment_distribution": (jobs.segment_distribution, reports.SEGMENT_DISTRIBUTION_SQL),
+    "stream_late_rows": (jobs.stream_late_rows, reports.STREAM_LATE_ROWS_SQL),
+    "stream_dedup_pages": (jobs.stream_dedup_pages, stream_jobs.DEDUP_PAGES_SQL),
+    "stream_video_upsert": (jobs.stream_video_upsert, reports.UPSERT_VIDEO_SNAPSHOT_SQL),
+    "stream_landing_hourly": (jobs.stream_landing_hourly, stream_jobs.LANDING_HOURLY_SQL),
+    "stream_tag_trends": (jobs.stream_tag_trends, stream_jobs.TAG_TRENDS_SQL),
+    "stream_land_comments": (jobs.stream_land_comments, landing.LAND_COMMENTS_SQL),
+    "resume_after_stop": (jobs.resume_after_stop, landing.LAND_COMMENTS_SQL),
 }
 
 
