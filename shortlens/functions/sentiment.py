@@ -47,7 +47,7 @@ NEGATOR = "negator"
 CONTRAST = "contrast"
 
 # Python's string.punctuation, the characters stripped from token edges.
-PUNCTUATION = r"""[!"#$%&'()*+,\-./:;<=>?@\[\\\]^_`{|}~]"""
+PUNCTUATION_CHARS = r"""!"#$%&'()*+,-./:;<=>?@[\]^_`{|}~"""
 
 
 def _col(c) -> Column:
@@ -60,21 +60,24 @@ def is_all_caps(t: Column) -> Column:
 
 
 def tokens(text) -> Column:
-    edge = "^" + PUNCTUATION + "+|" + PUNCTUATION + "+$"
     words = F.filter(F.split(_col(text), SPACE + "+"), lambda w: w != "")
-    pairs = F.transform(words, lambda w: F.struct(w.alias("w"), F.regexp_replace(w, edge, "").alias("s")))
+    pairs = F.transform(words, lambda w: F.struct(
+        w.alias("w"), F.btrim(w, F.lit(PUNCTUATION_CHARS)).alias("s")))
     stripped = F.transform(pairs, lambda p: F.when(F.length(p["s"]) < 3, p["w"]).otherwise(p["s"]))
     return F.filter(stripped, lambda w: F.length(w) > 1)
 
 
-def token_info(toks: Column, valence_of, kind_of) -> Column:
-    """Array of (tok, caps, val, kind) structs; ``valence_of`` and
-    ``kind_of`` map a lower-cased token to its valence or modifier kind."""
-    return F.transform(toks, lambda t: F.struct(
-        t.alias("tok"),
-        is_all_caps(t).alias("caps"),
-        valence_of(F.lower(t)).alias("val"),
-        kind_of(F.lower(t)).alias("kind")))
+def token_info(toks: Column, entry_of) -> Column:
+    """Array of (tok, caps, val, kind) structs; ``entry_of`` maps a
+    lower-cased token to a (val, kind) struct or null."""
+    lowered = F.transform(toks, lambda t: F.struct(t.alias("tok"), F.lower(t).alias("low")))
+    looked = F.transform(lowered, lambda x: F.struct(
+        x["tok"].alias("tok"),
+        ((F.upper(x["tok"]) == x["tok"]) & (x["low"] != x["tok"])).alias("caps"),
+        entry_of(x["low"]).alias("e")))
+    return F.transform(looked, lambda x: F.struct(
+        x["tok"].alias("tok"), x["caps"].alias("caps"),
+        x["e"]["val"].alias("val"), x["e"]["kind"].alias("kind")))
 
 
 def _lookback(info: Column, i: Column, base: Column, cap_diff: Column) -> Column:
@@ -144,20 +147,31 @@ def with_compound(df: DataFrame, info: str, text: str, out: str) -> DataFrame:
     return df.withColumn(out, score).drop("_cap_diff", "_vals", "_contrast_at", "_sum")
 
 
+def word_map(lexicon: dict[str, float], modifiers: dict[str, str]) -> Column:
+    """One literal map from a lower-case word to its (val, kind) entry."""
+    words = sorted(set(lexicon) | set(modifiers))
+    pairs = []
+    for w in words:
+        v = lexicon.get(w)
+        entry = F.struct(F.lit(float(v) if v is not None else None).cast("double").alias("val"),
+                         F.lit(modifiers.get(w)).cast("string").alias("kind"))
+        pairs += [F.lit(w), entry]
+    return F.create_map(*pairs)
+
+
 def with_compound_score(df: DataFrame, text: str, out: str,
                         lexicon: dict[str, float], modifiers: dict[str, str]) -> DataFrame:
     """Add ``out``, the compound score of ``text``, with the lexicon and
     modifier words given as small maps."""
-    lex = F.create_map(*[x for k, v in sorted(lexicon.items()) for x in (F.lit(k), F.lit(float(v)))]) \
-        if lexicon else None
-    mod = F.create_map(*[x for k, v in sorted(modifiers.items()) for x in (F.lit(k), F.lit(v))]) \
-        if modifiers else None
-
-    def valence_of(low):
-        return F.try_element_at(lex, low) if lex is not None else F.lit(None).cast("double")
+    if not lexicon and not modifiers:
+        def entry_of(low):
+            return F.struct(F.lit(None).cast("double").alias("val"),
+                            F.lit(None).cast("string").alias("kind"))
+    else:
+        words = word_map(lexicon, modifiers)
 
-    def kind_of(low):
-        return F.try_element_at(mod, low) if mod is not None else F.lit(None).cast("string")
+        def entry_of(low):
+            return F.try_element_at(words, low)
 
-    df = df.withColumn("_info", token_info(tokens(text), valence_of, kind_of))
+    df = df.withColumn("_info", token_info(tokens(text), entry_of))
     return with_compound(df, "_info", text, out).drop("_info")

@@ -65,40 +65,44 @@ class LinearModel:
 def fit_ols(train: DataFrame, features: list[str]) -> LinearModel:
     """Unregularised least squares with intercept.  Features constant over
     the training rows get a null coefficient; a remaining singular system
-    takes the minimum-norm solution."""
-    y = F.col(TARGET)
-    first = train.agg(F.count(F.lit(1)).alias("n"), F.avg(y).alias("my"),
-                      *[F.avg(f).alias(f"m{i}") for i, f in enumerate(features)],
-                      *[F.min(f).alias(f"lo{i}") for i, f in enumerate(features)],
-                      *[F.max(f).alias(f"hi{i}") for i, f in enumerate(features)]).first()
-    n = first["n"]
+    takes the minimum-norm solution.
+
+    Two vectorised passes: a ``Summarizer`` pass for counts, means,
+    variances and ranges, then ``Correlation`` over the non-constant
+    features and the target, from which the centred cross products follow."""
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation, Summarizer
+
+    if not features:
+        first = train.agg(F.count(F.lit(1)).alias("n"), F.avg(TARGET).alias("my")).first()
+        return LinearModel([], [], first["my"])
+    vec = VectorAssembler(inputCols=features + [TARGET], outputCol="_v").transform(train).select("_v")
+    summary = vec.select(Summarizer.metrics("count", "mean", "variance", "min", "max")
+                         .summary(F.col("_v")).alias("s")).first()["s"]
+    n = summary["count"]
     if not n:
         return LinearModel(features, [None] * len(features), None)
-    means = [first[f"m{i}"] for i in range(len(features))]
-    used = [i for i in range(len(features)) if first[f"lo{i}"] != first[f"hi{i}"]]
-    my = first["my"]
-    cx = {i: F.col(features[i]) - F.lit(means[i]) for i in used}
-    cy = y - F.lit(my)
-    aggs = []
+    mean = summary["mean"].toArray()
+    var = summary["variance"].toArray()
+    lo, hi = summary["min"].toArray(), summary["max"].toArray()
+    p = len(features)
+    used = [i for i in range(p) if lo[i] != hi[i]]
+    coefs = [None] * p
+    my = float(mean[p])
+    if not used:
+        return LinearModel(features, coefs, my)
+    cols = used + [p]
+    sub = VectorAssembler(inputCols=[(features + [TARGET])[i] for i in cols], outputCol="_u") \
+        .transform(train).select("_u")
+    corr = Correlation.corr(sub, "_u", "pearson").first()[0].toArray()
+    sd = np.sqrt(np.array([var[i] for i in cols]))
+    cov = np.nan_to_num(corr) * np.outer(sd, sd) * (n - 1)
+    k = len(used)
+    sxx, sxy = cov[:k, :k], cov[:k, k]
+    beta = np.linalg.pinv(sxx, rcond=1e-12, hermitian=True) @ sxy
     for a, i in enumerate(used):
-        aggs.append(F.sum(cx[i] * cy).alias(f"xy{a}"))
-        for b, j in enumerate(used[a:], start=a):
-            aggs.append(F.sum(cx[i] * cx[j]).alias(f"xx{a}_{b}"))
-    coefs = [None] * len(features)
-    intercept = my
-    if used:
-        row = train.agg(*aggs).first()
-        k = len(used)
-        sxx = np.zeros((k, k))
-        sxy = np.zeros(k)
-        for a in range(k):
-            sxy[a] = row[f"xy{a}"]
-            for b in range(a, k):
-                sxx[a, b] = sxx[b, a] = row[f"xx{a}_{b}"]
-        beta = np.linalg.pinv(sxx, rcond=1e-12, hermitian=True) @ sxy
-        for a, i in enumerate(used):
-            coefs[i] = float(beta[a])
-        intercept = float(my - sum(beta[a] * means[i] for a, i in enumerate(used)))
+        coefs[i] = float(beta[a])
+    intercept = float(my - sum(beta[a] * mean[i] for a, i in enumerate(used)))
     return LinearModel(features, coefs, intercept)
 
 
