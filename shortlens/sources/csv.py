@@ -2,7 +2,9 @@
 
 Quoting follows RFC 4180 (a quote inside a field is doubled), white space at
 field edges is kept, nulls are written as empty unquoted fields and empty
-strings as a quoted empty field, so the two stay apart on the way back.
+strings as a quoted empty field.  On the way back a quoted empty field is
+read as a private-use marker character and turned back into an empty
+string, so nulls and empty strings stay apart.
 Timestamps carry microseconds and an offset; doubles are written in their
 shortest exact form.
 """
@@ -10,6 +12,7 @@ shortest exact form.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {
@@ -18,7 +21,6 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -32,6 +34,13 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+EMPTY_MARKER = "\ue000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV written by :func:`write_csv` with a declared schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    df = spark.read.schema(schema).options(**CSV_OPTIONS).option("emptyValue", EMPTY_MARKER).csv(path)
+    return df.select(*[
+        F.when(F.col(f.name) == EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in schema.fields])
