@@ -106,13 +106,13 @@ def _lookback(info: Column, i: Column, base: Column, cap_diff: Column) -> Column
 
 def with_compound(df: DataFrame, info: str, text: str, out: str) -> DataFrame:
     """Add ``out``, the compound score of the token-info array column ``info``
-    and the comment text.  Intermediate arrays are separate columns so that
-    each is computed once per row."""
+    and the comment text.  One pass over the tokens computes each valence,
+    weights it by its side of the first contrast word and adds it to a
+    running sum in token order."""
     arr = F.col(info)
     n = F.size(arr)
     n_caps = F.size(F.filter(arr, lambda x: x["caps"]))
-    cap_diff = (n_caps > 0) & (n_caps < n)
-    df = df.withColumn("_cap_diff", cap_diff)
+    df = df.withColumn("_cap_diff", (n_caps > 0) & (n_caps < n))
     cd = F.col("_cap_diff")
 
     def valence(x, i):
@@ -123,15 +123,24 @@ def with_compound(df: DataFrame, info: str, text: str, out: str) -> DataFrame:
         return F.when(x["val"].isNull(), F.lit(0.0)).otherwise(
             _lookback(arr, i, base.cast("double"), cd))
 
-    df = df.withColumn("_vals", F.transform(arr, valence))
-    df = df.withColumn("_contrast_at",
-                       F.array_position(F.transform(arr, lambda x: x["kind"]), CONTRAST) - 1)
-    ca = F.col("_contrast_at")
-    weighted = F.transform("_vals", lambda v, i: F.when(ca < 0, v)
-                           .when(i < ca, v * CONTRAST_BEFORE)
-                           .when(i > ca, v * CONTRAST_AFTER)
-                           .otherwise(v))
-    df = df.withColumn("_sum", F.aggregate(weighted, F.lit(0.0), lambda acc, v: acc + v))
+    df = df.withColumn("_has_contrast", F.exists(arr, lambda x: F.coalesce(x["kind"] == CONTRAST,
+                                                                          F.lit(False))))
+    hc = F.col("_has_contrast")
+
+    def step(acc, i):
+        x = F.get(arr, i)
+        is_contrast = F.coalesce(x["kind"] == CONTRAST, F.lit(False))
+        weight = (F.when(~hc, F.lit(1.0))
+                  .when(is_contrast & ~acc["seen"], F.lit(1.0))
+                  .when(acc["seen"], F.lit(CONTRAST_AFTER))
+                  .otherwise(F.lit(CONTRAST_BEFORE)))
+        return F.struct((acc["seen"] | is_contrast).alias("seen"),
+                        (acc["total"] + valence(x, i) * weight).alias("total"))
+
+    init = F.struct(F.lit(False).alias("seen"), F.lit(0.0).alias("total"))
+    indexes = F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0)))
+    df = df.withColumn("_sum", F.when(n > 0, F.aggregate(indexes, init, step)["total"])
+                       .otherwise(F.lit(0.0)))
     s = F.col("_sum")
     t = _col(text)
     n_excl = F.length(t) - F.length(F.replace(t, F.lit("!"), F.lit("")))
@@ -144,7 +153,7 @@ def with_compound(df: DataFrame, info: str, text: str, out: str) -> DataFrame:
     norm = s / F.sqrt(s * s + ALPHA)
     norm = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), norm))
     score = F.when(F.coalesce(n, F.lit(0)) == 0, F.lit(0.0)).otherwise(F.round(norm, 4))
-    return df.withColumn(out, score).drop("_cap_diff", "_vals", "_contrast_at", "_sum")
+    return df.withColumn(out, score).drop("_cap_diff", "_has_contrast", "_sum")
 
 
 def word_map(lexicon: dict[str, float], modifiers: dict[str, str]) -> Column:

@@ -1,10 +1,14 @@
 """Score stored comments with the lexicon-based compound sentiment.
 
-Lexicon and modifier tables are dimension tables of a few hundred words.  When
-their size is within ``max_lookup_words`` they are shipped to every task as
-literal maps and scoring is one projection of the comment scan.  Larger word
-tables take the join path: tokens are exploded, joined to the word tables and
-regrouped per comment before the same scoring expression runs.
+Batch scoring explodes each comment into its tokens, looks every token up in
+the word table with a hash join and regroups the tokens of a comment into an
+ordered array that the scoring expression walks.  The comments are first
+hash-partitioned by their key, so the explode, the join (broadcast, when the
+word table is within ``max_lookup_words``) and the regrouping all run inside
+that one partitioning: one shuffle of the comment rows, none of the tokens.
+
+Streams and callers that must not shuffle use :func:`score_in_rows`, which
+ships the word table as a literal map and scores in one projection.
 """
 
 from __future__ import annotations
@@ -26,31 +30,48 @@ def bounded_pairs(df: DataFrame, key: str, value: str, bound: int) -> dict | Non
     return {r[0]: r[1] for r in rows}
 
 
-def _score_by_join(comments: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
-                   key: str, text: str, out: str) -> DataFrame:
-    toks = comments.select(key, F.posexplode_outer(S.tokens(text)).alias("pos", "tok"))
-    toks = toks.withColumn("low", F.lower("tok"))
-    lex = lexicon.select(F.col("token").alias("low"), F.col("valence").alias("val"))
-    mod = modifiers.select(F.col("token").alias("low"), "kind")
-    joined = toks.join(lex, "low", "left").join(mod, "low", "left")
-    grouped = joined.groupBy(key).agg(F.array_sort(F.collect_list(F.when(
-        F.col("tok").isNotNull(),
-        F.struct("pos", "tok", S.is_all_caps(F.col("tok")).alias("caps"), "val", "kind")))).alias("info"))
-    info = grouped.select(key, F.transform("info", lambda x: F.struct(
-        x["tok"].alias("tok"), x["caps"].alias("caps"), x["val"].alias("val"),
-        x["kind"].alias("kind"))).alias("info"))
-    scored = comments.join(info, key, "left")
-    scored = S.with_compound(scored, "info", text, out)
-    return scored.select(*comments.columns, *([out] if out not in comments.columns else []))
+def word_table(lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+    """One row per word: its valence and modifier kind (either may be null)."""
+    return (lexicon.select(F.col("token").alias("low"), F.col("valence").alias("val"))
+            .join(modifiers.select(F.col("token").alias("low"), "kind"), "low", "full"))
+
+
+def within_bound(df: DataFrame, bound: int) -> bool:
+    return df.limit(bound + 1).count() <= bound
 
 
 def score_comments(comments: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
                    key: str = "comment_seq", text: str = "comment",
                    out: str = "sentiment_score",
                    max_lookup_words: int = MAX_LOOKUP_WORDS) -> DataFrame:
-    """Replace (or add) ``out`` with the compound score of ``text``."""
+    """Replace (or add) ``out`` with the compound score of ``text``; ``key``
+    must identify a comment row."""
+    words = word_table(lexicon, modifiers)
+    if within_bound(words, max_lookup_words):
+        words = F.broadcast(words)
+    others = [c for c in comments.columns if c not in (key, out)]
+    parted = comments.repartition(key)
+    toks = parted.select(key, *others, F.posexplode_outer(S.tokens(text)).alias("pos", "tok"))
+    looked = toks.withColumn("low", F.lower("tok")).join(words, "low", "left")
+    entry = F.when(F.col("tok").isNotNull(), F.struct(
+        "pos", "tok", ((F.upper("tok") == F.col("tok")) & (F.col("low") != F.col("tok"))).alias("caps"),
+        "val", "kind"))
+    grouped = looked.groupBy(key).agg(
+        *[F.first(c).alias(c) for c in others],
+        F.array_sort(F.collect_list(entry)).alias("_entries"))
+    info = F.transform("_entries", lambda x: F.struct(
+        x["tok"].alias("tok"), x["caps"].alias("caps"), x["val"].alias("val"), x["kind"].alias("kind")))
+    scored = S.with_compound(grouped.withColumn("_info", info), "_info", text, out)
+    return scored.select(*comments.columns, *([out] if out not in comments.columns else []))
+
+
+def score_in_rows(comments: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
+                  text: str = "comment", out: str = "sentiment_score",
+                  max_lookup_words: int = MAX_LOOKUP_WORDS) -> DataFrame:
+    """Score with no shuffle: the word tables (checked to hold at most
+    ``max_lookup_words`` words) become literal maps in the projection."""
     lex = bounded_pairs(lexicon, "token", "valence", max_lookup_words)
     mod = bounded_pairs(modifiers, "token", "kind", max_lookup_words)
-    if lex is not None and mod is not None:
-        return S.with_compound_score(comments, text, out, lex, mod)
-    return _score_by_join(comments, lexicon, modifiers, key, text, out)
+    if lex is None or mod is None:
+        raise ValueError(f"in-row scoring needs word tables of at most {max_lookup_words} words")
+    return S.with_compound_score(comments, text, out, lex, mod)

@@ -135,7 +135,7 @@ def repeat_hits_report(videos: DataFrame) -> DataFrame:
 REPEAT_HITS_REPORT_SQL = """
 SELECT video_id, count(*) AS hits, min(ingest_seq) AS first_seq, max(ingest_seq) AS last_seq,
        arg_min(views, ingest_seq) AS views_first, arg_max(views, ingest_seq) AS views_last,
-       arg_min(title, ingest_seq, 1)[1] IS DISTINCT FROM arg_max(title, ingest_seq, 1)[1] AS title_changed
+       arg_min_null(title, ingest_seq) IS DISTINCT FROM arg_max_null(title, ingest_seq) AS title_changed
 FROM videos GROUP BY video_id HAVING count(*) >= 2
 """
 

@@ -63,6 +63,8 @@ def dedup_pages(spark: SparkSession, folder: str, out: str, files: dict | None =
 
 
 def _score_maps(lexicon: DataFrame, modifiers: DataFrame):
+    """Streams score each micro-batch in one projection (no shuffle, no
+    state), with the word tables as literal maps."""
     lex = bounded_pairs(lexicon, "token", "valence", MAX_LOOKUP_WORDS)
     mod = bounded_pairs(modifiers, "token", "kind", MAX_LOOKUP_WORDS)
     if lex is None or mod is None:

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from shortlens.operators.sentiment import score_comments
+from shortlens.operators.sentiment import score_comments, score_in_rows
 from shortlens.sources import tables
 
 from .conftest import data_root
@@ -56,11 +56,19 @@ def test_matches_plain_python(spark, scale):
     assert all(-1 <= r.sentiment_score <= 1 for r in scored)
 
 
-def test_join_path_matches_map_path(spark, sf0001):
+def test_row_path_matches_token_path(spark, sf0001):
     lex = tables.lexicon(spark, sf0001)
     mods = tables.modifiers(spark, sf0001)
     comments = tables.video_comments(spark, sf0001)
-    fast = {r.comment_seq: r.sentiment_score for r in score_comments(comments, lex, mods).collect()}
-    slow = {r.comment_seq: r.sentiment_score
-            for r in score_comments(comments, lex, mods, max_lookup_words=0).collect()}
-    assert fast == slow
+    tokens = {r.comment_seq: r.sentiment_score for r in score_comments(comments, lex, mods).collect()}
+    rows = {r.comment_seq: r.sentiment_score for r in score_in_rows(comments, lex, mods).collect()}
+    assert tokens == rows
+    assert len(tokens) == comments.count()
+
+
+def test_scoring_twice_changes_nothing(spark, sf0001):
+    lex = tables.lexicon(spark, sf0001)
+    mods = tables.modifiers(spark, sf0001)
+    once = score_comments(tables.video_comments(spark, sf0001), lex, mods)
+    twice = score_comments(once, lex, mods)
+    assert sorted(once.collect()) == sorted(twice.collect())
