@@ -181,8 +181,8 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cleaned table and log the row counts before and after."""
-    enriched = _enriched(spark, data_dir)
     folder = run_folder(spark, "cleaned_dataset")
+    enriched = datasets.write_stage(_enriched(spark, data_dir), folder, "videos_enriched")
     cleaned = datasets.write_stage(datasets.cleaned_dataset(enriched), folder, "videos_cleaned")
     report = datasets.stage_counts({"enriched": enriched, "cleaned": cleaned})
     datasets.write_stage(report, folder, "stage_counts")
@@ -546,3 +546,7 @@ def resume_after_stop(spark: SparkSession, data_dir: str, pages_per_batch: int =
             pages_per_batch)
     stream_landing.land_in_batches(*args, max_batches=stop_after)
     return stream_landing.land_in_batches(*args)
+
+
+def channel_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.channel_sentiment(_cleaned(spark, data_dir))

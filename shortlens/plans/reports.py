@@ -348,3 +348,15 @@ SELECT segment, CAST(dense_rank() OVER (ORDER BY segment) - 1 AS INTEGER) AS cod
        count(*) AS n_videos, count(*) / sum(count(*)) OVER () AS share, avg(views) AS mean_views
 FROM s GROUP BY segment
 """
+
+
+def channel_sentiment(cleaned: DataFrame) -> DataFrame:
+    """Per channel of cleaned videos: how many videos, their mean comment
+    sentiment and mean views, and the pooled like rate."""
+    agg = cleaned.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("n_videos"), F.avg("avg_sentiment").alias("mean_sentiment"),
+        F.avg("views").alias("mean_views"), F.sum("likes").alias("_likes"),
+        F.sum("views").alias("_views"))
+    return agg.select("channel", "n_videos", "mean_sentiment", "mean_views",
+                      F.when(F.col("_views") != 0,
+                             F.col("_likes").cast("double") / F.col("_views")).alias("like_rate"))

@@ -72,3 +72,19 @@ def test_scoring_twice_changes_nothing(spark, sf0001):
     once = score_comments(tables.video_comments(spark, sf0001), lex, mods)
     twice = score_comments(once, lex, mods)
     assert sorted(once.collect()) == sorted(twice.collect())
+
+
+def test_hot_video_rollup_equals_single_step(spark, sf001):
+    from shortlens.operators import rollup
+
+    comments = tables.video_comments(spark, sf001)
+    assert rollup.hot_videos(comments, hot_rows=500)        # the data has a hot video
+    split = {r.video_id: r for r in rollup.comment_rollup(comments, hot_rows=500, pieces=7).collect()}
+    plain = {r.video_id: r for r in rollup.comment_rollup(comments, hot_rows=10 ** 9).collect()}
+    assert split.keys() == plain.keys()
+    for k, r in plain.items():
+        s = split[k]
+        assert (s.comments, s.n_comments, s.n_scored) == (r.comments, r.n_comments, r.n_scored)
+        assert (s.avg_sentiment is None) == (r.avg_sentiment is None)
+        if r.avg_sentiment is not None:
+            assert s.avg_sentiment == pytest.approx(r.avg_sentiment, abs=1e-12)
