@@ -18,8 +18,8 @@ from shortlens.functions import timefns as TF
 from shortlens.operators import features as FE
 from shortlens.operators import landing as L
 from shortlens.operators import validation
-from shortlens.operators.sentiment import MAX_LOOKUP_WORDS, bounded_pairs
-from shortlens.functions import sentiment as S
+from shortlens.operators.sentiment import score_comments
+from shortlens.sources import snapshots
 from shortlens.sources.tables import SCHEMAS
 from shortlens.streaming import landing as SL
 from shortlens.streaming import tables as V
@@ -62,31 +62,30 @@ def dedup_pages(spark: SparkSession, folder: str, out: str, files: dict | None =
     return spark.read.schema(tagged.schema).parquet(f"{out}/pages")
 
 
-def _score_maps(lexicon: DataFrame, modifiers: DataFrame):
-    """Streams score each micro-batch in one projection (no shuffle, no
-    state), with the word tables as literal maps."""
-    lex = bounded_pairs(lexicon, "token", "valence", MAX_LOOKUP_WORDS)
-    mod = bounded_pairs(modifiers, "token", "kind", MAX_LOOKUP_WORDS)
-    if lex is None or mod is None:
-        raise ValueError("streaming scoring needs lexicon and modifier tables within "
-                         f"{MAX_LOOKUP_WORDS} words")
-    return lex, mod
-
-
 def scored_comments(spark: SparkSession, folder: str, lexicon: DataFrame, modifiers: DataFrame,
                     out: str, files: str | None = None) -> DataFrame:
-    """Score stored comments as they arrive; the file sink commits each
-    batch once, so a restart scores nothing twice."""
-    lex, mod = _score_maps(lexicon, modifiers)
+    """Score stored comments as they arrive.  Each micro-batch is scored as
+    a batch (tokens exploded inside one partitioning of the batch) and
+    appended keyed by comment_seq, so a replayed batch adds nothing."""
     comments = read_stream(spark, folder, "video_comments", files)
-    scored = S.with_compound_score(comments, "comment", "sentiment_score", lex, mod).select(
-        "comment_seq", "video_id", "comment", "sentiment_score")
-    q = (scored.writeStream.format("parquet").option("checkpointLocation", f"{out}/_checkpoint")
-         .option("path", f"{out}/scored").trigger(availableNow=True).start())
+    table = f"{out}/scored"
+
+    def merge(batch: DataFrame, _epoch: int) -> None:
+        scored = score_comments(batch, lexicon, modifiers).select(
+            "comment_seq", "video_id", "comment", "sentiment_score")
+        snapshots.append_new(scored, table, ["comment_seq"])
+
+    q = (comments.writeStream.foreachBatch(merge).option("checkpointLocation", f"{out}/_checkpoint")
+         .trigger(availableNow=True).start())
     _run(q)
-    return spark.read.schema(scored.schema).parquet(f"{out}/scored")
+    return spark.read.schema(SCORED).parquet(table)
 
 
+SCORED = T.StructType([T.StructField("comment_seq", T.LongType()),
+                       T.StructField("video_id", T.StringType()),
+                       T.StructField("comment", T.StringType()),
+                       T.StructField("sentiment_score", T.DoubleType())])
+
 ROLLUP = T.StructType([T.StructField("video_id", T.StringType()),
                        T.StructField("n_comments", T.LongType()),
                        T.StructField("score_sum", T.DoubleType()),
@@ -95,22 +94,25 @@ ROLLUP = T.StructType([T.StructField("video_id", T.StringType()),
 
 def video_rollup(spark: SparkSession, folder: str, lexicon: DataFrame, modifiers: DataFrame,
                  out: str, files: str | None = None) -> DataFrame:
-    """Running per-video comment count and mean sentiment.  The streaming
-    aggregate keeps totals in the state store; each batch's changed totals
-    replace their rows in the keyed table."""
-    lex, mod = _score_maps(lexicon, modifiers)
+    """Running per-video comment count and mean sentiment.  Each micro-batch
+    is scored, summed per video and added to the keyed totals table; the
+    batch id is committed with the totals, so a replayed batch is skipped."""
     comments = read_stream(spark, folder, "video_comments", files)
-    scored = S.with_compound_score(comments, "comment", "sentiment_score", lex, mod)
-    totals = scored.groupBy("video_id").agg(
-        F.count(F.lit(1)).alias("n_comments"), F.sum("sentiment_score").alias("score_sum"),
-        F.count("sentiment_score").alias("n_scored"))
     table = f"{out}/rollup"
-    q = (totals.writeStream.outputMode("update")
-         .foreachBatch(lambda df, _: V.upsert(spark, table, df, ["video_id"], ROLLUP))
-         .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
+
+    def merge(batch: DataFrame, epoch: int) -> None:
+        scored = score_comments(batch, lexicon, modifiers)
+        totals = scored.groupBy("video_id").agg(
+            F.count(F.lit(1)).alias("n_comments"),
+            F.sum(F.nanvl("sentiment_score", F.lit(None).cast("double"))).alias("score_sum"),
+            F.count(F.nanvl("sentiment_score", F.lit(None).cast("double"))).alias("n_scored"))
+        V.add_totals(spark, table, totals, ["video_id"], ROLLUP, epoch)
+
+    q = (comments.writeStream.foreachBatch(merge).option("checkpointLocation", f"{out}/_checkpoint")
+         .trigger(availableNow=True).start())
     _run(q)
     return V.latest(spark, table, "table", ROLLUP).select(
-        "video_id", "n_comments", (F.col("score_sum") / F.col("n_scored")).alias("avg_sentiment"))
+        "video_id", "n_comments", F.try_divide("score_sum", "n_scored").alias("avg_sentiment"))
 
 
 def video_upsert(spark: SparkSession, folder: str, out: str, files: str | None = None) -> DataFrame:
@@ -179,7 +181,6 @@ def land_comments(spark: SparkSession, folder: str, out: str, files: dict | None
          .foreachBatch(lambda df, _: SL.land_batch(spark, df, state, table))
          .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
     _run(q)
-    from shortlens.sources import snapshots
     if snapshots.table_exists(spark, table):
         return spark.read.schema(SL.COMMENTS).parquet(table)
     return spark.createDataFrame([], SL.COMMENTS)

@@ -68,3 +68,25 @@ def upsert(spark: SparkSession, folder: str, batch: DataFrame, keys: list[str],
     old = latest(spark, folder, "table", schema)
     merged = old.join(new.select(*keys), keys, "left_anti").unionByName(new)
     commit(spark, folder, {"table": merged})
+
+
+EPOCHS = T.StructType([T.StructField("epoch", T.LongType())])
+
+
+def add_totals(spark: SparkSession, folder: str, batch: DataFrame, keys: list[str],
+               schema: T.StructType, epoch: int) -> None:
+    """Add a batch's per-key sums to the keyed totals table.  The batch id
+    commits together with the totals; a batch already applied is skipped,
+    so a replay after a failure does not count twice."""
+    versions = committed_versions(spark, folder)
+    if versions:
+        done = spark.read.schema(EPOCHS).parquet(f"{folder}/v*/epoch")
+        if done.where(done.epoch == epoch).limit(1).count() > 0:
+            return
+    from pyspark.sql import functions as F
+
+    values = [f.name for f in schema.fields if f.name not in keys]
+    both = latest(spark, folder, "table", schema).unionByName(batch.select(*schema.fieldNames()))
+    merged = both.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+    commit(spark, folder, {"table": merged.select(*schema.fieldNames()),
+                           "epoch": spark.createDataFrame([(epoch,)], EPOCHS)})

@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from shortlens import jobs
-from shortlens.operators import landing
+from shortlens.operators import landing, rollup
+from shortlens.operators.sentiment import score_comments
 from shortlens.plans import reports
 from shortlens.session import run_folder
 from shortlens.sources import tables
@@ -95,8 +96,13 @@ def test_rollup_and_trends_equal_batch(spark, chunked, sf0001):
     lex, mods = tables.lexicon(spark, sf0001), tables.modifiers(spark, sf0001)
     got = streams.video_rollup(spark, chunked, lex, mods, run_folder(spark, "t_roll"),
                                "video_comments-*.parquet")
-    want = jobs.stream_video_rollup(spark, sf0001)
+    scored = score_comments(tables.video_comments(spark, sf0001), lex, mods)
+    want = rollup.comment_rollup(scored).select("video_id", "n_comments", "avg_sentiment")
     _same(got, want, ["video_id", "n_comments", "avg_sentiment"])
+    out = run_folder(spark, "t_scored")
+    first = streams.scored_comments(spark, chunked, lex, mods, out, "video_comments-*.parquet")
+    again = streams.scored_comments(spark, chunked, lex, mods, out, "video_comments-*.parquet")
+    _same(again, scored.select(*first.columns), first.columns)
     got = streams.tag_trends(spark, chunked, run_folder(spark, "t_trend"), "search_pages-*.parquet")
     _same(got, jobs.stream_tag_trends(spark, sf0001), ["day", "tag", "n"])
     got = streams.landing_hourly(spark, chunked, run_folder(spark, "t_hour"), _globs())
