@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shortlens.functions.text import SPACE
 
@@ -80,80 +81,87 @@ def token_info(toks: Column, entry_of) -> Column:
         x["e"]["val"].alias("val"), x["e"]["kind"].alias("kind")))
 
 
-def _lookback(info: Column, i: Column, base: Column, cap_diff: Column) -> Column:
-    """Apply the modifiers among the three preceding tokens, nearest first."""
-    def step(acc, d):
-        prev = F.get(info, i - d)
-        weight = (F.when(d == 1, F.lit(DISTANCE_WEIGHTS[0]))
-                  .when(d == 2, F.lit(DISTANCE_WEIGHTS[1]))
-                  .otherwise(F.lit(DISTANCE_WEIGHTS[2])))
-        scalar = (F.when(prev["kind"] == BOOSTER, F.lit(SCALAR_INCREMENT))
-                  .when(prev["kind"] == DAMPENER, F.lit(-SCALAR_INCREMENT))
+INFO = T.StructType([T.StructField("tok", T.StringType()), T.StructField("caps", T.BooleanType()),
+                     T.StructField("val", T.DoubleType()), T.StructField("kind", T.StringType())])
+
+
+def _modified(base: Column, prevs: list, cap_diff: Column) -> Column:
+    """Apply the modifiers among the preceding tokens (nearest first, each
+    with its distance weight) to a scored token's valence."""
+    steps = F.array(*[F.struct(p.alias("p"), F.lit(w).alias("w")) for p, w in prevs])
+
+    def step(acc, e):
+        prev = e["p"]
+        kind = prev["kind"]
+        scalar = (F.when(kind == BOOSTER, F.lit(SCALAR_INCREMENT))
+                  .when(kind == DAMPENER, F.lit(-SCALAR_INCREMENT))
                   .otherwise(F.lit(0.0)))
         scalar = F.when(acc < 0, -scalar).otherwise(scalar)
         scalar = F.when(
-            prev["kind"].isin(BOOSTER, DAMPENER) & prev["caps"] & cap_diff,
+            kind.isin(BOOSTER, DAMPENER) & prev["caps"] & cap_diff,
             F.when(acc > 0, scalar + CAPS_INCREMENT).otherwise(scalar - CAPS_INCREMENT)
         ).otherwise(scalar)
-        boosted = acc + scalar * weight
-        negated = F.when(prev["kind"] == NEGATOR, boosted * NEGATION_SCALAR).otherwise(boosted)
+        boosted = acc + scalar * e["w"]
+        negated = F.when(kind == NEGATOR, boosted * NEGATION_SCALAR).otherwise(boosted)
         # A preceding token that is itself scored does not modify.
-        applies = (i - d >= 0) & prev["val"].isNull()
+        applies = prev.isNotNull() & prev["val"].isNull()
         return F.when(applies, negated).otherwise(acc)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(3)), base, step)
-
-
-def with_compound(df: DataFrame, info: str, text: str, out: str) -> DataFrame:
-    """Add ``out``, the compound score of the token-info array column ``info``
-    and the comment text.  One pass over the tokens computes each valence,
-    weights it by its side of the first contrast word and adds it to a
-    running sum in token order."""
-    arr = F.col(info)
-    n = F.size(arr)
-    n_caps = F.size(F.filter(arr, lambda x: x["caps"]))
-    df = df.withColumn("_cap_diff", (n_caps > 0) & (n_caps < n))
-    cd = F.col("_cap_diff")
-
-    def valence(x, i):
-        base = x["val"]
+    return F.aggregate(steps, base, step)
+
+
+def compound(info: Column, text: Column) -> Column:
+    """Compound score of a token-info array and its comment text, as one
+    fold over the tokens: the accumulator carries the last three tokens for
+    the look-back and the running sum in token order, so every intermediate
+    is bound once and the expression stays small wherever Catalyst moves it."""
+    n = F.size(info)
+    n_caps = F.size(F.filter(info, lambda x: x["caps"]))
+    none = F.lit(None).cast(INFO)
+    init = F.struct(
+        ((n_caps > 0) & (n_caps < n)).alias("cap_diff"),
+        F.exists(info, lambda x: F.coalesce(x["kind"] == CONTRAST, F.lit(False))).alias("has_contrast"),
+        F.lit(False).alias("seen"), F.lit(0.0).alias("total"),
+        none.alias("p1"), none.alias("p2"), none.alias("p3"))
+
+    def step(acc, x):
+        cd = acc["cap_diff"]
         base = F.when(x["caps"] & cd,
-                      F.when(base > 0, base + CAPS_INCREMENT).otherwise(base - CAPS_INCREMENT)
-                      ).otherwise(base)
-        return F.when(x["val"].isNull(), F.lit(0.0)).otherwise(
-            _lookback(arr, i, base.cast("double"), cd))
-
-    df = df.withColumn("_has_contrast", F.exists(arr, lambda x: F.coalesce(x["kind"] == CONTRAST,
-                                                                          F.lit(False))))
-    hc = F.col("_has_contrast")
-
-    def step(acc, i):
-        x = F.get(arr, i)
+                      F.when(x["val"] > 0, x["val"] + CAPS_INCREMENT).otherwise(x["val"] - CAPS_INCREMENT)
+                      ).otherwise(x["val"])
+        prevs = [(acc["p1"], DISTANCE_WEIGHTS[0]), (acc["p2"], DISTANCE_WEIGHTS[1]),
+                 (acc["p3"], DISTANCE_WEIGHTS[2])]
+        v = F.when(x["val"].isNull(), F.lit(0.0)).otherwise(_modified(base.cast("double"), prevs, cd))
         is_contrast = F.coalesce(x["kind"] == CONTRAST, F.lit(False))
-        weight = (F.when(~hc, F.lit(1.0))
+        weight = (F.when(~acc["has_contrast"], F.lit(1.0))
                   .when(is_contrast & ~acc["seen"], F.lit(1.0))
                   .when(acc["seen"], F.lit(CONTRAST_AFTER))
                   .otherwise(F.lit(CONTRAST_BEFORE)))
-        return F.struct((acc["seen"] | is_contrast).alias("seen"),
-                        (acc["total"] + valence(x, i) * weight).alias("total"))
-
-    init = F.struct(F.lit(False).alias("seen"), F.lit(0.0).alias("total"))
-    indexes = F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0)))
-    df = df.withColumn("_sum", F.when(n > 0, F.aggregate(indexes, init, step)["total"])
-                       .otherwise(F.lit(0.0)))
-    s = F.col("_sum")
-    t = _col(text)
-    n_excl = F.length(t) - F.length(F.replace(t, F.lit("!"), F.lit("")))
-    n_q = F.length(t) - F.length(F.replace(t, F.lit("?"), F.lit("")))
+        return F.struct(cd.alias("cap_diff"), acc["has_contrast"].alias("has_contrast"),
+                        (acc["seen"] | is_contrast).alias("seen"),
+                        (acc["total"] + v * weight).alias("total"),
+                        x.alias("p1"), acc["p1"].alias("p2"), acc["p2"].alias("p3"))
+
+    n_excl = F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit("")))
+    n_q = F.length(text) - F.length(F.replace(text, F.lit("?"), F.lit("")))
     emphasis = (F.least(n_excl, F.lit(EXCLAMATION_MAX)) * EXCLAMATION_STEP
                 + F.when(n_q > 3, F.lit(QUESTION_MANY))
                 .when(n_q > 1, n_q * QUESTION_STEP)
                 .otherwise(F.lit(0.0)))
-    s = (F.when(s > 0, s + emphasis).when(s < 0, s - emphasis).otherwise(s))
-    norm = s / F.sqrt(s * s + ALPHA)
-    norm = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), norm))
-    score = F.when(F.coalesce(n, F.lit(0)) == 0, F.lit(0.0)).otherwise(F.round(norm, 4))
-    return df.withColumn(out, score).drop("_cap_diff", "_has_contrast", "_sum")
+
+    def finish(acc):
+        s = acc["total"]
+        s = F.when(s > 0, s + emphasis).when(s < 0, s - emphasis).otherwise(s)
+        return F.aggregate(F.array(s), F.lit(0.0), lambda _, t: F.round(
+            F.greatest(F.lit(-1.0), F.least(F.lit(1.0), t / F.sqrt(t * t + ALPHA))), 4))
+
+    return F.coalesce(F.aggregate(info, init, step, finish), F.lit(0.0))
+
+
+def with_compound(df: DataFrame, info: str, text: str, out: str) -> DataFrame:
+    """Add ``out``, the compound score of the token-info array column
+    ``info`` and the comment text column ``text``."""
+    return df.withColumn(out, compound(F.col(info), _col(text)))
 
 
 def word_map(lexicon: dict[str, float], modifiers: dict[str, str]) -> Column:
