@@ -12,6 +12,11 @@ from pyspark.sql import Window as W
 REQUIRED = ("title", "views", "comments", "avg_sentiment")
 
 
+def drop_storage_id(df: DataFrame, column: str = "_id") -> DataFrame:
+    """Drop a document store's generated row id; no error when it is absent."""
+    return df.drop(column)
+
+
 def dedup_keep_first(df: DataFrame, key: str = "video_id", order: str = "ingest_seq") -> DataFrame:
     """The row with the smallest ``order`` per ``key``.  The rank-1 filter is
     planned as a window group limit: each map task forwards one row per key,
@@ -43,7 +48,8 @@ def valid_range_filter(df: DataFrame) -> DataFrame:
 
 def clean(enriched: DataFrame) -> DataFrame:
     """Deduplicate first, then drop incomplete rows, then filter ranges."""
-    return enriched.transform(dedup_keep_first).transform(drop_missing).transform(valid_range_filter)
+    return (enriched.transform(drop_storage_id).transform(dedup_keep_first)
+            .transform(drop_missing).transform(valid_range_filter))
 
 
 def video_issues(videos: DataFrame) -> DataFrame:

@@ -34,9 +34,13 @@ def with_period(df: DataFrame, time_col: str = "publish_time") -> DataFrame:
             .withColumn("period", TF.time_period("publish_hour")))
 
 
-def label_codes(labels: list[str]) -> dict[str, int]:
-    """0-based rank of each observed label in code-point order."""
-    return {lab: i for i, lab in enumerate(sorted(set(labels)))}
+def label_codes(labels: list[str], order: list[str] | None = None) -> dict[str, int]:
+    """0-based rank of each observed label in code-point order, or in the
+    explicit ``order`` when one is given (observed labels missing from it get
+    no code, and an absent label shifts later codes)."""
+    observed = set(labels)
+    ranked = [x for x in order if x in observed] if order is not None else sorted(observed)
+    return {lab: i for i, lab in enumerate(ranked)}
 
 
 def observed_labels(df: DataFrame, column: str, universe: tuple) -> list[str]:

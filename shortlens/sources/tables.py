@@ -88,6 +88,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_json_export(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a JSON-lines export of a document collection with the declared
+    schema of table ``name``; fields a document lacks read as null and
+    extra fields (such as a store's own ``_id``) are dropped."""
+    return spark.read.schema(SCHEMAS[name]).json(path)
+
+
 def videos(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "videos")
 

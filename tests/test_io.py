@@ -41,3 +41,22 @@ def test_append_new_is_idempotent(spark):
     more = spark.createDataFrame([(2, "b"), (3, "c")], "k long, v string")
     out = snapshots.append_new(more, path, ["k"])
     assert sorted(r.k for r in out.collect()) == [1, 2, 3]
+
+
+def test_json_export_reads_with_declared_schema(spark):
+    import json
+
+    from shortlens.sources.tables import read_json_export
+
+    folder = run_folder(spark, "test_json")
+    import os
+    os.makedirs(folder, exist_ok=True)
+    # Made-up exported documents: one with the store's id, one missing fields.
+    docs = [{"_id": "x1", "video_id": "v1", "comment": "hi", "comment_seq": 5},
+            {"video_id": "v2", "comment_seq": 6}]
+    with open(f"{folder}/part-0.json", "w") as f:
+        f.write("\n".join(json.dumps(d) for d in docs))
+    df = read_json_export(spark, folder, "video_comments")
+    assert df.columns == ["comment_seq", "video_id", "comment", "sentiment_score", "fetched_at"]
+    got = sorted((r.comment_seq, r.video_id, r.comment) for r in df.collect())
+    assert got == [(5, "v1", "hi"), (6, "v2", None)]

@@ -86,3 +86,23 @@ def test_split_is_stable_and_near_the_fraction(spark):
     import hashlib
     h = int(hashlib.md5(b"42:vid1").hexdigest()[:8], 16)
     assert one["vid1"] == ("test" if h < 0.2 * 2 ** 32 else "train")
+
+
+def test_metrics_agree_with_regression_evaluator(spark):
+    from pyspark.ml.evaluation import RegressionEvaluator
+
+    rows = [("a", 1.0, 1.5), ("b", 2.0, 1.0), ("c", 3.0, 3.5), ("d", 4.0, 3.0)]
+    pred = spark.createDataFrame(rows, "video_id string, actual double, prediction double")
+    m = models.metrics(pred).first()
+    for name, value in (("r2", m.r2), ("rmse", m.rmse), ("mae", m.mae)):
+        ev = RegressionEvaluator(labelCol="actual", predictionCol="prediction", metricName=name)
+        assert value == pytest.approx(ev.evaluate(pred), rel=1e-12)
+
+
+def test_label_codes_follow_code_points_or_an_explicit_order():
+    from shortlens.operators.features import label_codes
+
+    assert label_codes(["晚上", "凌晨", "中午", "早上"]) == {"中午": 0, "凌晨": 1, "早上": 2, "晚上": 3}
+    assert label_codes(["晚上", "凌晨"]) == {"凌晨": 0, "晚上": 1}
+    assert label_codes(["晚上", "凌晨", "中午"], ["凌晨", "早上", "中午", "晚上"]) == {
+        "凌晨": 0, "中午": 1, "晚上": 2}
