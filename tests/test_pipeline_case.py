@@ -103,3 +103,21 @@ def test_sentiment_bounds_and_nan(spark):
                                      "avg_sentiment double")
     kept = sorted(r.video_id for r in cleaning.clean(df).collect())
     assert kept == ["v0", "v1", "v5"]
+
+
+def test_full_refresh_equals_model_of_landed_tables(spark, sf0001):
+    from shortlens import jobs
+    from shortlens.operators import landing
+    from shortlens.sources import tables
+
+    got = jobs.full_refresh(spark, sf0001)
+    search, stats_p, comments_p = (tables.read_table(spark, sf0001, n)
+                                   for n in ("search_pages", "stats_pages", "comment_pages"))
+    videos = landing.hits_with_statistics(search, stats_p)
+    comments = landing.landed_comment_records(comments_p, videos)
+    enriched = datasets.scored_dataset(videos, comments, tables.lexicon(spark, sf0001),
+                                       tables.modifiers(spark, sf0001))
+    want, _ = model_table.model_dataset(datasets.cleaned_dataset(enriched),
+                                        tables.stop_words(spark, sf0001))
+    assert got.columns == want.columns
+    assert sorted(got.collect()) == sorted(want.collect())
