@@ -1,7 +1,7 @@
 """Engagement rates and the like-rate segment.
 
-The segment is named for video duration in the original feature step, but it
-buckets the like rate; the name is kept so published tables line up.
+The segment carries a duration name in published tables, but it buckets the
+like rate; the name is kept so those tables line up.
 """
 
 from __future__ import annotations

@@ -2,8 +2,8 @@
 
 Word characters are Unicode letters, Unicode numbers and the underscore; white
 space is the Unicode space separators, tab to carriage return, U+001C to
-U+001F and U+0085.  These classes stand in for Python's Unicode ``\\w`` and
-``\\s``, which the original feature step used.
+U+001F and U+0085.  These classes match Python's Unicode ``\\w`` and ``\\s``,
+so titles tokenise the same way in Spark and in Python tools.
 """
 
 from __future__ import annotations

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 ISO_PATTERN = (r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d+)?"
                r"(Z|[+-]\d{2}:\d{2})?$")
 
-# Time-of-day periods of the publish hour, as the original feature step
-# labels them: 0-6 early hours, 7-12 morning, 13-18 midday, otherwise evening.
+# Time-of-day period labels of the publish hour, as published tables carry
+# them: 0-6 early hours, 7-12 morning, 13-18 midday, otherwise evening.
 EARLY_HOURS = "凌晨"
 MORNING = "早上"
 MIDDAY = "中午"

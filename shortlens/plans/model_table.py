@@ -119,7 +119,7 @@ def model_dataset(cleaned: DataFrame, stop_words: DataFrame) -> tuple[DataFrame,
 
 def named_columns(state: FeatureState) -> dict[str, str]:
     """Map positional names to names built from the data's own tags and
-    keywords, as the original feature step published them.  Spark column
+    keywords, as a published feature table names them.  Spark column
     names ignore case, so a name already taken (ignoring case) gets
     ``__<rank>`` appended; ``tag_num`` is reserved."""
     taken = {c.lower() for c in ("video_id", "title", "channel", "views", "likes",

@@ -11,7 +11,7 @@ from shortlens.operators.sentiment import score_comments, score_in_rows
 from shortlens.sources import tables
 
 from .conftest import data_root
-from .sentiment_reference import score
+from .sentiment_plain import score
 
 # A made-up lexicon and modifier list for the hand-worked cases.
 LEX = {"good": 2.0, "great": 3.0, "bad": -2.0}
