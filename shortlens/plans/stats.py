@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 from shortlens.functions import rates as R
+from shortlens.plans.quantiles import exact_quantiles
 
 CORE_VARIABLES = ("views", "likes", "comments_count", "avg_sentiment", "like_rate", "comment_rate")
 APPROX_ACCURACY = 10_000   # rank error of about 1/10,000 of n
@@ -45,7 +46,8 @@ def _clean_double(c: str) -> Column:
 
 def describe(df: DataFrame, columns=CORE_VARIABLES, exact: bool = True) -> DataFrame:
     """n, mean, sample sd, min, quartiles and max per column.  Exact
-    quartiles interpolate between order statistics; the approximate form
+    quartiles interpolate between order statistics and are read from a
+    bracketed slice of each column (see ``quantiles``); the approximate form
     uses a quantile sketch whose rank error is about n / APPROX_ACCURACY."""
     aggs = []
     for c in columns:
@@ -53,11 +55,13 @@ def describe(df: DataFrame, columns=CORE_VARIABLES, exact: bool = True) -> DataF
         aggs += [F.count(v).alias(f"n__{c}"), F.avg(v).alias(f"mean__{c}"),
                  F.stddev_samp(v).alias(f"sd__{c}"),
                  F.min(v).alias(f"min__{c}"), F.max(v).alias(f"max__{c}")]
-        if exact:
-            aggs.append(F.percentile(v, [0.25, 0.5, 0.75]).alias(f"q__{c}"))
-        else:
+        if not exact:
             aggs.append(F.percentile_approx(v, [0.25, 0.5, 0.75], APPROX_ACCURACY).alias(f"q__{c}"))
     wide = df.agg(*aggs)
+    if exact:
+        qs = exact_quantiles(df, list(columns), [0.25, 0.5, 0.75])
+        for c in columns:
+            wide = wide.withColumn(f"q__{c}", F.array(*[F.lit(q).cast("double") for q in qs[c]]))
     for c in columns:
         wide = (wide.withColumn(f"q1__{c}", F.col(f"q__{c}")[0].cast("double"))
                 .withColumn(f"q2__{c}", F.col(f"q__{c}")[1].cast("double"))

@@ -106,3 +106,18 @@ def test_label_codes_follow_code_points_or_an_explicit_order():
     assert label_codes(["晚上", "凌晨"]) == {"凌晨": 0, "晚上": 1}
     assert label_codes(["晚上", "凌晨", "中午"], ["凌晨", "早上", "中午", "晚上"]) == {
         "凌晨": 0, "中午": 1, "晚上": 2}
+
+
+def test_exact_quantiles_match_numpy_on_ties_and_spread(spark):
+    from shortlens.plans.quantiles import exact_quantiles
+
+    rng = np.random.default_rng(11)
+    a = rng.integers(0, 50, size=3000).astype(float)          # many ties
+    b = rng.lognormal(size=3000)                               # spread out
+    df = spark.createDataFrame([(float(x), float(y)) for x, y in zip(a, b)], "a double, b double")
+    probs = [0.0, 0.25, 0.5, 0.9, 1.0]
+    got = exact_quantiles(df, ["a", "b"], probs, accuracy=200)  # coarse sketch, wide brackets
+    for col, arr in (("a", a), ("b", b)):
+        assert got[col] == pytest.approx(np.quantile(arr, probs).tolist(), rel=1e-12)
+    empty = spark.createDataFrame([(None,)], "a double")
+    assert exact_quantiles(empty, ["a"], [0.5]) == {"a": [None]}
