@@ -72,3 +72,13 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
         for c in missed:
             out[c] = list(row[c])
     return out
+
+
+def medians_by(df: DataFrame, group: str, labels, value: str) -> dict:
+    """Exact median of ``value`` for each of a small, fixed set of group
+    labels, in the same two passes for all groups: each label becomes its
+    own masked column."""
+    masked = df.select(*[F.when(F.col(group) == lab, F.col(value)).alias(f"_g{i}")
+                         for i, lab in enumerate(labels)])
+    qs = exact_quantiles(masked, [f"_g{i}" for i in range(len(labels))], [0.5])
+    return {lab: qs[f"_g{i}"][0] for i, lab in enumerate(labels)}

@@ -18,6 +18,7 @@ from shortlens.functions import text as X
 from shortlens.functions import timefns as TF
 from shortlens.operators import cleaning
 from shortlens.operators import features as FE
+from shortlens.plans.quantiles import medians_by
 
 VIDEO_COLUMNS = ["ingest_seq", "video_id", "title", "channel", "publish_time", "views", "likes",
                  "comments_count", "fetched_at"]
@@ -244,16 +245,26 @@ FROM r WHERE epoch_us(prev) - epoch_us(fetched_at) > 3600000000::BIGINT
 
 # --- views over cleaned videos ------------------------------------------------
 
-def _median(c: str) -> Column:
-    return F.percentile(F.col(c).cast("double"), 0.5)
+def _with_medians(agg: DataFrame, df: DataFrame, group: str, labels, value: str,
+                  out: str) -> DataFrame:
+    """Attach the exact median of ``value`` per label of a small fixed label
+    set (see ``quantiles.medians_by``) as a literal lookup."""
+    med = medians_by(df, group, labels, value)
+    expr = F.lit(None).cast("double")
+    for lab, m in med.items():
+        if m is not None:
+            expr = F.when(F.col(group) == lab, F.lit(float(m))).otherwise(expr)
+    return agg.withColumn(out, expr)
 
 
 def time_period_performance(cleaned: DataFrame) -> DataFrame:
     df = FE.with_period(cleaned).withColumn("like_rate", R.like_rate())
-    return df.groupBy("period").agg(
+    agg = df.groupBy("period").agg(
         F.count(F.lit(1)).alias("n_videos"), F.avg("views").alias("mean_views"),
-        _median("views").alias("median_views"), F.avg("like_rate").alias("mean_like_rate"),
-        F.avg("avg_sentiment").alias("mean_sentiment"))
+        F.avg("like_rate").alias("mean_like_rate"), F.avg("avg_sentiment").alias("mean_sentiment"))
+    agg = _with_medians(agg, df, "period", FE.PERIOD_LABELS, "views", "median_views")
+    return agg.select("period", "n_videos", "mean_views", "median_views", "mean_like_rate",
+                      "mean_sentiment")
 
 
 def sentiment_band(c: str = "avg_sentiment") -> Column:
@@ -262,10 +273,15 @@ def sentiment_band(c: str = "avg_sentiment") -> Column:
             .otherwise(F.lit("neutral")))
 
 
+BANDS = ("negative", "neutral", "positive")
+
+
 def sentiment_band_views(cleaned: DataFrame) -> DataFrame:
-    return cleaned.groupBy(sentiment_band().alias("band")).agg(
+    df = cleaned.withColumn("band", sentiment_band())
+    agg = df.groupBy("band").agg(
         F.count(F.lit(1)).alias("n_videos"), F.avg("views").alias("mean_views"),
-        F.avg("likes").alias("mean_likes"), _median("views").alias("median_views"))
+        F.avg("likes").alias("mean_likes"))
+    return _with_medians(agg, df, "band", BANDS, "views", "median_views")
 
 
 def segment_distribution(cleaned: DataFrame) -> DataFrame:
