@@ -353,7 +353,10 @@ def data_check(spark: SparkSession, data_dir: str, preview_rows: int = 5) -> Dat
 
 
 def describe_core_variables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.describe(stats.with_rates(_cleaned(spark, data_dir)), exact=True)
+    """Exact quartiles take two passes over the cleaned table, so it is
+    written once and read back."""
+    cleaned, _ = _written_cleaned(spark, data_dir, "describe_core_variables")
+    return stats.describe(stats.with_rates(cleaned), exact=True)
 
 
 def approx_describe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -461,11 +464,13 @@ def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_period_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.time_period_performance(_cleaned(spark, data_dir))
+    cleaned, _ = _written_cleaned(spark, data_dir, "time_period_performance")
+    return reports.time_period_performance(cleaned)
 
 
 def sentiment_band_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.sentiment_band_views(_cleaned(spark, data_dir))
+    cleaned, _ = _written_cleaned(spark, data_dir, "sentiment_band_views")
+    return reports.sentiment_band_views(cleaned)
 
 
 def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
