@@ -10,6 +10,7 @@ from shortlens.functions import text as X
 from shortlens.functions import timefns as TF
 from shortlens.operators import features as FE
 
+# Made-up publish times and titles for the test.
 TIMES = [
     ("2024-03-01T00:00:00Z", 0, "凌晨"), ("2024-03-01T12:30:00Z", 12, "早上"),
     ("2024-03-01T18:59:59Z", 18, "中午"), ("2024-03-01T23:30:00Z", 23, "晚上"),

@@ -10,6 +10,7 @@ from shortlens.operators import cleaning, rollup
 from shortlens.plans import datasets, model_table
 
 T0 = "2024-03-01T"
+# Made-up videos and pre-scored comments for the test.
 VIDEOS = [
     (0, "v1", "Funny cat! #shorts #Cat #shorts", T0 + "06:59:59Z", 1000, 10, 5),
     (1, "v2", "Don't feed the cat", T0 + "07:00:00Z", 2000, 100, 4),
