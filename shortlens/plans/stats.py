@@ -76,19 +76,20 @@ def describe(df: DataFrame, columns=CORE_VARIABLES, exact: bool = True) -> DataF
 
 def data_check(df: DataFrame) -> DataFrame:
     """Per column: rows, nulls (NaN counts as null) and exact distinct
-    non-null values."""
+    non-null values.  Each column is its own small aggregate over a scan of
+    that column alone (a union of branches), so no row is expanded once per
+    column as a multi-column distinct aggregate would."""
     types = dict(df.dtypes)
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
+    parts = []
     for c in df.columns:
         v = F.nanvl(F.col(c), F.lit(None).cast("double")) if types[c] == "double" else F.col(c)
-        aggs += [F.count_if(v.isNull()).alias(f"null__{c}"),
-                 F.count_distinct(v).alias(f"distinct__{c}")]
-    wide = df.agg(*aggs)
-    out = _unpivot(wide, df.columns, {"n_rows": lambda c: "n_rows",
-                                      "n_null": lambda c: f"null__{c}",
-                                      "n_distinct": lambda c: f"distinct__{c}"})
-    return out.withColumnRenamed("_name", "column_name").select(
-        "column_name", "n_rows", "n_null", "n_distinct")
+        parts.append(df.agg(F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("n_rows"),
+                            F.count_if(v.isNull()).alias("n_null"),
+                            F.count_distinct(v).alias("n_distinct")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def pearson(x: Column, y: Column) -> tuple[Column, Column]:
