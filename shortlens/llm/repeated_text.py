@@ -380,6 +380,33 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
+def replace_repeats(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, all columns, with repeated passages cut out of
+    ``text``.  What is left of a character that a cut divides goes too; a null
+    text stays null.  A column ``n_chars`` is counted anew."""
+    schema = docs.schema
+    keyed = docs.select(F.struct("*").alias("row"), "text", F.xxhash64("doc_id", "text").alias("key"))
+
+    def cut(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        for batch in batches:
+            texts = []
+            for text, spans in zip(binary_values(batch.column("row").field("text")), batch.column("spans").to_pylist()):
+                if text is not None and spans:
+                    text = without_spans(text, [(x["low"], x["high"]) for x in spans])[0]
+                texts.append(None if text is None else text.decode(errors="ignore"))
+            columns = {name: batch.column("row").field(name) for name in schema.names}
+            columns["text"] = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
+
+    found = keyed.select("key", "row").join(repeated_spans(keyed), "key", "left").select("row", "spans").mapInArrow(
+        cut, schema)
+    if "n_chars" in schema.names:
+        found = found.withColumn("n_chars", F.length("text").cast(schema["n_chars"].dataType))
+    return found
+
+
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document without repeated passages."""
     return remove_repeats(read_table(spark, data_dir, "documents")).select(

@@ -180,44 +180,66 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
                        found.column("label").to_pylist(), swapped)
 
 
+def text_scorer(model: ToxicityModel):
+    """A function from texts, as bytes or ``None``, to their scores.  Words
+    that were looked up once are remembered."""
+    import numpy as np
+
+    known: dict[bytes, list] = {}
+
+    def weighty(chunk: bytes) -> list:
+        """Words of a chunk between white space that change the score."""
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        words = [(w, model.word_weight(w)) for w in words_of(chunk.decode())]
+        known[chunk] = [x for x in words if x[1]]
+        return known[chunk]
+
+    def score(texts: list):
+        sums = []
+        for text in texts:
+            words: dict[str, float] = {}
+            for chunk in set((text or b"").split()):
+                found = known.get(chunk)
+                if found is None:
+                    found = weighty(chunk)
+                if found:
+                    words.update(found)
+            sums.append(sum(words[w] for w in sorted(words)))
+        return 1 / (1 + np.exp(-np.clip(np.array(sums, float) + model.bias, -500, 500)))
+
+    return score
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` rows as one struct column ``row`` with their ``score``.
+    """``doc_id`` and ``score`` (0 to 1) of every row.
 
     A null or empty text has the score of a text without known words."""
-    shared = docs.sparkSession.sparkContext.broadcast((model.bias, model.weights))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator) -> Iterator:
-        import numpy as np
         import pyarrow as pa
 
-        fitted = ToxicityModel(*shared.value)
-        known: dict[bytes, list] = {}
+        of = text_scorer(shared.value)
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(of(binary_values(batch.column("text"))))], names=["doc_id", "score"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
+
 
-        def weighty(chunk: bytes) -> list:
-            """Words of a chunk between white space that change the score."""
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-            words = [(w, fitted.word_weight(w)) for w in words_of(chunk.decode())]
-            known[chunk] = [x for x in words if x[1]]
-            return known[chunk]
+def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows of ``docs``, all columns, that score below ``TOXIC_FROM``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    def keep(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        of = text_scorer(shared.value)
         for batch in batches:
-            sums = []
-            for text in binary_values(batch.column("text")):
-                words: dict[str, float] = {}
-                for chunk in set((text or b"").split()):
-                    found = known.get(chunk)
-                    if found is None:
-                        found = weighty(chunk)
-                    if found:
-                        words.update(found)
-                sums.append(sum(words[w] for w in sorted(words)))
-            values = 1 / (1 + np.exp(-np.clip(np.array(sums, float) + fitted.bias, -500, 500)))
-            rest = [c for c in batch.schema.names if c != "text"]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in rest), pa.array(values)],
-                                             names=[*rest, "score"])
-
-    return docs.select("doc_id", "text").mapInArrow(score, docs.select("doc_id").schema.add("score", "double"))
+            yield batch.filter(pa.array(of(binary_values(batch.column("text"))) < TOXIC_FROM))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
