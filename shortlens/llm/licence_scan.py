@@ -87,18 +87,24 @@ OTHER_SENTENCES = (
     "Der Führerschein wurde gestern verlängert.", "Le musée est ouvert au public le dimanche.",
     "La biblioteca está abierta los domingos.", "Under the terms of the deal both sides withdrew.",
 )
-STOP_WORDS = ("a an and are at by in into is it may not of on or the this to was with you").split()
+STOP_WORDS = ("a an and are at in into is it may not of on or the this to was with you").split()
 LABELS = (UNKNOWN, *DECLARATIONS)
 
 
-def word_grams(text: Column) -> Column:
-    """Distinct lower-case words and pairs of neighbouring words, without
-    function words."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.]+|\.(?![\p{L}\p{N}])"),
-                     lambda w: (w != "") & ~w.isin(STOP_WORDS))
-    return F.transform(F.array(words), lambda w: F.concat(w, F.zip_with(
-        F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))),
-        F.slice(w, 2, F.greatest(F.size(w) - 1, F.lit(0))), lambda a, b: F.concat_ws(" ", a, b))))[0]
+def words_of(text: Column) -> Column:
+    """Lower-case words, cut at white space, some punctuation and full stops
+    that end a word."""
+    return F.split(F.lower(text), r'(?:[\s,;:()"/]|\.(?=\s|$))+')
+
+
+def word_grams(text: Column, known: list[str]) -> Column:
+    """The ``known`` words of ``text`` and the pairs in which they follow each
+    other.  Other words carry no weight, so most paragraphs have none."""
+    pairs = lambda w: F.zip_with(F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))),
+                                 F.slice(w, 2, F.greatest(F.size(w) - 1, F.lit(0))),
+                                 lambda a, b: F.concat_ws(" ", a, b))
+    words = F.array(F.filter(words_of(text), lambda w: w.isin(known)))
+    return F.transform(words, lambda w: F.concat(w, pairs(w)))[0]
 
 
 def _examples(spark: SparkSession) -> DataFrame:
@@ -109,14 +115,20 @@ def _examples(spark: SparkSession) -> DataFrame:
     rows += [(text, 0, int(i % 5 == 4)) for i, text in enumerate(OTHER_SENTENCES)]
     sentences = F.array(*(F.struct(F.lit(t).alias("text"), F.lit(float(n)).alias("label"), F.lit(p).alias("part"))
                           for t, n, p in rows))
-    return spark.range(1).select(F.inline(sentences)).withColumn("grams", word_grams(F.col("text")))
+    return spark.range(1).select(F.inline(sentences))
 
 
-def train_licence_model(spark: SparkSession) -> tuple[PipelineModel, float]:
-    """The classifier, and the probability from which a family is accepted:
-    half way between the surest mistake on held-back ordinary sentences and
-    the mean certainty about held-back declarations."""
-    examples = _examples(spark)
+def _known_words(examples: DataFrame) -> list[str]:
+    """Words of the declarations, without function words: a fixed small set."""
+    words = examples.where("label > 0").select(F.explode(words_of(F.col("text"))).alias("w")).distinct()
+    return sorted(row["w"] for row in words.collect() if row["w"] and row["w"] not in STOP_WORDS)
+
+
+def train_licence_model(examples: DataFrame) -> tuple[PipelineModel, float]:
+    """Fit on ``examples`` with ``grams``.  Returns the classifier, and the
+    probability from which a family is accepted: half way between the surest
+    mistake on held-back ordinary sentences and the mean certainty about
+    held-back declarations."""
     model = Pipeline(stages=[
         CountVectorizer(inputCol="grams", outputCol="features", binary=True, minDF=1.0),
         LogisticRegression(maxIter=100, regParam=0.002, elasticNetParam=0.1, family="multinomial"),
@@ -139,18 +151,21 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     A null text declares nothing.  Repeated rows give repeated results;
     columns other than ``doc_id`` and ``text`` are ignored."""
     spark = docs.sparkSession
-    model, accepted_from = train_licence_model(spark)
+    examples = _examples(spark)
+    known = _known_words(examples)
+    examples = examples.withColumn("grams", word_grams(F.col("text"), known))
+    model, accepted_from = train_licence_model(examples)
     key = F.xxhash64("doc_id", "text")
     paragraphs = docs.where(F.col("text").isNotNull()).select(
         key.alias("key"), F.posexplode(F.split("text", "\n")).alias("paragraph", "line")).select(
-        "key", "paragraph", word_grams(F.col("line")).alias("grams")).where(F.size("grams") > 0)
+        "key", "paragraph", word_grams(F.col("line"), known).alias("grams")).where(F.size("grams") > 0)
     chances = F.slice(vector_to_array("probability"), 2, len(LABELS) - 1)
     predicted = model.transform(paragraphs).select("key", "paragraph", "grams", chances.alias("chances")).withColumn(
         "chance", F.array_max("chances")).where(F.col("chance") >= accepted_from).withColumn(
         "licence", F.element_at(F.array(*map(F.lit, DECLARATIONS)),
                                 F.array_position("chances", F.col("chance")).cast("int")))
     # One row per declaration above: always small.
-    templates = _examples(spark).where("label > 0").select(
+    templates = examples.where("label > 0").select(
         F.element_at(F.array(*map(F.lit, LABELS)), (F.col("label") + 1).cast("int")).alias("licence"),
         F.col("grams").alias("template"))
     held = F.size(F.array_intersect("grams", "template")) / F.size(F.array_distinct("template"))
