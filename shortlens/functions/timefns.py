@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ISO_PATTERN = (r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d+)?"
-               r"(Z|[+-]\d{2}:\d{2})?$")
+               r"(Z|[+-]\d{2}:\d{2})?\z")
 
 # Time-of-day period labels of the publish hour, as published tables carry
 # them: 0-6 early hours, 7-12 morning, 13-18 midday, otherwise evening.

@@ -162,9 +162,11 @@ def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the video table with rollups set on each video's first row."""
+    """Write the video table with rollups set on each video's first row, and
+    return the rollup columns."""
     updated = datasets.keyed_update(*_stored(spark, data_dir))
-    return datasets.write_stage(updated, run_folder(spark, "keyed_update"), "videos")
+    written = datasets.write_stage(updated, run_folder(spark, "keyed_update"), "videos")
+    return written.select("ingest_seq", "video_id", "comments", "avg_sentiment")
 
 
 def drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,10 +128,9 @@ LEFT JOIN ({AVG_SENTIMENT_SQL}) a USING (video_id)
 def keyed_update(videos: DataFrame, enriched: DataFrame) -> DataFrame:
     """Rollup columns of ``enriched`` set on each video's first stored row
     only, the way a first-match keyed update changes a collection; all other
-    rows of the video get nulls."""
+    rows of the video get nulls.  All columns of ``videos`` stay."""
     firsts = videos.groupBy("video_id").agg(F.min("ingest_seq").alias("ingest_seq"))
     updates = (enriched.select("ingest_seq", "comments", "avg_sentiment")
                .join(firsts.select("ingest_seq"), "ingest_seq", "left_semi"))
-    return (videos.select("ingest_seq", "video_id")
-            .join(updates, "ingest_seq", "left")
-            .select("ingest_seq", "video_id", "comments", "avg_sentiment"))
+    return (videos.join(updates, "ingest_seq", "left")
+            .select(*videos.columns, "comments", "avg_sentiment"))

@@ -1,22 +1,21 @@
 """Exact quantiles without holding a group's values in one task.
 
-A quantile sketch (rank error ``1 / accuracy``) first brackets every needed
-order statistic between two values L <= U.  A second pass counts the values
-below L and collects only the values in [L, U] — a slice of about
-``8 n / accuracy`` values — from which the exact order statistics are read
-and interpolated.  When a bracket misses (it cannot with a correct sketch,
-but the check is cheap) the answer falls back to Spark's exact percentile.
+A quantile sketch (rank error ``1 / accuracy``) brackets every needed order
+statistic between two values.  A second pass counts the values below each
+bracket, and a third counts how often each distinct value inside it occurs, so
+a value that fills half a column is one row.  The order statistics are read
+from these counts.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ACCURACY = 1_000_000
-MARGIN = 4.0 / ACCURACY
+ACCURACY = 100_000
 
 
 def _clean(c: str):
@@ -26,57 +25,38 @@ def _clean(c: str):
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
                     accuracy: int = ACCURACY) -> dict[str, list[float | None]]:
     """Linearly interpolated quantiles ``probs`` of each column (nulls and
-    NaN left out), computed in two distributed passes; returns them by
-    column, with None for a column without values."""
-    margin = 4.0 / accuracy
-    edges = sorted({min(1.0, max(0.0, p + s * margin)) for p in probs for s in (-1, 1)})
-    first = df.agg(*[F.count(_clean(c)).alias(f"n{i}") for i, c in enumerate(columns)],
-                   *[F.percentile_approx(_clean(c), edges, accuracy).alias(f"s{i}")
-                     for i, c in enumerate(columns)]).first()
-    brackets = {}
-    for i, c in enumerate(columns):
-        sk = first[f"s{i}"]
-        if sk is None:
-            continue
-        at = dict(zip(edges, sk))
-        brackets[c] = [(at[min(1.0, max(0.0, p - margin))], at[min(1.0, max(0.0, p + margin))])
-                       for p in probs]
-    aggs = []
-    for i, c in enumerate(columns):
-        for j, (lo, hi) in enumerate(brackets.get(c, [])):
-            v = _clean(c)
-            aggs += [F.count(F.when(v < F.lit(lo), F.lit(1))).alias(f"b{i}_{j}"),
-                     F.array_sort(F.collect_list(F.when(v.between(lo, hi), v))).alias(f"w{i}_{j}")]
-    second = df.agg(*aggs).first() if aggs else None
-    out, missed = {}, []
-    for i, c in enumerate(columns):
-        n = first[f"n{i}"]
-        if not n:
-            out[c] = [None] * len(probs)
-            continue
-        values = []
-        for j, p in enumerate(probs):
-            below, window = second[f"b{i}_{j}"], second[f"w{i}_{j}"]
-            h = (n - 1) * p
-            lo = math.floor(h)
-            hi = min(lo + 1, n - 1)
-            a, b = lo - below, hi - below
-            if a < 0 or b >= len(window):
-                missed.append(c)
-                break
-            values.append(window[a] + (h - lo) * (window[b] - window[a]))
-        else:
-            out[c] = values
-    if missed:
-        row = df.agg(*[F.percentile(_clean(c), probs).alias(c) for c in missed]).first()
-        for c in missed:
-            out[c] = list(row[c])
+    NaN left out); returns them by column, with None for a column without
+    values."""
+    sizes = df.agg(*[F.count(_clean(c)) for c in columns]).first()
+    out = {c: [None] * len(probs) for c in columns}
+    wanted = [(c, n, p) for c, n in zip(columns, sizes) if n for p in probs]
+    if not wanted:
+        return out
+    # Wide enough for the sketch's error and for the neighbouring ranks.
+    margins = [max(4.0 / accuracy, 3.0 / n) for _, n, _ in wanted]
+    brackets = df.agg(*[
+        F.percentile_approx(_clean(c), [max(0.0, p - m), min(1.0, p + m)], accuracy)
+        for (c, _, p), m in zip(wanted, margins)]).first()
+    below = df.agg(*[F.count(F.when(_clean(c) < F.lit(lo), 1))
+                     for (c, _, _), (lo, _) in zip(wanted, brackets)]).first()
+    inside = F.array(*[F.when(_clean(c).between(lo, hi), F.struct(F.lit(i).alias("i"), _clean(c).alias("v")))
+                       for i, ((c, _, _), (lo, hi)) in enumerate(zip(wanted, brackets))])
+    counts: dict[int, list] = {}
+    for row in df.select(F.inline(F.array_compact(inside))).groupBy("i", "v").count().collect():
+        counts.setdefault(row["i"], []).append((row["v"], row["count"]))
+    for i, (c, n, p) in enumerate(wanted):
+        values, times = zip(*sorted(counts[i]))
+        upto = list(accumulate(times, initial=below[i]))[1:]
+        h = (n - 1) * p
+        low, high = (next(v for v, end in zip(values, upto) if rank < end)
+                     for rank in (math.floor(h), min(math.floor(h) + 1, n - 1)))
+        out[c][probs.index(p)] = low + (h - math.floor(h)) * (high - low)
     return out
 
 
 def medians_by(df: DataFrame, group: str, labels, value: str) -> dict:
     """Exact median of ``value`` for each of a small, fixed set of group
-    labels, in the same two passes for all groups: each label becomes its
+    labels, in the same passes for all groups: each label becomes its
     own masked column."""
     masked = df.select(*[F.when(F.col(group) == lab, F.col(value)).alias(f"_g{i}")
                          for i, lab in enumerate(labels)])

@@ -31,6 +31,11 @@ CSV_OPTIONS = {
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with headed CSV part files."""
+    # A text that begins with the marker gets one more, so that it comes back.
+    df = df.select(*[
+        F.when(F.col(f.name).startswith(EMPTY_MARKER), F.concat(F.lit(EMPTY_MARKER), F.col(f.name)))
+        .otherwise(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in df.schema.fields])
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
@@ -41,6 +46,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV written by :func:`write_csv` with a declared schema."""
     df = spark.read.schema(schema).options(**CSV_OPTIONS).option("emptyValue", EMPTY_MARKER).csv(path)
     return df.select(*[
-        F.when(F.col(f.name) == EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        F.when(F.col(f.name) == EMPTY_MARKER, F.lit(""))
+        .when(F.col(f.name).startswith(EMPTY_MARKER), F.substring(f.name, 2, 2**31 - 1))
+        .otherwise(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, T.StringType) else F.col(f.name)
         for f in schema.fields])

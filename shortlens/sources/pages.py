@@ -3,8 +3,8 @@
 A page table holds one row per landed response with its JSON payload as text.
 Delivery is at least once, so a page can be landed more than once; copies
 share ``page_seq`` and are identical.  Parsing uses declared schemas that list
-only the fields the jobs read, plus a corrupt-record column that marks
-payloads which are not a JSON object (cut-off or otherwise invalid).
+only the fields the jobs read; a payload that is not a JSON object (cut off or
+otherwise invalid) reads as null.
 """
 
 from __future__ import annotations
@@ -72,15 +72,22 @@ PAYLOADS = {"search": SEARCH_PAYLOAD, "stats": STATS_PAYLOAD, "comment": COMMENT
 
 
 def parse_payload(payload, schema: T.StructType) -> Column:
-    """Parse a JSON payload; the corrupt-record field is set when the text is
-    not a JSON object."""
+    """Parse a JSON payload; null when the text is not exactly one JSON object.
+
+    A field of an unexpected type reads as null and leaves the rest of the
+    page as it is."""
     c = F.col(payload) if isinstance(payload, str) else payload
-    return F.from_json(c, schema, {"mode": "PERMISSIVE",
-                                   "columnNameOfCorruptRecord": CORRUPT})
+    # The parser stops after the first value; inside brackets it must read on,
+    # so text after the object makes the whole invalid or a second element.
+    bracketed = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    one_object = (c.rlike(r"^\s*\{") & bracketed.isNotNull()
+                  & F.try_variant_get(bracketed, "$[1]", "variant").isNull())
+    return F.when(one_object, F.from_json(c, schema, {"mode": "PERMISSIVE",
+                                                      "columnNameOfCorruptRecord": CORRUPT}))
 
 
 def is_object(parsed: Column) -> Column:
-    return parsed[CORRUPT].isNull()
+    return parsed.isNotNull()
 
 
 def one_copy_per_page(pages: DataFrame) -> DataFrame:
@@ -93,4 +100,4 @@ def base10_count(text: Column) -> Column:
     """A decimal-string counter as BIGINT: absent gives 0, a present value that
     is not a base-10 integer (or does not fit) gives null."""
     return (F.when(text.isNull(), F.lit(0).cast("long"))
-            .when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("long")))
+            .when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("long")))

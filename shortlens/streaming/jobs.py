@@ -28,10 +28,14 @@ from shortlens.streaming import upserts
 
 def read_stream(spark: SparkSession, folder: str, name: str, files: str | None = None,
                 max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the files of table ``name`` in ``folder`` (by default the one
-    file ``<name>.parquet``), a few files per micro-batch."""
+    """Stream the files of table ``name`` in ``folder``, a few per micro-batch:
+    those that match ``files``, or else ``<name>.parquet``, which may be one
+    file or a folder of part files."""
+    files = files or f"{name}.parquet"
+    if V.is_folder(spark, f"{folder}/{files}"):
+        folder, files = f"{folder}/{files}", "*.parquet"
     return (spark.readStream.schema(SCHEMAS[name])
-            .option("pathGlobFilter", files or f"{name}.parquet")
+            .option("pathGlobFilter", files)
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(folder))
 

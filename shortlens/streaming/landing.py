@@ -68,12 +68,9 @@ def land_batch(spark: SparkSession, batch: DataFrame, state_dir: str, out_dir: s
                per_video: int = L.COMMENTS_PER_VIDEO, progress: int | None = None) -> None:
     """Merge one batch of tagged pages into the state and append the newly
     landed comments to ``out_dir``."""
-    seen_versions = V.committed_versions(spark, state_dir)
-    pages = batch.select(*PAGE_COLUMNS).dropDuplicates(["source", "page_seq"])
-    if seen_versions:
-        seen = spark.read.schema(PAGE_KEYS).parquet(f"{state_dir}/v*/page_keys")
-        pages = pages.join(seen, ["source", "page_seq"], "left_anti")
-    pages = pages.persist()
+    seen = V.committed(spark, state_dir, "page_keys", PAGE_KEYS)
+    pages = batch.select(*PAGE_COLUMNS).dropDuplicates(["source", "page_seq"]).join(
+        seen, ["source", "page_seq"], "left_anti").persist()
     try:
         _merge(spark, pages, state_dir, out_dir, per_video, progress)
     finally:

@@ -21,6 +21,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return "*" not in path and fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def committed_versions(spark: SparkSession, folder: str) -> list[int]:
     fs, p, jvm = _fs(spark, folder)
     if not fs.exists(p):
@@ -47,6 +52,13 @@ def latest(spark: SparkSession, folder: str, part: str, schema: T.StructType) ->
     return spark.read.schema(schema).parquet(f"{version_path(folder, versions[-1])}/{part}")
 
 
+def committed(spark: SparkSession, folder: str, part: str, schema: T.StructType) -> DataFrame:
+    """The rows of ``part`` in all committed versions together.  What a stopped
+    commit left behind is not among them."""
+    paths = [f"{version_path(folder, v)}/{part}" for v in committed_versions(spark, folder)]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def commit(spark: SparkSession, folder: str, parts: dict[str, DataFrame]) -> int:
     """Write ``parts`` as the next version and mark it committed."""
     versions = committed_versions(spark, folder)
@@ -78,11 +90,9 @@ def add_totals(spark: SparkSession, folder: str, batch: DataFrame, keys: list[st
     """Add a batch's per-key sums to the keyed totals table.  The batch id
     commits together with the totals; a batch already applied is skipped,
     so a replay after a failure does not count twice."""
-    versions = committed_versions(spark, folder)
-    if versions:
-        done = spark.read.schema(EPOCHS).parquet(f"{folder}/v*/epoch")
-        if done.where(done.epoch == epoch).limit(1).count() > 0:
-            return
+    done = committed(spark, folder, "epoch", EPOCHS)
+    if done.where(done.epoch == epoch).limit(1).count() > 0:
+        return
     from pyspark.sql import functions as F
 
     values = [f.name for f in schema.fields if f.name not in keys]

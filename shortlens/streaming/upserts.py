@@ -25,14 +25,9 @@ KEYS = T.StructType([T.StructField("ingest_seq", T.LongType())])
 def merge_batch(spark: SparkSession, batch: DataFrame, folder: str) -> DataFrame:
     """Merge stored hits into the keyed table at ``folder``; returns the new
     current-state table."""
-    versions = V.committed_versions(spark, folder)
-    seen = None
-    if versions:
-        seen = spark.read.schema(KEYS).parquet(f"{folder}/v*/keys")
-    new = batch.select(*VIDEO_COLUMNS).dropDuplicates(["ingest_seq"])
-    if seen is not None:
-        new = new.join(seen, "ingest_seq", "left_anti")
-    new = new.persist()
+    seen = V.committed(spark, folder, "keys", KEYS)
+    new = batch.select(*VIDEO_COLUMNS).dropDuplicates(["ingest_seq"]).join(
+        seen, "ingest_seq", "left_anti").persist()
     try:
         current = V.latest(spark, folder, "state", STATE)
         rows = new.select(*VIDEO_COLUMNS, F.lit(1).cast("long").alias("hits"),

@@ -60,3 +60,31 @@ def test_json_export_reads_with_declared_schema(spark):
     assert df.columns == ["comment_seq", "video_id", "comment", "sentiment_score", "fetched_at"]
     got = sorted((r.comment_seq, r.video_id, r.comment) for r in df.collect())
     assert got == [(5, "v1", "hi"), (6, "v2", None)]
+
+
+def test_payloads_must_be_one_json_object(spark):
+    from pyspark.sql import functions as F
+
+    from shortlens.sources import pages
+
+    # Made-up payloads, most of them deliberately damaged.
+    payloads = {'{"items":[]}': True, ' {"items":[]} \n': True, "": False, "{'items':[]}": False,
+                '{"items":[]} x': False, '{"items":[]},{"a":1}': False, "[1]": False, '{"items":[': False,
+                '{"items":[{"id":"text"},{"id":{"videoId":"v"}}]}': True}
+    rows = spark.createDataFrame([(p,) for p in payloads], "payload string").withColumn(
+        "j", pages.parse_payload("payload", pages.SEARCH_PAYLOAD)).select(
+        "payload", pages.is_object(F.col("j")).alias("ok"), "j.items.id.videoId")
+    found = {r["payload"]: r for r in rows.collect()}
+    assert {p: r["ok"] for p, r in found.items()} == payloads
+    assert found['{"items":[{"id":"text"},{"id":{"videoId":"v"}}]}']["videoId"] == [None, "v"]
+
+
+def test_csv_keeps_texts_that_begin_with_the_marker(spark):
+    from shortlens.session import run_folder
+    from shortlens.sources import csv
+
+    texts = [None, "", csv.EMPTY_MARKER, csv.EMPTY_MARKER * 2 + "a", "a"]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    path = run_folder(spark, "csv_marker")
+    csv.write_csv(df, path)
+    assert dict(csv.read_csv(spark, path, df.schema).collect()) == dict(enumerate(texts))

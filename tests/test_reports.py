@@ -30,7 +30,7 @@ def cleaned(spark, data_dir):
 
 
 def _period(t):
-    m = re.fullmatch(TF.ISO_PATTERN[1:-1], t or "")
+    m = re.fullmatch(TF.ISO_PATTERN[1:-2], t or "")
     if not m:
         return "晚上"
     import datetime as dt

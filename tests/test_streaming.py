@@ -107,3 +107,54 @@ def test_rollup_and_trends_equal_batch(spark, chunked, sf0001):
     _same(got, jobs.stream_tag_trends(spark, sf0001), ["day", "tag", "n"])
     got = streams.landing_hourly(spark, chunked, run_folder(spark, "t_hour"), _globs())
     _same(got, jobs.stream_landing_hourly(spark, sf0001), ["source", "window_start", "verdict", "n_pages"])
+
+
+@pytest.fixture(scope="module")
+def folder_tables(spark, sf0001):
+    """The page and stored tables, each a folder of part files."""
+    folder = run_folder(spark, "folder_tables")
+    for name in PAGES + ("videos", "video_comments", "lexicon", "modifiers", "stop_words"):
+        os.makedirs(f"{folder}/{name}.parquet")
+        _split(sf0001, f"{folder}/{name}.parquet", name, 3)
+    return folder
+
+
+@pytest.mark.parametrize("job", ["stream_dedup_pages", "stream_video_upsert", "stream_tag_trends",
+                                 "stream_land_comments", "stream_landing_hourly"])
+def test_streams_read_tables_stored_as_folders(spark, sf0001, folder_tables, job):
+    whole, parts = (getattr(jobs, job)(spark, d) for d in (sf0001, folder_tables))
+    assert whole.count() > 0
+    _same(parts, whole, whole.columns)
+
+
+def _stop_commit(monkeypatch, tables_module):
+    """Let the next commit write its parts and fail before its marker."""
+    original = tables_module._fs
+
+    def failing(spark, path):
+        if "/v0" in path:
+            raise RuntimeError("stopped before the commit marker")
+        return original(spark, path)
+
+    monkeypatch.setattr(tables_module, "_fs", failing)
+
+
+def test_a_stopped_commit_is_repeated_in_full(spark, sf0001, monkeypatch):
+    from shortlens.streaming import tables as versions
+    from shortlens.streaming import upserts
+
+    totals = run_folder(spark, "stopped_totals")
+    batch = spark.createDataFrame([("a", 6, 1.5, 3)], streams.ROLLUP)
+    hits = run_folder(spark, "stopped_hits")
+    videos = spark.read.parquet(f"{sf0001}/videos.parquet")
+    with monkeypatch.context() as stopped:
+        _stop_commit(stopped, versions)
+        with pytest.raises(RuntimeError):
+            versions.add_totals(spark, totals, batch, ["video_id"], streams.ROLLUP, 0)
+        with pytest.raises(RuntimeError):
+            upserts.merge_batch(spark, videos, hits)
+    for _ in range(2):  # the replay, and the same batch once more
+        versions.add_totals(spark, totals, batch, ["video_id"], streams.ROLLUP, 0)
+        state = upserts.merge_batch(spark, videos, hits)
+        assert versions.latest(spark, totals, "table", streams.ROLLUP).first()["n_comments"] == 6
+        assert state.agg({"hits": "sum"}).first()[0] == videos.count()
