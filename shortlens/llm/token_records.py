@@ -190,19 +190,19 @@ def read_token_records(index: DataFrame) -> DataFrame:
                         data = unframe(opened.read(row["data_bytes"] + 16))
                         ids.append(np.frombuffer(data, f"<u{row['token_bytes']}").astype("<u4").tobytes())
                     yield pa.RecordBatch.from_arrays(
-                        [part.column("doc_id"), part.column("file"), part.column("file_start"),
+                        [part.column("doc_id"), part.column("start"),
                          pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
-                        names=["doc_id", "file", "file_start", "n_tokens", "token_ids"])
+                        names=["doc_id", "start", "n_tokens", "token_ids"])
         finally:
             if opened is not None:
                 opened.close()
 
+    # The starts join the index, not the records, which never move again.
+    located = index.join(starts, "file").withColumn("start", F.col("files_before") + F.col("file_start"))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = index.repartition(partitions, "file").sortWithinPartitions("file", "record_offset")
-    found = spread.mapInArrow(
-        read, "doc_id long, file string, file_start long, n_tokens long, token_ids binary")
-    return found.join(starts, "file").select(
-        "doc_id", (F.col("files_before") + F.col("file_start")).alias("start"), "n_tokens", "token_ids")
+    spread = located.repartition(partitions, "file").sortWithinPartitions("file", "record_offset")
+    return spread.select("doc_id", "start", "file", "record_offset", "data_bytes", "token_bytes").mapInArrow(
+        read, "doc_id long, start long, n_tokens long, token_ids binary")
 
 
 def document_token_records(spark: SparkSession, data_dir: str) -> DataFrame:
