@@ -72,12 +72,27 @@ class WordEncoder:
         self._wide = self._tokenizer.get_vocab_size() > 1 << 16
         self.dtype = np.dtype("<u4" if self._wide else "<u2")
         self._known: dict[bytes, bytes] = {}
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def _encode(self, words: list[bytes]) -> None:
         import numpy as np
 
-        texts = [w.decode() for w in words]
-        for word, found in zip(words, self._tokenizer.encode_batch(texts, add_special_tokens=False)):
+        texts = {w: w.decode() for w in words}
+        # Words of letters alone are encoded many at a time and told apart by
+        # the tokens that end a word.
+        plain = [w for w, text in texts.items() if text.isalpha()]
+        for at in range(0, len(plain), 1000):
+            part = plain[at:at + 1000]
+            ids = np.array(self._tokenizer.encode(" ".join(map(texts.get, part)), add_special_tokens=False).ids)
+            ends = ((np.flatnonzero(self._ends_word[ids]) + 1) * self.dtype.itemsize).tolist()
+            if len(ends) == len(part):  # else a word fell apart: encode each by itself
+                data = ids.astype(self.dtype).tobytes()
+                self._known.update(zip(part, map(data.__getitem__, map(slice, [0, *ends], ends))))
+                for word in part:
+                    del texts[word]
+        for word, found in zip(texts, self._tokenizer.encode_batch(list(texts.values()), add_special_tokens=False)):
             self._known[word] = np.array(found.ids, self.dtype).tobytes()
 
     def __call__(self, text: bytes) -> bytes:
