@@ -557,3 +557,15 @@ def resume_after_stop(spark: SparkSession, data_dir: str, pages_per_batch: int =
 
 def channel_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.channel_sentiment(_cleaned(spark, data_dir))
+
+
+def hot_video_comment_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.hot_video_comment_share(tables.video_comments(spark, data_dir))
+
+
+def period_segment_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.period_segment_matrix(_cleaned(spark, data_dir))
+
+
+def comment_length_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.comment_length_views(_cleaned(spark, data_dir), tables.video_comments(spark, data_dir))

@@ -376,3 +376,46 @@ def channel_sentiment(cleaned: DataFrame) -> DataFrame:
     return agg.select("channel", "n_videos", "mean_sentiment", "mean_views",
                       F.when(F.col("_views") != 0,
                              F.col("_likes").cast("double") / F.col("_views")).alias("like_rate"))
+
+
+def hot_video_comment_share(comments: DataFrame) -> DataFrame:
+    """Videos ranked by stored comments, with the share of all comments they
+    hold, and the share that would stay if every video kept at most as many
+    as this one.  Running sums go over the distinct counts, not the videos."""
+    videos = comments.groupBy("video_id").agg(F.count(F.lit(1)).alias("n_comments"))
+    better = W.orderBy(F.desc("n_comments")).rowsBetween(W.unboundedPreceding, -1)
+    counts = videos.groupBy("n_comments").agg(F.count(F.lit(1)).alias("n_videos"))
+    rows = F.col("n_comments") * F.col("n_videos")
+    none = F.lit(0)
+    counts = counts.select(
+        F.col("n_comments").alias("n"), "n_videos",
+        F.coalesce(F.sum("n_videos").over(better), none).alias("videos_before"),
+        F.coalesce(F.sum(rows).over(better), none).alias("rows_before"),
+        F.sum(rows).over(W.partitionBy()).alias("total"))
+    place = F.row_number().over(W.partitionBy("n_comments").orderBy("video_id"))
+    ranked = videos.withColumn("place", place).join(counts, F.col("n_comments") == F.col("n"))
+    kept = (F.col("total") - F.col("rows_before") + F.col("n") * F.col("videos_before"))
+    return ranked.select(
+        (F.col("videos_before") + F.col("place")).alias("rank"), "video_id", "n_comments",
+        (F.col("n_comments") / F.col("total")).alias("share"),
+        ((F.col("rows_before") + F.col("place") * F.col("n")) / F.col("total")).alias("cum_share"),
+        (kept / F.col("total")).alias("kept_share"))
+
+
+def period_segment_matrix(cleaned: DataFrame) -> DataFrame:
+    """Videos and mean views per publishing period and like-rate segment."""
+    return (FE.with_period(cleaned).withColumn("segment", R.like_rate_segment(R.like_rate()))
+            .groupBy("period", "segment")
+            .agg(F.count(F.lit(1)).alias("n_videos"), F.avg("views").alias("mean_views")))
+
+
+COMMENT_LENGTH_BAND = 20
+
+
+def comment_length_views(cleaned: DataFrame, comments: DataFrame) -> DataFrame:
+    """Mean views of cleaned videos by the mean length of their comments."""
+    lengths = comments.groupBy("video_id").agg(F.avg(F.length("comment")).alias("mean_length"))
+    band = F.floor(F.col("mean_length") / COMMENT_LENGTH_BAND) * COMMENT_LENGTH_BAND
+    return (cleaned.select("video_id", "views").join(lengths, "video_id")
+            .groupBy(band.cast("long").alias("length_from"))
+            .agg(F.count(F.lit(1)).alias("n_videos"), F.avg("views").alias("mean_views")))

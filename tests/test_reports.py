@@ -204,3 +204,36 @@ def test_approximate_counts_within_bounds(spark, data_dir):
             lo = np.searchsorted(srt, q.loc[p][col], side="left")
             hi = np.searchsorted(srt, q.loc[p][col], side="right")
             assert lo - 0.01 * len(grp) - 1 <= frac * len(grp) <= hi + 0.01 * len(grp) + 1
+
+
+def test_hot_video_comment_share(spark, data_dir):
+    from collections import Counter
+
+    counts = Counter(r["video_id"] for r in spark.read.parquet(f"{data_dir}/video_comments.parquet").collect())
+    total, running = sum(counts.values()), 0
+    rows = sorted(jobs.hot_video_comment_share(spark, data_dir).collect(), key=lambda r: r["rank"])
+    order = sorted(counts, key=lambda v: (-counts[v], v))
+    assert [r["video_id"] for r in rows] == order
+    for i, r in enumerate(rows):
+        n = counts[r["video_id"]]
+        running += n
+        assert r["rank"] == i + 1 and r["n_comments"] == n
+        assert _close(r["share"], n / total) and _close(r["cum_share"], running / total)
+        assert _close(r["kept_share"], sum(min(n, m) for m in counts.values()) / total)
+
+
+def test_period_segments_and_comment_lengths_cover_all_videos(spark, data_dir, cleaned):
+    import pandas as pd
+
+    matrix = _frame(jobs.period_segment_matrix(spark, data_dir))
+    segments = _frame(jobs.segment_distribution(spark, data_dir)).set_index("segment")["n_videos"]
+    assert matrix.groupby("segment")["n_videos"].sum().to_dict() == segments.to_dict()
+    comments = spark.read.parquet(f"{data_dir}/video_comments.parquet").toPandas()
+    means = comments.assign(n=comments["comment"].str.len()).groupby("video_id")["n"].mean()
+    views = spark.read.parquet(f"{data_dir}/videos.parquet").toPandas().sort_values("ingest_seq").drop_duplicates(
+        "video_id").set_index("video_id")["views"]
+    bands = _frame(jobs.comment_length_views(spark, data_dir)).set_index("length_from")
+    assert bands["n_videos"].sum() == segments.sum()
+    stayed = [r["video_id"] for r in jobs.cleaned_dataset(spark, data_dir).select("video_id").collect()]
+    plain = pd.DataFrame({"views": views[stayed], "band": means[stayed] // 20 * 20}).groupby("band")["views"].mean()
+    assert all(_close(bands["mean_views"][b], v) for b, v in plain.items())
