@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shortlens.operators import cleaning, features, landing, rollup, validation
-from shortlens.plans import approx, datasets, model_table, models, refresh, reports, stats
+from shortlens.operators import cleaning, features, landing, rollup, sentiment, validation
+from shortlens.plans import (
+    approx, crawl, datasets, forecast, model_table, models, refresh, reports, stats,
+)
 from shortlens.streaming import jobs as streams
 from shortlens.streaming import landing as stream_landing
 from shortlens.streaming import upserts
@@ -178,15 +180,16 @@ def valid_range_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return datasets.cleaned_dataset(_enriched(spark, data_dir))
+    return datasets.cleaned_measures(*_stored(spark, data_dir))
 
 
 def cleaned_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cleaned table and log the row counts before and after."""
     folder = run_folder(spark, "cleaned_dataset")
-    enriched = datasets.write_stage(_enriched(spark, data_dir), folder, "videos_enriched")
-    cleaned = datasets.write_stage(datasets.cleaned_dataset(enriched), folder, "videos_cleaned")
-    report = datasets.stage_counts({"enriched": enriched, "cleaned": cleaned})
+    stored = _stored(spark, data_dir)
+    cleaned = datasets.write_stage(datasets.cleaned_videos(*stored), folder, "videos_cleaned")
+    # Enriching keeps every stored row, so the stored table gives its count.
+    report = datasets.stage_counts({"enriched": stored[0], "cleaned": cleaned})
     datasets.write_stage(report, folder, "stage_counts")
     return cleaned
 
@@ -237,7 +240,7 @@ def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_handoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cleaned table as headed CSV and read it back."""
     folder = run_folder(spark, "csv_handoff")
-    cleaned = _cleaned(spark, data_dir)
+    cleaned = datasets.cleaned_videos(*_stored(spark, data_dir))
     csv.write_csv(cleaned, f"{folder}/cleaned_csv")
     return csv.read_csv(spark, f"{folder}/cleaned_csv", cleaned.schema)
 
@@ -249,19 +252,19 @@ def _pages(spark: SparkSession, data_dir: str):
             tables.comment_pages(spark, data_dir))
 
 
-def land_video_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append landed video records to the video table (keyed by ingest_seq)
-    and write the page validation report."""
+def land_video_hits(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Append landed video records to the video table of ``out`` (keyed by
+    ingest_seq) and write the page validation report."""
     search, stats_p, comments_p = _pages(spark, data_dir)
     folder = run_folder(spark, "land_video_hits")
     datasets.write_stage(validation.page_verdict_counts(
         validation.validate_landed_pages(search, stats_p, comments_p)), folder, "rejected_pages")
     records = landing.hits_with_statistics(search, stats_p)
-    return snapshots.append_new(records, f"{folder}/videos", ["ingest_seq"])
+    return snapshots.append_new(records, f"{out or folder}/videos", ["ingest_seq"])
 
 
-def land_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append landed comment records to the comment table (keyed by
+def land_comments(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Append landed comment records to the comment table of ``out`` (keyed by
     comment_seq) and write the failed and cut pages."""
     search, stats_p, comments_p = _pages(spark, data_dir)
     folder = run_folder(spark, "land_comments")
@@ -269,7 +272,7 @@ def land_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     datasets.write_stage(split.where("outcome <> 'usable'"), folder, "failed_and_cut_pages")
     videos = landing.hits_with_statistics(search, stats_p)
     records = landing.landed_comment_records(comments_p, videos)
-    return snapshots.append_new(records, f"{folder}/video_comments", ["comment_seq"])
+    return snapshots.append_new(records, f"{out or folder}/video_comments", ["comment_seq"])
 
 
 def raw_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,7 +352,8 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_check(spark: SparkSession, data_dir: str, preview_rows: int = 5) -> DataFrame:
     """Profile the cleaned table and show a preview of its first rows."""
-    cleaned, _ = _written_cleaned(spark, data_dir, "data_check")
+    cleaned = datasets.write_stage(datasets.cleaned_videos(*_stored(spark, data_dir)),
+                                   run_folder(spark, "data_check"), "videos_cleaned")
     cleaned.orderBy("video_id").show(preview_rows, truncate=40)
     return stats.data_check(cleaned)
 
@@ -510,37 +514,39 @@ def approx_like_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --- streaming ------------------------------------------------------------------
+# ``out`` keeps a stream's checkpoint and table; a later run with the same folder
+# goes on where the last one ended.
 
-def stream_dedup_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.dedup_pages(spark, data_dir, run_folder(spark, "stream_dedup_pages"))
+def stream_dedup_pages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    return streams.dedup_pages(spark, data_dir, out or run_folder(spark, "stream_dedup_pages"))
 
 
-def stream_scored_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_scored_comments(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     return streams.scored_comments(spark, data_dir, tables.lexicon(spark, data_dir),
                                    tables.modifiers(spark, data_dir),
-                                   run_folder(spark, "stream_scored_comments"))
+                                   out or run_folder(spark, "stream_scored_comments"))
 
 
-def stream_video_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_video_rollup(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     return streams.video_rollup(spark, data_dir, tables.lexicon(spark, data_dir),
                                 tables.modifiers(spark, data_dir),
-                                run_folder(spark, "stream_video_rollup"))
+                                out or run_folder(spark, "stream_video_rollup"))
 
 
-def stream_video_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.video_upsert(spark, data_dir, run_folder(spark, "stream_video_upsert"))
+def stream_video_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    return streams.video_upsert(spark, data_dir, out or run_folder(spark, "stream_video_upsert"))
 
 
-def stream_landing_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.landing_hourly(spark, data_dir, run_folder(spark, "stream_landing_hourly"))
+def stream_landing_hourly(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    return streams.landing_hourly(spark, data_dir, out or run_folder(spark, "stream_landing_hourly"))
 
 
-def stream_tag_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.tag_trends(spark, data_dir, run_folder(spark, "stream_tag_trends"))
+def stream_tag_trends(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    return streams.tag_trends(spark, data_dir, out or run_folder(spark, "stream_tag_trends"))
 
 
-def stream_land_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.land_comments(spark, data_dir, run_folder(spark, "stream_land_comments"))
+def stream_land_comments(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    return streams.land_comments(spark, data_dir, out or run_folder(spark, "stream_land_comments"))
 
 
 def resume_after_stop(spark: SparkSession, data_dir: str, pages_per_batch: int = 512,
@@ -569,3 +575,56 @@ def period_segment_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comment_length_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.comment_length_views(_cleaned(spark, data_dir), tables.video_comments(spark, data_dir))
+
+
+def lexicon_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, comments, lex, mods = _stored(spark, data_dir)
+    return sentiment.lexicon_gaps(comments, lex, mods)
+
+
+# --- standing crawl and forecasts -------------------------------------------------
+
+def append_crawl(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Append the landed pages to the collections and clean them anew.  What
+    was landed is kept in ``out``; running again with the same folder appends
+    only pages that are new."""
+    folder = run_folder(spark, "append_crawl")
+    return crawl.write_crawl(spark, _pages(spark, data_dir), _stored(spark, data_dir),
+                             out or folder, f"{folder}/reports")
+
+
+def crawl_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    return crawl.crawl_worklist(*_pages(spark, data_dir))
+
+
+def save_view_model(spark: SparkSession, data_dir: str) -> str:
+    """Fit the linear model of views on the stored training videos and save it
+    with its feature state; returns the folder."""
+    model, state, folder = _model(spark, data_dir, "view_model")
+    features = models.model_features(model)
+    train = models.design(model, features).where(models.split_label() == "train")
+    forecast.ViewModel(models.fit_ols(train, features), state).save(spark, f"{folder}/saved")
+    return f"{folder}/saved"
+
+
+def predict_new_videos(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
+    """Predict views of landed videos with the model saved in ``model_folder``
+    (by default one fitted now on the stored tables) and write the
+    predictions."""
+    model = forecast.ViewModel.load(spark, model_folder or save_view_model(spark, data_dir))
+    search, stats_p, comments_p = _pages(spark, data_dir)
+    _, _, lex, mods = _stored(spark, data_dir)
+    hits = landing.hits_with_statistics(search, stats_p)
+    texts = landing.landed_comment_records(comments_p, hits).where(F.col("comment").isNotNull())
+    scores = rollup.avg_sentiment(sentiment.score_comments(texts, lex, mods)).drop("n_scored")
+    videos = cleaning.dedup_keep_first(hits).join(scores, "video_id", "left")
+    prepared = model_table.prepare(videos, tables.stop_words(spark, data_dir))
+    predicted = model.predictions(prepared).select(
+        "video_id", F.col("prediction").alias("predicted_views"), F.col("actual").alias("actual_views"))
+    return datasets.write_stage(predicted, run_folder(spark, "predict_new_videos"), "predictions")
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepared = model_table.prepare(_cleaned(spark, data_dir), tables.stop_words(spark, data_dir))
+    return forecast.forecast_backtest(datasets.write_stage(
+        prepared, run_folder(spark, "forecast_backtest"), "prepared"))

@@ -6,11 +6,9 @@ are neither null nor NaN.  Means and counts combine map-side.
 
 Ordered text cannot shrink before the shuffle, so a video holding a large
 share of all comments would put all of its texts, and their sort, in one
-task.  Such hot videos (at least ``hot_rows`` comments; the ``max_hot``
-largest are found with one small aggregate) are split: their comments are
-cut into up to ``pieces`` contiguous ``comment_seq`` ranges, each range is
-sorted and joined in its own task, and the final step only joins the
-already-ordered pieces.  Other videos take the single-step path.
+task.  Texts are therefore joined in two steps: first within blocks of
+``comment_seq``, which is unique, so that a block holds at most ``block``
+comments however hot its video is; then the ordered blocks of a video.
 """
 
 from __future__ import annotations
@@ -30,60 +28,29 @@ def usable_score(c: str) -> Column:
     return F.nanvl(F.col(c), F.lit(None).cast("double"))
 
 
-HOT_ROWS = 100_000
-MAX_HOT = 1_000
-PIECES = 256
+BLOCK = 100_000
 
 
-def _single_step(comments: DataFrame, score: str) -> DataFrame:
-    return comments.groupBy("video_id").agg(
-        ordered_text("comment_seq", "comment").alias("comments"),
-        F.count(F.lit(1)).alias("n_comments"),
-        F.avg(usable_score(score)).alias("avg_sentiment"),
-        F.count(usable_score(score)).alias("n_scored"))
-
-
-def hot_videos(comments: DataFrame, hot_rows: int = HOT_ROWS, max_hot: int = MAX_HOT) -> list:
-    """The (at most ``max_hot``) videos with at least ``hot_rows`` comments,
-    with their comment_seq range."""
-    sizes = comments.groupBy("video_id").agg(F.count(F.lit(1)).alias("n"),
-                                             F.min("comment_seq").alias("lo"),
-                                             F.max("comment_seq").alias("hi"))
-    return sizes.where(F.col("n") >= hot_rows).orderBy(F.desc("n"), "video_id").limit(max_hot).collect()
-
-
-def comment_rollup(comments: DataFrame, score: str = "sentiment_score", hot_rows: int = HOT_ROWS,
-                   max_hot: int = MAX_HOT, pieces: int = PIECES) -> DataFrame:
+def comment_rollup(comments: DataFrame, score: str = "sentiment_score",
+                   block: int = BLOCK) -> DataFrame:
     """One row per video with comments: ``comments``, ``n_comments``,
-    ``avg_sentiment`` and ``n_scored``."""
-    keyed = comments.where(F.col("video_id").isNotNull())
-    hot = hot_videos(keyed, hot_rows, max_hot)
-    if not hot:
-        return _single_step(keyed, score)
-    spark = comments.sparkSession
-    ranges = spark.createDataFrame(
-        [(r["video_id"], r["lo"], max(1, -(-(r["hi"] - r["lo"] + 1) // pieces))) for r in hot],
-        "video_id string, _lo long, _width long")
-    # ``ranges`` has at most ``max_hot`` rows, so it is broadcast.
-    tagged = keyed.join(F.broadcast(ranges), "video_id", "left")
-    cold = _single_step(tagged.where(F.col("_lo").isNull()).drop("_lo", "_width"), score)
-    piece = F.floor((F.col("comment_seq") - F.col("_lo")) / F.col("_width"))
-    parts = (tagged.where(F.col("_lo").isNotNull()).withColumn("_piece", piece)
-             .groupBy("video_id", "_piece").agg(
-                 ordered_text("comment_seq", "comment").alias("text"),
-                 F.count(F.lit(1)).alias("n"),
-                 F.sum(usable_score(score)).alias("score_sum"),
-                 F.count(usable_score(score)).alias("n_scored")))
-    joined = parts.groupBy("video_id").agg(
-        ordered_text("_piece", "text").alias("comments"),
+    ``avg_sentiment`` and ``n_scored``.  Null texts are left out of the joined
+    text."""
+    blocks = (comments.where(F.col("video_id").isNotNull())
+              .groupBy("video_id", F.floor(F.col("comment_seq") / block).alias("_block")).agg(
+                  F.when(F.count("comment") > 0, ordered_text("comment_seq", "comment")).alias("text"),
+                  F.count(F.lit(1)).alias("n"),
+                  F.sum(usable_score(score)).alias("score_sum"),
+                  F.count(usable_score(score)).alias("n_scored")))
+    return blocks.groupBy("video_id").agg(
+        ordered_text("_block", "text").alias("comments"),
         F.sum("n").alias("n_comments"),
         F.try_divide(F.sum("score_sum"), F.sum("n_scored")).alias("avg_sentiment"),
         F.sum("n_scored").alias("n_scored"))
-    return cold.unionByName(joined)
 
 
-def concat_comments(comments: DataFrame, **hot) -> DataFrame:
-    return comment_rollup(comments, **hot).select("video_id", "comments", "n_comments")
+def concat_comments(comments: DataFrame) -> DataFrame:
+    return comment_rollup(comments).select("video_id", "comments", "n_comments")
 
 
 CONCAT_COMMENTS_SQL = """
@@ -108,11 +75,11 @@ FROM video_comments GROUP BY video_id
 
 
 def attach_comment_rollup(videos: DataFrame, comments: DataFrame,
-                          score: str = "sentiment_score", **hot) -> DataFrame:
+                          score: str = "sentiment_score") -> DataFrame:
     """Every video row plus ``comments`` and ``avg_sentiment`` of its video;
     existing columns of those names are replaced, so re-running is safe."""
     base = videos.drop("comments", "avg_sentiment")
-    rollup = comment_rollup(comments, score, **hot).select("video_id", "comments", "avg_sentiment")
+    rollup = comment_rollup(comments, score).select("video_id", "comments", "avg_sentiment")
     return base.join(rollup, "video_id", "left").select(*base.columns, "comments", "avg_sentiment")
 
 

@@ -7,7 +7,7 @@ hash-partitioned by their key, so the explode, the join (broadcast, when the
 word table is within ``max_lookup_words``) and the regrouping all run inside
 that one partitioning: one shuffle of the comment rows, none of the tokens.
 
-Streams and callers that must not shuffle use :func:`score_in_rows`, which
+Callers that must not shuffle use :func:`score_in_rows`, which
 ships the word table as a literal map and scores in one projection.
 """
 
@@ -52,12 +52,15 @@ def score_comments(comments: DataFrame, lexicon: DataFrame, modifiers: DataFrame
     others = [c for c in comments.columns if c not in (key, out)]
     parted = comments.repartition(key)
     toks = parted.select(key, *others, F.posexplode_outer(S.tokens(text)).alias("pos", "tok"))
+    # Only a comment's first token row carries its text and other columns.
+    first_row = F.coalesce(F.col("pos"), F.lit(0)) == 0
+    toks = toks.select(key, "pos", "tok", *[F.when(first_row, F.col(c)).alias(c) for c in others])
     looked = toks.withColumn("low", F.lower("tok")).join(words, "low", "left")
     entry = F.when(F.col("tok").isNotNull(), F.struct(
         "pos", "tok", ((F.upper("tok") == F.col("tok")) & (F.col("low") != F.col("tok"))).alias("caps"),
         "val", "kind"))
     grouped = looked.groupBy(key).agg(
-        *[F.first(c).alias(c) for c in others],
+        *[F.first(c, ignorenulls=True).alias(c) for c in others],
         F.array_sort(F.collect_list(entry)).alias("_entries"))
     info = F.transform("_entries", lambda x: F.struct(
         x["tok"].alias("tok"), x["caps"].alias("caps"), x["val"].alias("val"), x["kind"].alias("kind")))
@@ -75,3 +78,23 @@ def score_in_rows(comments: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
     if lex is None or mod is None:
         raise ValueError(f"in-row scoring needs word tables of at most {max_lookup_words} words")
     return S.with_compound_score(comments, text, out, lex, mod)
+
+
+def lexicon_gaps(comments: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+    """Tokens that neither word table holds, in lower case: how often they
+    occur, in how many comments, and the mean score of those comments.  The
+    counts combine before the shuffle, so a frequent word stays cheap."""
+    scored = score_comments(comments, lexicon, modifiers)
+    words = scored.select("sentiment_score", F.array_sort(
+        F.transform(S.tokens("comment"), F.lower)).alias("words"))
+    # In sorted order a word's first occurrence differs from the word before.
+    before = F.concat(F.array(F.lit(None).cast("string")), F.col("words"))
+    marked = words.select("sentiment_score", F.explode(F.zip_with(
+        "words", before, lambda word, last: F.struct(
+            word.alias("token"), (~word.eqNullSafe(last)).alias("first")))).alias("w"))
+    in_comment = F.when(F.col("w.first"), F.col("sentiment_score"))
+    counts = (marked.where(F.col("w.token").isNotNull()).groupBy(F.col("w.token").alias("token")).agg(
+        F.count(F.lit(1)).alias("n_occurrences"), F.count_if("w.first").alias("n_comments"),
+        F.avg(in_comment).alias("mean_score")))
+    known = lexicon.select("token").unionByName(modifiers.select("token"))
+    return counts.join(known, "token", "left_anti")

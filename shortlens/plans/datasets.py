@@ -43,6 +43,26 @@ def cleaned_dataset(enriched: DataFrame) -> DataFrame:
     return cleaning.clean(enriched).select(*ENRICHED_COLUMNS)
 
 
+def cleaned_videos(videos: DataFrame, comments: DataFrame, lexicon: DataFrame,
+                   modifiers: DataFrame) -> DataFrame:
+    """The cleaned dataset of stored tables.  Repeated hits are dropped before
+    the long comment texts are attached."""
+    firsts = cleaning.dedup_keep_first(videos)
+    return cleaned_dataset(scored_dataset(firsts, comments, lexicon, modifiers))
+
+
+def cleaned_measures(videos: DataFrame, comments: DataFrame, lexicon: DataFrame,
+                     modifiers: DataFrame) -> DataFrame:
+    """The cleaned dataset without ``comments``, for work that reads only the
+    mean sentiment.  A video with a mean has comments, so the same rows stay
+    and no text is joined."""
+    scores = rollup.avg_sentiment(scored_comments(comments, lexicon, modifiers)).drop("n_scored")
+    firsts = cleaning.dedup_keep_first(videos).join(scores, "video_id", "left")
+    complete = cleaning.drop_missing(firsts, [c for c in cleaning.REQUIRED if c != "comments"])
+    return cleaning.valid_range_filter(complete).select(
+        *[c for c in ENRICHED_COLUMNS if c != "comments"])
+
+
 def landed_tables(search_pages: DataFrame, stats_pages: DataFrame,
                   comment_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Stored video and comment records built from landed pages."""

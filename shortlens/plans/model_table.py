@@ -79,8 +79,10 @@ def scaled(column: str, lo, hi) -> Column:
 
 
 def transform(prepared: DataFrame, state: FeatureState, max_tags: int = FE.TOP_TAGS,
-              max_keywords: int = FE.TOP_KEYWORDS) -> DataFrame:
-    """The model table with positional names ``tag_NN`` and ``keyword_NN``."""
+              max_keywords: int = FE.TOP_KEYWORDS,
+              keep: dict[str, Column] | None = None) -> DataFrame:
+    """The model table with positional names ``tag_NN`` and ``keyword_NN``,
+    and the columns of ``keep`` computed from the unscaled rows."""
     tag_cols = []
     for i in range(max_tags):
         name = f"tag_{i + 1:02d}"
@@ -108,6 +110,7 @@ def transform(prepared: DataFrame, state: FeatureState, max_tags: int = FE.TOP_T
         scaled("like_rate", *ext["like_rate"]).alias("like_rate"),
         scaled("comment_rate", *ext["comment_rate"]).alias("comment_rate"),
         FE.code_of("segment", state.segment_codes).alias("duration_segment_enc"),
+        *[column.alias(name) for name, column in (keep or {}).items()],
     )
 
 

@@ -70,19 +70,18 @@ def scored_comments(spark: SparkSession, folder: str, lexicon: DataFrame, modifi
                     out: str, files: str | None = None) -> DataFrame:
     """Score stored comments as they arrive.  Each micro-batch is scored as
     a batch (tokens exploded inside one partitioning of the batch) and
-    appended keyed by comment_seq, so a replayed batch adds nothing."""
+    stored once, so a replayed batch adds nothing."""
     comments = read_stream(spark, folder, "video_comments", files)
     table = f"{out}/scored"
 
-    def merge(batch: DataFrame, _epoch: int) -> None:
-        scored = score_comments(batch, lexicon, modifiers).select(
-            "comment_seq", "video_id", "comment", "sentiment_score")
-        snapshots.append_new(scored, table, ["comment_seq"])
+    def merge(batch: DataFrame, epoch: int) -> None:
+        scored = score_comments(batch, lexicon, modifiers).select(*SCORED.fieldNames())
+        V.add_batch(spark, table, scored, epoch)
 
     q = (comments.writeStream.foreachBatch(merge).option("checkpointLocation", f"{out}/_checkpoint")
          .trigger(availableNow=True).start())
     _run(q)
-    return spark.read.schema(SCORED).parquet(table)
+    return V.all_rows(spark, table, SCORED).drop(V.BATCH)
 
 
 SCORED = T.StructType([T.StructField("comment_seq", T.LongType()),
@@ -99,8 +98,8 @@ ROLLUP = T.StructType([T.StructField("video_id", T.StringType()),
 def video_rollup(spark: SparkSession, folder: str, lexicon: DataFrame, modifiers: DataFrame,
                  out: str, files: str | None = None) -> DataFrame:
     """Running per-video comment count and mean sentiment.  Each micro-batch
-    is scored, summed per video and added to the keyed totals table; the
-    batch id is committed with the totals, so a replayed batch is skipped."""
+    is scored and summed per video; its sums are stored once and added up
+    when the table is read."""
     comments = read_stream(spark, folder, "video_comments", files)
     table = f"{out}/rollup"
 
@@ -110,12 +109,12 @@ def video_rollup(spark: SparkSession, folder: str, lexicon: DataFrame, modifiers
             F.count(F.lit(1)).alias("n_comments"),
             F.sum(F.nanvl("sentiment_score", F.lit(None).cast("double"))).alias("score_sum"),
             F.count(F.nanvl("sentiment_score", F.lit(None).cast("double"))).alias("n_scored"))
-        V.add_totals(spark, table, totals, ["video_id"], ROLLUP, epoch)
+        V.add_batch(spark, table, totals, epoch)
 
     q = (comments.writeStream.foreachBatch(merge).option("checkpointLocation", f"{out}/_checkpoint")
          .trigger(availableNow=True).start())
     _run(q)
-    return V.latest(spark, table, "table", ROLLUP).select(
+    return V.totals(spark, table, ["video_id"], ROLLUP).select(
         "video_id", "n_comments", F.try_divide("score_sum", "n_scored").alias("avg_sentiment"))
 
 
@@ -148,11 +147,10 @@ def landing_hourly(spark: SparkSession, folder: str, out: str, files: dict | Non
               .select("source", F.col("w.start").alias("window_start"), "verdict", "n_pages"))
     table = f"{out}/hourly"
     q = (counts.writeStream.outputMode("update")
-         .foreachBatch(lambda df, _: V.upsert(spark, table, df, ["source", "window_start", "verdict"],
-                                              HOURLY))
+         .foreachBatch(lambda df, epoch: V.add_batch(spark, table, df, epoch))
          .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
     _run(q)
-    return V.latest(spark, table, "table", HOURLY)
+    return V.newest(spark, table, ["source", "window_start", "verdict"], HOURLY)
 
 
 TRENDS = T.StructType([T.StructField("day", T.DateType()),
@@ -169,10 +167,10 @@ def tag_trends(spark: SparkSession, folder: str, out: str, files: str | None = N
     counts = tags.groupBy("day", "tag").agg(F.count(F.lit(1)).alias("n"))
     table = f"{out}/trends"
     q = (counts.writeStream.outputMode("update")
-         .foreachBatch(lambda df, _: V.upsert(spark, table, df, ["day", "tag"], TRENDS))
+         .foreachBatch(lambda df, epoch: V.add_batch(spark, table, df, epoch))
          .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
     _run(q)
-    return V.latest(spark, table, "table", TRENDS)
+    return V.newest(spark, table, ["day", "tag"], TRENDS)
 
 
 def land_comments(spark: SparkSession, folder: str, out: str, files: dict | None = None) -> DataFrame:

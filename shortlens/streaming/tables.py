@@ -1,6 +1,9 @@
-"""Versioned keyed tables for micro-batch merges.
+"""Tables that micro-batches write, in two forms.
 
-Each merge writes a complete new version folder and then a commit marker; a
+Batch tables keep what each batch gives in its own folder and are merged when
+they are read (``add_batch``, then ``all_rows``, ``newest`` or ``totals``).
+
+Versioned tables hold state that the next batch needs.  Each merge writes a complete new version folder and then a commit marker; a
 reader takes the newest committed version.  A batch replayed after a failure
 finds its rows already merged (the merge is keyed), so a restart neither
 loses nor doubles rows.  Old versions are left in place for audit and
@@ -9,7 +12,10 @@ time travel; the job never deletes what it did not create in the same run.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_MARKER = "_COMMITTED"
@@ -71,32 +77,51 @@ def commit(spark: SparkSession, folder: str, parts: dict[str, DataFrame]) -> int
     return version
 
 
-def upsert(spark: SparkSession, folder: str, batch: DataFrame, keys: list[str],
-           schema: T.StructType) -> None:
-    """Replace the rows of ``batch``'s keys in the keyed table at ``folder``.
-    ``batch`` carries complete new values (for example running totals), so
-    applying it twice gives the same table."""
-    new = batch.select(*schema.fieldNames()).dropDuplicates(keys)
-    old = latest(spark, folder, "table", schema)
-    merged = old.join(new.select(*keys), keys, "left_anti").unionByName(new)
-    commit(spark, folder, {"table": merged})
+BATCH = "_batch"
 
 
-EPOCHS = T.StructType([T.StructField("epoch", T.LongType())])
+def _stored_batches(spark: SparkSession, folder: str) -> dict[int, str]:
+    """Path of each committed batch by its id."""
+    fs, p, jvm = _fs(spark, folder)
+    found = {}
+    for st in fs.listStatus(p) if fs.exists(p) else []:
+        name = st.getPath().getName()
+        if name.startswith("batch-") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), COMMIT_MARKER)):
+            found.setdefault(int(name.split("-")[1]), f"{folder}/{name}")
+    return found
 
 
-def add_totals(spark: SparkSession, folder: str, batch: DataFrame, keys: list[str],
-               schema: T.StructType, epoch: int) -> None:
-    """Add a batch's per-key sums to the keyed totals table.  The batch id
-    commits together with the totals; a batch already applied is skipped,
-    so a replay after a failure does not count twice."""
-    done = committed(spark, folder, "epoch", EPOCHS)
-    if done.where(done.epoch == epoch).limit(1).count() > 0:
+def add_batch(spark: SparkSession, folder: str, rows: DataFrame, epoch: int) -> None:
+    """Store what one micro-batch gives, in a folder of its own.  A batch that
+    is stored already is skipped, and what a stopped attempt left behind is
+    never read, so a replay neither loses nor doubles rows.  The work does not
+    grow with the batches before."""
+    if epoch in _stored_batches(spark, folder):
         return
-    from pyspark.sql import functions as F
+    path = f"{folder}/batch-{epoch}-{uuid.uuid4().hex}"
+    rows.withColumn(BATCH, F.lit(epoch).cast("long")).write.parquet(path)
+    fs, _, jvm = _fs(spark, path)
+    fs.create(jvm.org.apache.hadoop.fs.Path(f"{path}/{COMMIT_MARKER}"), True).close()
+
+
+def all_rows(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """The rows of all stored batches, with their batch id."""
+    full = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())])
+    paths = list(_stored_batches(spark, folder).values())
+    return spark.read.schema(full).parquet(*paths) if paths else spark.createDataFrame([], full)
+
+
+def newest(spark: SparkSession, folder: str, keys: list[str], schema: T.StructType) -> DataFrame:
+    """For each key the values of the last batch that holds it, for batches
+    that carry complete new values such as running totals."""
+    values = [f for f in schema.fieldNames() if f not in keys]
+    last = F.max(F.struct(BATCH, *values)).alias("last")
+    return (all_rows(spark, folder, schema).groupBy(*keys).agg(last)
+            .select(*[F.col(f"last.{f}").alias(f) if f in values else F.col(f)
+                      for f in schema.fieldNames()]))
+
 
-    values = [f.name for f in schema.fields if f.name not in keys]
-    both = latest(spark, folder, "table", schema).unionByName(batch.select(*schema.fieldNames()))
-    merged = both.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
-    commit(spark, folder, {"table": merged.select(*schema.fieldNames()),
-                           "epoch": spark.createDataFrame([(epoch,)], EPOCHS)})
+def totals(spark: SparkSession, folder: str, keys: list[str], schema: T.StructType) -> DataFrame:
+    """For each key the sums over all batches."""
+    sums = [F.sum(f).alias(f) for f in schema.fieldNames() if f not in keys]
+    return all_rows(spark, folder, schema).groupBy(*keys).agg(*sums).select(*schema.fieldNames())

@@ -74,13 +74,13 @@ def test_scoring_twice_changes_nothing(spark, sf0001):
     assert sorted(once.collect()) == sorted(twice.collect())
 
 
-def test_hot_video_rollup_equals_single_step(spark, sf001):
+def test_rollup_does_not_depend_on_its_blocks(spark, sf001):
     from shortlens.operators import rollup
 
     comments = tables.video_comments(spark, sf001)
-    assert rollup.hot_videos(comments, hot_rows=500)        # the data has a hot video
-    split = {r.video_id: r for r in rollup.comment_rollup(comments, hot_rows=500, pieces=7).collect()}
-    plain = {r.video_id: r for r in rollup.comment_rollup(comments, hot_rows=10 ** 9).collect()}
+    assert comments.groupBy("video_id").count().where("count >= 500").count()   # a hot video
+    split = {r.video_id: r for r in rollup.comment_rollup(comments, block=300).collect()}
+    plain = {r.video_id: r for r in rollup.comment_rollup(comments, block=10 ** 12).collect()}
     assert split.keys() == plain.keys()
     for k, r in plain.items():
         s = split[k]

@@ -132,7 +132,7 @@ def _stop_commit(monkeypatch, tables_module):
     original = tables_module._fs
 
     def failing(spark, path):
-        if "/v0" in path:
+        if "/v0" in path or "/batch-" in path:
             raise RuntimeError("stopped before the commit marker")
         return original(spark, path)
 
@@ -150,11 +150,11 @@ def test_a_stopped_commit_is_repeated_in_full(spark, sf0001, monkeypatch):
     with monkeypatch.context() as stopped:
         _stop_commit(stopped, versions)
         with pytest.raises(RuntimeError):
-            versions.add_totals(spark, totals, batch, ["video_id"], streams.ROLLUP, 0)
+            versions.add_batch(spark, totals, batch, 0)
         with pytest.raises(RuntimeError):
             upserts.merge_batch(spark, videos, hits)
     for _ in range(2):  # the replay, and the same batch once more
-        versions.add_totals(spark, totals, batch, ["video_id"], streams.ROLLUP, 0)
+        versions.add_batch(spark, totals, batch, 0)
         state = upserts.merge_batch(spark, videos, hits)
-        assert versions.latest(spark, totals, "table", streams.ROLLUP).first()["n_comments"] == 6
+        assert versions.totals(spark, totals, ["video_id"], streams.ROLLUP).first()["n_comments"] == 6
         assert state.agg({"hits": "sum"}).first()[0] == videos.count()
