@@ -142,7 +142,8 @@ def test_data_check(spark, data_dir, cleaned):
         assert got.loc[col].n_distinct == s.dropna().nunique()
 
 
-def test_csv_handoff_loses_nothing(spark, data_dir, cleaned):
+def test_csv_handoff_loses_nothing(spark, data_dir):
+    cleaned = jobs.cleaned_dataset(spark, data_dir).toPandas()
     back = jobs.csv_handoff(spark, data_dir).toPandas().sort_values("video_id").reset_index(drop=True)
     base = cleaned.sort_values("video_id").reset_index(drop=True)
     pd.testing.assert_frame_equal(back, base, check_exact=True)
