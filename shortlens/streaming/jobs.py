@@ -125,7 +125,7 @@ def video_upsert(spark: SparkSession, folder: str, out: str, files: str | None =
     q = (videos.writeStream.foreachBatch(lambda df, _: upserts.merge_batch(spark, df, table))
          .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
     _run(q)
-    return V.latest(spark, table, "state", upserts.STATE)
+    return upserts.current_videos(spark, table)
 
 
 HOURLY = T.StructType([T.StructField("source", T.StringType()),

@@ -13,6 +13,9 @@ versioned table set:
   valid statistics page (and whether it had an item);
 * ``pending``: kept comments whose video is not (yet) a landed video.
 
+All but ``pending`` hold only what each batch added and are combined when
+read, so what a batch writes does not grow with the batches before it.
+
 Comments of landed videos are appended to the output table, keyed by
 ``comment_seq``, before the state commits; a replayed batch recomputes the
 same rows and the keyed append skips them.
@@ -78,12 +81,12 @@ def land_batch(spark: SparkSession, batch: DataFrame, state_dir: str, out_dir: s
 
 
 def _merge(spark, pages, state_dir, out_dir, per_video, progress):
-    def latest(part, schema):
-        return V.latest(spark, state_dir, part, schema)
+    def earlier(part, schema):
+        return V.committed(spark, state_dir, part, schema)
 
     # Videos with a search hit.
-    hits = (L.search_hits(pages.where("source = 'search'")).select("video_id")
-            .unionByName(latest("hits", HITS)).distinct())
+    new_hits = L.search_hits(pages.where("source = 'search'")).select("video_id").distinct()
+    hits = new_hits.unionByName(earlier("hits", HITS)).distinct()
 
     # First valid statistics page per video.
     stats_pages = pages.where("source = 'stats'").select(
@@ -91,10 +94,11 @@ def _merge(spark, pages, state_dir, out_dir, per_video, progress):
     new_stats = (stats_pages.where(P.is_object(F.col("j")))
                  .select("video_id", F.struct(
                      F.col("page_seq").alias("stats_page_seq"),
-                     (F.coalesce(F.size("j.items"), F.lit(0)) > 0).alias("has_item")).alias("s")))
-    old_stats = latest("stats", STATS).select("video_id", F.struct("stats_page_seq", "has_item").alias("s"))
+                     (F.coalesce(F.size("j.items"), F.lit(0)) > 0).alias("has_item")).alias("s"))
+                 .groupBy("video_id").agg(F.min("s").alias("s")))
+    old_stats = earlier("stats", STATS).select("video_id", F.struct("stats_page_seq", "has_item").alias("s"))
     stats = (new_stats.unionByName(old_stats).groupBy("video_id").agg(F.min("s").alias("s"))
-             .select("video_id", "s.stats_page_seq", "s.has_item"))
+             .select("video_id", "s.has_item"))
     landed = hits.join(stats.where("has_item").select("video_id"), "video_id", "left_semi")
 
     # Failures and usable comment pages.
@@ -103,7 +107,7 @@ def _merge(spark, pages, state_dir, out_dir, per_video, progress):
                                P.parse_payload("payload", P.COMMENT_PAYLOAD).alias("j"))
     failed = (F.col("status") != 200) | ~P.is_object(F.col("j")) | F.col("j.items").isNull()
     batch_fail = parsed.where(failed).groupBy("video_id").agg(F.min("page_seq").alias("first_failure"))
-    failures = (batch_fail.unionByName(latest("failures", FAILURES))
+    failures = (batch_fail.unionByName(earlier("failures", FAILURES))
                 .groupBy("video_id").agg(F.min("first_failure").alias("first_failure")))
     usable = (parsed.where(~failed).join(failures, "video_id", "left")
               .where(F.col("first_failure").isNull() | (F.col("page_seq") < F.col("first_failure"))))
@@ -118,22 +122,22 @@ def _merge(spark, pages, state_dir, out_dir, per_video, progress):
     # Per-video limit across batches.  The first filter is a window group
     # limit (at most ``per_video`` rows per video leave each task); the
     # second subtracts what earlier batches already kept.
-    old_counts = latest("counts", COUNTS)
+    old_counts = earlier("counts", COUNTS).groupBy("video_id").agg(F.sum("kept").alias("kept"))
     first_n = (rows.withColumn("rn", F.row_number().over(W.partitionBy("video_id").orderBy("comment_seq")))
                .where(F.col("rn") <= per_video))
     ranked = (first_n.join(old_counts, "video_id", "left")
               .where(F.coalesce("kept", F.lit(0)) + F.col("rn") <= per_video))
     kept = ranked.select(*COMMENTS.fieldNames())
-    counts = (kept.groupBy("video_id").agg(F.count(F.lit(1)).alias("kept"))
-              .unionByName(old_counts).groupBy("video_id").agg(F.sum("kept").alias("kept")))
+    new_counts = kept.groupBy("video_id").agg(F.count(F.lit(1)).alias("kept"))
 
-    candidates = kept.unionByName(latest("pending", COMMENTS))
+    candidates = kept.unionByName(V.latest(spark, state_dir, "pending", COMMENTS))
     emit = candidates.join(landed, "video_id", "left_semi").select(*COMMENTS.fieldNames())
     pending = candidates.join(landed, "video_id", "left_anti").select(*COMMENTS.fieldNames())
 
     snapshots.append_new(emit, out_dir, ["comment_seq"])
-    parts = {"page_keys": pages.select("source", "page_seq"), "hits": hits, "stats": stats,
-             "failures": failures, "counts": counts, "pending": pending}
+    parts = {"page_keys": pages.select("source", "page_seq"), "hits": new_hits,
+             "stats": new_stats.select("video_id", "s.*"), "failures": batch_fail,
+             "counts": new_counts, "pending": pending}
     if progress is not None:
         parts["progress"] = spark.createDataFrame([(progress,)], PROGRESS)
     V.commit(spark, state_dir, parts)
