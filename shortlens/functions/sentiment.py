@@ -17,8 +17,8 @@ The rules follow the published VADER method (Hutto and Gilbert, ICWSM 2014):
 * the sum gains '!' and '?' emphasis in its direction, and is normalised to
   [-1, 1] as s / sqrt(s^2 + alpha), rounded to four places.
 
-The whole computation is one projection per comment row: no shuffle, no
-Python.  Lexicon and modifier words come in as small maps.
+The expressions here split a text into tokens and fold tokens that already
+carry their valence and modifier kind; ``operators.sentiment`` looks these up.
 """
 
 from __future__ import annotations
@@ -55,11 +55,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_all_caps(t: Column) -> Column:
-    """True when the text has a cased character and none in lower case."""
-    return (F.upper(t) == t) & (F.lower(t) != t)
-
-
 def tokens(text) -> Column:
     words = F.filter(F.split(_col(text), SPACE + "+"), lambda w: w != "")
     pairs = F.transform(words, lambda w: F.struct(
@@ -68,19 +63,6 @@ def tokens(text) -> Column:
     return F.filter(stripped, lambda w: F.length(w) > 1)
 
 
-def token_info(toks: Column, entry_of) -> Column:
-    """Array of (tok, caps, val, kind) structs; ``entry_of`` maps a
-    lower-cased token to a (val, kind) struct or null."""
-    lowered = F.transform(toks, lambda t: F.struct(t.alias("tok"), F.lower(t).alias("low")))
-    looked = F.transform(lowered, lambda x: F.struct(
-        x["tok"].alias("tok"),
-        ((F.upper(x["tok"]) == x["tok"]) & (x["low"] != x["tok"])).alias("caps"),
-        entry_of(x["low"]).alias("e")))
-    return F.transform(looked, lambda x: F.struct(
-        x["tok"].alias("tok"), x["caps"].alias("caps"),
-        x["e"]["val"].alias("val"), x["e"]["kind"].alias("kind")))
-
-
 INFO = T.StructType([T.StructField("tok", T.StringType()), T.StructField("caps", T.BooleanType()),
                      T.StructField("val", T.DoubleType()), T.StructField("kind", T.StringType())])
 
@@ -162,33 +144,3 @@ def with_compound(df: DataFrame, info: str, text: str, out: str) -> DataFrame:
     """Add ``out``, the compound score of the token-info array column
     ``info`` and the comment text column ``text``."""
     return df.withColumn(out, compound(F.col(info), _col(text)))
-
-
-def word_map(lexicon: dict[str, float], modifiers: dict[str, str]) -> Column:
-    """One literal map from a lower-case word to its (val, kind) entry."""
-    words = sorted(set(lexicon) | set(modifiers))
-    pairs = []
-    for w in words:
-        v = lexicon.get(w)
-        entry = F.struct(F.lit(float(v) if v is not None else None).cast("double").alias("val"),
-                         F.lit(modifiers.get(w)).cast("string").alias("kind"))
-        pairs += [F.lit(w), entry]
-    return F.create_map(*pairs)
-
-
-def with_compound_score(df: DataFrame, text: str, out: str,
-                        lexicon: dict[str, float], modifiers: dict[str, str]) -> DataFrame:
-    """Add ``out``, the compound score of ``text``, with the lexicon and
-    modifier words given as small maps."""
-    if not lexicon and not modifiers:
-        def entry_of(low):
-            return F.struct(F.lit(None).cast("double").alias("val"),
-                            F.lit(None).cast("string").alias("kind"))
-    else:
-        words = word_map(lexicon, modifiers)
-
-        def entry_of(low):
-            return F.try_element_at(words, low)
-
-    df = df.withColumn("_info", token_info(tokens(text), entry_of))
-    return with_compound(df, "_info", text, out).drop("_info")

@@ -53,5 +53,5 @@ def drop_words(tokens, words: list[str]) -> Column:
     order of the others (``array_except`` would drop repeats)."""
     if not words:
         return _col(tokens)
-    stop = F.array(*[F.lit(w) for w in sorted(set(words))])
-    return F.filter(_col(tokens), lambda t: ~F.array_contains(stop, t))
+    # A long list of literals is looked up in a hash set.
+    return F.filter(_col(tokens), lambda t: ~t.isin(sorted(set(words))))

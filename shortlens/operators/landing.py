@@ -29,14 +29,14 @@ def search_hits(search_pages: DataFrame) -> DataFrame:
               .select("page_seq", "fetched_at",
                       P.parse_payload("payload", P.SEARCH_PAYLOAD).alias("j"))
               .where(P.is_object(F.col("j"))))
-    videos = F.filter(F.col("j.items"), lambda it: it["id"]["videoId"].isNotNull())
+    videos = F.filter(F.col("j.items"), lambda it: P.is_text(it["id"]["videoId"]))
     exploded = parsed.select("page_seq", "fetched_at",
                              F.posexplode(videos).alias("position", "it"))
     return exploded.select(
         (F.lit(HITS_PER_PAGE) * F.col("page_seq") + F.col("position")).alias("ingest_seq"),
         "page_seq",
         F.col("position").cast("int").alias("position"),
-        F.col("it.id.videoId").alias("video_id"),
+        F.col("it.id.videoId").cast("string").alias("video_id"),
         F.col("it.snippet.title").alias("title"),
         F.col("it.snippet.channelTitle").alias("channel"),
         F.col("it.snippet.publishedAt").alias("publish_time"),

@@ -6,9 +6,6 @@ ordered array that the scoring expression walks.  The comments are first
 hash-partitioned by their key, so the explode, the join (broadcast, when the
 word table is within ``max_lookup_words``) and the regrouping all run inside
 that one partitioning: one shuffle of the comment rows, none of the tokens.
-
-Callers that must not shuffle use :func:`score_in_rows`, which
-ships the word table as a literal map and scores in one projection.
 """
 
 from __future__ import annotations
@@ -68,18 +65,6 @@ def score_comments(comments: DataFrame, lexicon: DataFrame, modifiers: DataFrame
     return scored.select(*comments.columns, *([out] if out not in comments.columns else []))
 
 
-def score_in_rows(comments: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
-                  text: str = "comment", out: str = "sentiment_score",
-                  max_lookup_words: int = MAX_LOOKUP_WORDS) -> DataFrame:
-    """Score with no shuffle: the word tables (checked to hold at most
-    ``max_lookup_words`` words) become literal maps in the projection."""
-    lex = bounded_pairs(lexicon, "token", "valence", max_lookup_words)
-    mod = bounded_pairs(modifiers, "token", "kind", max_lookup_words)
-    if lex is None or mod is None:
-        raise ValueError(f"in-row scoring needs word tables of at most {max_lookup_words} words")
-    return S.with_compound_score(comments, text, out, lex, mod)
-
-
 def lexicon_gaps(comments: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
     """Tokens that neither word table holds, in lower case: how often they
     occur, in how many comments, and the mean score of those comments.  The

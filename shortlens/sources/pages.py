@@ -20,7 +20,8 @@ _S = T.StringType()
 SEARCH_ITEM = T.StructType([
     T.StructField("id", T.StructType([
         T.StructField("kind", _S),
-        T.StructField("videoId", _S),
+        # Kept with its JSON type: only a text names a video.
+        T.StructField("videoId", T.VariantType()),
         T.StructField("channelId", _S),
     ])),
     T.StructField("snippet", T.StructType([
@@ -86,6 +87,11 @@ def parse_payload(payload, schema: T.StructType) -> Column:
                                                       "columnNameOfCorruptRecord": CORRUPT}))
 
 
+def is_text(value: Column) -> Column:
+    """Whether a JSON value is a text; false for null and absent ones."""
+    return F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(False))
+
+
 def is_object(parsed: Column) -> Column:
     return parsed.isNotNull()
 

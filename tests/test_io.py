@@ -73,7 +73,7 @@ def test_payloads_must_be_one_json_object(spark):
                 '{"items":[{"id":"text"},{"id":{"videoId":"v"}}]}': True}
     rows = spark.createDataFrame([(p,) for p in payloads], "payload string").withColumn(
         "j", pages.parse_payload("payload", pages.SEARCH_PAYLOAD)).select(
-        "payload", pages.is_object(F.col("j")).alias("ok"), "j.items.id.videoId")
+        "payload", pages.is_object(F.col("j")).alias("ok"), F.transform("j.items", lambda it: it["id"]["videoId"].cast("string")).alias("videoId"))
     found = {r["payload"]: r for r in rows.collect()}
     assert {p: r["ok"] for p, r in found.items()} == payloads
     assert found['{"items":[{"id":"text"},{"id":{"videoId":"v"}}]}']["videoId"] == [None, "v"]
@@ -88,3 +88,17 @@ def test_csv_keeps_texts_that_begin_with_the_marker(spark):
     path = run_folder(spark, "csv_marker")
     csv.write_csv(df, path)
     assert dict(csv.read_csv(spark, path, df.schema).collect()) == dict(enumerate(texts))
+
+
+def test_only_text_ids_name_a_video(spark):
+    from pyspark.sql import functions as F
+
+    from shortlens.operators.landing import search_flatten
+
+    # A made-up page with ids of several JSON types.
+    payload = ('{"items":[{"id":{"videoId":17}},{"id":{"videoId":null}},{"id":{"channelId":"c"}},'
+               '{"id":{"videoId":"17"}},{"id":{"videoId":true}},{"id":{"videoId":"v \\u00e9"}}]}')
+    pages_ = spark.createDataFrame([(3, payload)], "page_seq long, payload string").withColumn(
+        "fetched_at", F.current_timestamp())
+    found = [(r.ingest_seq, r.position, r.video_id) for r in search_flatten(pages_).collect()]
+    assert sorted(found) == [(150, 0, "17"), (151, 1, "v é")]
