@@ -62,6 +62,19 @@ class LinearModel:
         return spark.createDataFrame(rows, "term string, coefficient double")
 
 
+def minimum_norm_fit(corr: np.ndarray, sd: np.ndarray) -> np.ndarray:
+    """Least-squares slopes from the correlations and standard deviations of
+    the features and, last, the target.  Solved on standardised features, so
+    that one with a small spread is not taken for a constant; what a singular
+    system leaves open is then set to the smallest slopes."""
+    values, vectors = np.linalg.eigh(corr[:-1, :-1])
+    free = values <= 1e-12 * values[-1]
+    fixed = vectors[:, ~free]
+    slopes = fixed @ (fixed.T @ corr[:-1, -1] / values[~free]) * sd[-1] / sd[:-1]
+    open_directions, _ = np.linalg.qr(vectors[:, free] / sd[:-1, None])
+    return slopes - open_directions @ (open_directions.T @ slopes)
+
+
 def fit_ols(train: DataFrame, features: list[str]) -> LinearModel:
     """Unregularised least squares with intercept.  Features constant over
     the training rows get a null coefficient; a remaining singular system
@@ -96,10 +109,7 @@ def fit_ols(train: DataFrame, features: list[str]) -> LinearModel:
         .transform(train).select("_u")
     corr = Correlation.corr(sub, "_u", "pearson").first()[0].toArray()
     sd = np.sqrt(np.array([var[i] for i in cols]))
-    cov = np.nan_to_num(corr) * np.outer(sd, sd) * (n - 1)
-    k = len(used)
-    sxx, sxy = cov[:k, :k], cov[:k, k]
-    beta = np.linalg.pinv(sxx, rcond=1e-12, hermitian=True) @ sxy
+    beta = minimum_norm_fit(np.nan_to_num(corr), sd)
     for a, i in enumerate(used):
         coefs[i] = float(beta[a])
     intercept = float(my - sum(beta[a] * mean[i] for a, i in enumerate(used)))

@@ -121,3 +121,47 @@ def test_exact_quantiles_match_numpy_on_ties_and_spread(spark):
         assert got[col] == pytest.approx(np.quantile(arr, probs).tolist(), rel=1e-12)
     empty = spark.createDataFrame([(None,)], "a double")
     assert exact_quantiles(empty, ["a"], [0.5]) == {"a": [None]}
+
+
+def test_view_drivers_and_predictions_match_numpy(spark, sf0001):
+    from shortlens import jobs
+
+    names = [c for c in jobs.model_dataset(spark, sf0001).columns if c not in (
+        "video_id", "title", "channel", "views", "like_rate", "comment_rate", "duration_segment_enc")]
+    split = {r.video_id: r.split for r in jobs.train_test_split(spark, sf0001).collect()}
+    rows = [r.asDict() for r in jobs.model_dataset(spark, sf0001).collect()]
+    x = np.array([[float(r[n] or 0) for n in names] for r in rows])
+    y = np.array([float(r["views"]) for r in rows])
+    train = np.array([split[r["video_id"]] == "train" for r in rows])
+    used = np.ptp(x[train], axis=0) > 0
+    mean, target = x[train][:, used].mean(axis=0), y[train].mean()
+    beta = np.linalg.lstsq(x[train][:, used] - mean, y[train] - target, rcond=1e-10)[0]
+
+    predicted = {r.video_id: r for r in jobs.predict_views(spark, sf0001).collect()}
+    expected = target + (x[~train][:, used] - mean) @ beta
+    assert len(predicted) == (~train).sum() > 0
+    for r, value in zip([r for r, t in zip(rows, train) if not t], expected):
+        assert predicted[r["video_id"]].prediction == pytest.approx(value, abs=1e-6)
+
+    drivers = {r.feature: r for r in jobs.view_drivers(spark, sf0001).collect()}
+    assert set(drivers) == set(names)
+    standard = dict(zip(np.array(names)[used], beta * x[train][:, used].std(axis=0, ddof=1) / y[train].std(ddof=1)))
+    for i, name in enumerate(names):
+        if name in standard:
+            assert drivers[name].std_coef == pytest.approx(standard[name], abs=1e-6)
+            assert drivers[name].r == pytest.approx(np.corrcoef(x[train][:, i], y[train])[0, 1], abs=1e-9)
+        else:
+            assert drivers[name].std_coef is None and drivers[name].r is None
+    strength = [abs(r.std_coef) if r.std_coef is not None else -1.0
+                for r in sorted(drivers.values(), key=lambda r: r.rank)]
+    assert strength == sorted(strength, reverse=True)
+
+
+def test_feature_importance_job_ranks_every_feature(spark, sf0001):
+    from shortlens import jobs
+
+    found = sorted(jobs.feature_importance(spark, sf0001).collect(), key=lambda r: r.rank)
+    terms = {r.term for r in jobs.linear_regression_views(spark, sf0001).collect()}
+    assert {r.feature for r in found} == terms - {models.INTERCEPT}
+    assert sum(r.importance for r in found) == pytest.approx(1.0, abs=1e-9)
+    assert [(-r.importance, r.feature) for r in found] == sorted((-r.importance, r.feature) for r in found)
