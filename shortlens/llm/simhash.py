@@ -58,9 +58,10 @@ def shingle_fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (the 64 bits as a long) of every row.
-    A null text has no words."""
+def fingerprints(docs: DataFrame, shingle_words: int, *keys: str) -> DataFrame:
+    """``doc_id``, further long columns ``keys``, and ``fingerprint`` (the 64
+    bits as a long) of every row.  A null text has no words."""
+    names = ["doc_id", *keys]
 
     def digest(batches: Iterator) -> Iterator:
         import numpy as np
@@ -69,11 +70,11 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
         for batch in batches:
             found = np.array([shingle_fingerprint(t or b"", shingle_words)
                               for t in binary_values(batch.column("text"))], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))],
-                                             names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(found.view(np.int64))],
+                                             names=[*names, "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        digest, "doc_id long, fingerprint long")
+    return docs.select(*(F.col(name).cast("long") for name in names), "text").mapInArrow(
+        digest, ", ".join(f"{name} long" for name in [*names, "fingerprint"]))
 
 
 def pivot_table(values, count: int = PIVOTS):
@@ -195,14 +196,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
 
 
 def one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: of each group the one
-    with the smallest id stays, and so do rows without an id.  Rows that
-    repeat an id stay or go together."""
-    found = near_duplicates(docs, shingle_words, max_bits)
-    surplus = found.where(F.col("doc_id") != F.col("component_id")).select(
-        F.col("doc_id").alias("surplus_id")).distinct()
-    rows = docs.select(F.struct("*").alias("row"))
-    return rows.join(surplus, F.col("row.doc_id") == F.col("surplus_id"), "left_anti").select("row.*")
+    """The rows of ``docs`` without near duplicates: exactly one row of each
+    group stays, one with the smallest id.  Rows count one by one, so a row
+    that repeats another goes even if both have the same id, and different
+    texts under one id are judged apart.  A row without an id stays only if no
+    row of its group has one."""
+    # Written, so that every read finds the same number at the same row.
+    rows = written(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_key")), "numbered-rows")
+    prints = fingerprints(rows.select("row.doc_id", "row.text", "row_key"), shingle_words, "row_key")
+    # Equal fingerprints are one node, named by the fingerprint itself.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row_key")).alias("first")
+    nodes = written(prints.groupBy("fingerprint").agg(first), "fingerprints")
+    labels = component_labels(close_links(nodes.select("fingerprint", F.col("fingerprint").alias("node")), max_bits))
+    kept = nodes.join(labels, F.col("fingerprint") == F.col("node"), "left").groupBy(
+        F.coalesce("label", "fingerprint")).agg(F.min("first").alias("first")).select("first.row_key")
+    return rows.join(kept, "row_key", "left_semi").select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,10 +129,21 @@ def test_simhash_groups_match_brute_force(spark, docs, empty):
     assert {r["doc_id"]: r["component_id"] for r in found} == group | {None: None}
     kept = simhash.one_per_group(docs)
     assert kept.columns == docs.columns
-    assert {r["doc_id"] for r in kept.collect()} == set(group.values()) | {None}
+    assert Counter(r["doc_id"] for r in kept.collect()) == Counter({*group.values(), None})
     assert simhash.near_duplicates(empty).count() == simhash.one_per_group(empty).count() == 0
 
 
+def test_one_row_of_each_group_stays_and_keeps_its_text(spark):
+    """Made-up texts, delivered twice, without an id, or under a used id."""
+    rng = random.Random(3)
+    first, second, third, fourth = (" ".join(str(rng.getrandbits(40)) for _ in range(200)) for _ in range(4))
+    rows = [(1, first), (1, first), (None, first), (2, second), (2, first + " end"), (None, third), (None, third),
+            (5, fourth), (4, fourth)]
+    kept = simhash.one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = repeated_text.replace_repeats(kept).collect()
+    assert Counter(map(tuple, found)) == Counter([(1, first), (2, second), (None, third), (4, fourth)])
+
+
 def test_crowded_fingerprint_keys_keep_every_link(spark, monkeypatch):
     monkeypatch.setattr(simhash, "TILE", 20)
     rng = random.Random(1)
