@@ -1,27 +1,34 @@
-"""Licence scan: a trained paragraph classifier with template comparison.
-
-Every line of a text is a paragraph.  A sparse logistic regression over its
-words and word pairs names the licence family or ``unknown``.  It learns from
-the declarations below and from ordinary sentences that use some of their
-words; part of both is held back to calibrate how sure the model must be.  A
-prediction counts only if the paragraph also holds most of the word pairs of
-one declaration of that family.  All steps are DataFrame operations inside the
-JVM.
+"""Licence scan: trained passage classifiers with template comparison.
+
+A paragraph ends at a blank line; wrapped lines belong together.  Its words are
+read in overlapping passages, so a long text without breaks is no obstacle.
+Each licence family has a logistic regression of its own over the words and
+word pairs of a passage, so one passage can declare several licences.  They
+learn from declarations, standard notices, full licence texts, and sentences
+that only mention a licence; part is held back to calibrate how sure each must
+be.  A prediction counts only if the passage also holds a name of the licence,
+or most of a piece of its notices or text.  All steps are DataFrame operations
+inside the JVM.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+import json
+from pathlib import Path
+
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shortlens.llm.common import read_table
+from shortlens.llm.common import read_table, written
 
-UNKNOWN = "unknown"
-CONFIRMED_FROM = 0.75  # share of a declaration's word pairs that a paragraph must hold
+CONFIRMED_FROM = 0.75  # share of the words and pairs of a template that a passage must hold
+PIECE = 30             # words of a template at most
+PASSAGE = 2 * PIECE    # words of a passage; one starts every PIECE words, so each template fits into one
+TEXTS = Path(__file__).with_name("licences")  # full texts, one file a family
 
 # Short declarations by licence family.
 DECLARATIONS = {
@@ -87,59 +94,154 @@ OTHER_SENTENCES = (
     "Der Führerschein wurde gestern verlängert.", "Le musée est ouvert au public le dimanche.",
     "La biblioteca está abierta los domingos.", "Under the terms of the deal both sides withdrew.",
 )
+# Names that declarations give the licences.
+NAMES = {
+    "MIT": ("MIT License", "MIT licence", "Expat License", "MIT/X11 license", "MIT-style license"),
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 license", "Apache-2.0",
+                   "Apache License v2.0", "Apache Software License 2.0"),
+    "GPL-3.0": ("GNU General Public License version 3", "GNU General Public License v3.0", "GNU GPL version 3",
+                "GPL version 3", "GPL v3", "GPLv3", "GPL-3", "GPL-3.0", "GPL-3.0-or-later", "GPL-3.0-only", "GPLv3+"),
+    "GPL-2.0": ("GNU General Public License version 2", "GNU General Public License v2.0", "GNU GPL version 2",
+                "GPL version 2", "GPL v2", "GPLv2", "GPL-2", "GPL-2.0", "GPL-2.0-or-later", "GPL-2.0-only", "GPLv2+"),
+    "LGPL": ("GNU Lesser General Public License", "GNU Library General Public License", "LGPL", "LGPLv3", "LGPLv2.1",
+             "LGPL-2.1", "LGPL-3.0", "LGPL-2.1-or-later", "LGPL-3.0-or-later"),
+    "BSD": ("BSD License", "BSD 3-Clause License", "BSD 2-Clause License", "3-clause BSD license", "BSD-3-Clause",
+            "BSD-2-Clause", "BSD-style license", "New BSD License"),
+    "MPL-2.0": ("Mozilla Public License 2.0", "Mozilla Public License, version 2.0", "Mozilla Public License, v. 2.0",
+                "Mozilla Public License", "MPL 2.0", "MPL-2.0"),
+    "CC-BY": ("CC BY 4.0", "CC BY 3.0", "CC-BY-4.0", "CC-BY", "Creative Commons Attribution 4.0",
+              "Creative Commons Attribution License", "Creative Commons Attribution 3.0"),
+    "CC-BY-SA": ("CC BY-SA 4.0", "CC BY-SA 3.0", "CC-BY-SA-4.0", "CC-BY-SA", "Creative Commons Attribution-ShareAlike",
+                 "Creative Commons Attribution-Share Alike"),
+    "CC-BY-NC": ("CC BY-NC 4.0", "CC BY-NC 3.0", "CC-BY-NC-4.0", "CC-BY-NC",
+                 "Creative Commons Attribution-NonCommercial", "Creative Commons Attribution-Non Commercial"),
+    "public domain": ("public domain", "CC0", "CC0 1.0", "CC0-1.0", "Creative Commons Zero", "Unlicense"),
+    "all rights reserved": ("All rights reserved",),
+}
+NOTICES = {
+    "Apache-2.0": (
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
+        "with the License.",),
+    "GPL-3.0": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+        "option) any later version.",),
+    "GPL-2.0": (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+        "option) any later version.",),
+    "LGPL": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or "
+        "(at your option) any later version.",),
+    "BSD": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met:",
+        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",),
+    "public domain": (
+        "The author places this work in the public domain and disclaims all copyright.",
+        "This is free and unencumbered software released into the public domain.",
+        "To the extent possible under law, the author has waived all copyright and related rights to this work."),
+}
+# What declares a licence, and what only mentions it; the last two of each are
+# held back to calibrate.
+DECLARING = ("Licensed under the {}.", "Released under {}.", "This project is distributed under the terms of the {}.",
+             "License: {}", "SPDX-License-Identifier: {}", "The code is available under the {}.",
+             "Use of this source code is governed by a {} that can be found in the LICENSE file.", "{} licensed.",
+             "This software is covered by the {}; see the file LICENSE.", "You may use this work under the {}.")
+MENTIONING = ("{}", "A lecture compared the {} with older texts.", "She wrote a book about the history of the {}.",
+              "Critics say that the {} is too long.", "Who wrote the {}, and when?", "The {} was discussed at the meeting.",
+              "Many readers find the {} hard to understand.", "The article explains what the {} means.")
 STOP_WORDS = ("a an and are at in into is it may not of on or the this to was with you").split()
-LABELS = (UNKNOWN, *DECLARATIONS)
+# Every template has one of these; paragraphs without any are not read further.
+HINTS = (r"(?i)licen[cs]|copyright|copies|permi|distribut|warrant|software|gpl|apache|mozilla|mpl|bsd|spdx|cc.?by|cc0"
+         r"|creative commons|public domain|rights|rechte|droits|derechos")
+FAMILIES = tuple(DECLARATIONS)
 
 
 def words_of(text: Column) -> Column:
-    """Lower-case words, cut at white space, some punctuation and full stops
-    that end a word."""
-    return F.split(F.lower(text), r'(?:[\s,;:()"/]|\.(?=\s|$))+')
+    """Lower-case words without function words, cut at white space, some
+    punctuation, comment marks, and full stops that end a word."""
+    words = F.split(F.lower(text), r"""(?:[\s,;:()"'`/*#<>]|\.(?=\s|$))+""")
+    return F.filter(words, lambda w: ~w.isin("", *STOP_WORDS))
+
+
+def pieces_of(words: Column, length: int) -> Column:
+    """Runs of ``length`` words, one from every ``PIECE`` words on."""
+    last = F.greatest(F.size(words) - 1 - (length - PIECE), F.lit(0))
+    return F.transform(F.sequence(F.lit(0), last, F.lit(PIECE)), lambda at: F.slice(words, at + 1, length))
 
 
-def word_grams(text: Column, known: list[str]) -> Column:
-    """The ``known`` words of ``text`` and the pairs in which they follow each
-    other.  Other words carry no weight, so most paragraphs have none."""
-    pairs = lambda w: F.zip_with(F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))),
-                                 F.slice(w, 2, F.greatest(F.size(w) - 1, F.lit(0))),
-                                 lambda a, b: F.concat_ws(" ", a, b))
-    words = F.array(F.filter(words_of(text), lambda w: w.isin(known)))
-    return F.transform(words, lambda w: F.concat(w, pairs(w)))[0]
+def word_grams(words: Column) -> Column:
+    """The ``words`` and the pairs in which they follow each other."""
+    rest = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.array_distinct(F.concat(words, F.zip_with(
+        F.slice(words, 1, rest), F.slice(words, 2, rest), lambda a, b: F.concat_ws(" ", a, b))))
 
 
 def _examples(spark: SparkSession) -> DataFrame:
-    """The sentences above: ``text``, ``label`` (position in ``LABELS``) and
-    ``part``, which is 1 for every fifth sentence, held back to calibrate."""
-    rows = [(text, LABELS.index(family), int(i == 4)) for family, texts in DECLARATIONS.items()
-            for i, text in enumerate(texts)]
-    rows += [(text, 0, int(i % 5 == 4)) for i, text in enumerate(OTHER_SENTENCES)]
-    sentences = F.array(*(F.struct(F.lit(t).alias("text"), F.lit(float(n)).alias("label"), F.lit(p).alias("part"))
-                          for t, n, p in rows))
-    return spark.range(1).select(F.inline(sentences))
-
-
-def _known_words(examples: DataFrame) -> list[str]:
-    """Words of the declarations, without function words: a fixed small set."""
-    words = examples.where("label > 0").select(F.explode(words_of(F.col("text"))).alias("w")).distinct()
-    return sorted(row["w"] for row in words.collect() if row["w"] and row["w"] not in STOP_WORDS)
-
-
-def train_licence_model(examples: DataFrame) -> tuple[PipelineModel, float]:
-    """Fit on ``examples`` with ``grams``.  Returns the classifier, and the
-    probability from which a family is accepted: half way between the surest
-    mistake on held-back ordinary sentences and the mean certainty about
-    held-back declarations."""
-    model = Pipeline(stages=[
-        CountVectorizer(inputCol="grams", outputCol="features", binary=True, minDF=1.0),
-        LogisticRegression(maxIter=100, regParam=0.002, elasticNetParam=0.1, family="multinomial"),
-    ]).fit(examples.where("part = 0"))
-    chances = vector_to_array("probability")
-    tested = model.transform(examples.where("part = 1")).select(
-        "label", F.array_max(F.slice(chances, 2, len(LABELS) - 1)).alias("family_chance"))
-    mistaken, certain = tested.agg(
-        F.max(F.when(F.col("label") == 0, F.col("family_chance"))),
-        F.avg(F.when(F.col("label") > 0, F.col("family_chance")))).first()
-    return model, (mistaken + certain) / 2
+    """Pieces of all example texts: their ``grams``, the ``families`` that they
+    declare, ``part`` (1 for those held back to calibrate, null for those that
+    are templates only), and ``needed``, the share of the grams that confirms
+    ``families`` (null if it is no template).  Pieces that the full texts of
+    several families share declare none of them and are left out."""
+    rows = []
+    add = lambda text, families, part=0, needed=None, whole=False: rows.append(
+        {"text": text, "families": families, "part": part, "needed": needed, "whole": whole})
+    for family in FAMILIES:
+        for name in NAMES[family]:
+            add(name, [family], None, 1.0)
+            for frames, families in ((DECLARING, [family]), (MENTIONING, [])):
+                if family != "all rights reserved":
+                    for i, frame in enumerate(frames):
+                        add(frame.format(name), families, int(i >= len(frames) - 2))
+        for i, text in enumerate((*DECLARATIONS[family], *NOTICES.get(family, ()))):
+            add(text, [family], int(i == 1), CONFIRMED_FROM)
+        if (file := TEXTS / f"{family}.txt").exists():
+            add(file.read_text(encoding="utf-8"), [family], 0, CONFIRMED_FROM, True)
+    for i, text in enumerate(OTHER_SENTENCES):
+        add(text, [], int(i % 5 == 4))
+    kind = "array<struct<text: string, families: array<string>, part: int, needed: double, whole: boolean>>"
+    texts = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), kind)))
+    pieces = texts.select("families", "part", "needed", "whole", F.explode(
+        pieces_of(words_of(F.col("text")), PIECE)).alias("words")).where(F.size("words") > 0).select(
+        "families", "part", "needed", "whole", word_grams(F.col("words")).alias("grams"),
+        F.concat_ws(" ", "words").rlike(HINTS).alias("hinted"))
+    texts = pieces.where("whole").groupBy(F.col("families").alias("others")).agg(
+        F.array_distinct(F.flatten(F.collect_list("grams"))).alias("text_grams"))
+    shared = F.col("whole") & (F.col("families") != F.col("others")) & (
+        F.size(F.array_intersect("grams", "text_grams")) >= CONFIRMED_FROM * F.size("grams"))
+    return written(pieces.join(F.broadcast(texts), shared, "left_anti").drop("whole"), "licence-examples")
+
+
+def _chance(family: str) -> str:
+    return f"chance_{FAMILIES.index(family)}"
+
+
+def train_licence_model(examples: DataFrame) -> tuple[PipelineModel, dict[str, float]]:
+    """Fit one classifier a family on ``examples``.  Returns them, and the
+    probability from which each family is accepted: half way between the
+    surest mistake on held-back texts that do not declare it and the mean
+    certainty about those that do."""
+    labelled = examples.select("*", *(F.array_contains("families", family).cast("double").alias(f"is_{_chance(family)}")
+                                      for family in FAMILIES))
+    counter = CountVectorizer(inputCol="grams", outputCol="features", binary=True, minDF=1.0).fit(labelled)
+    training = counter.transform(labelled.where("part = 0")).coalesce(1).cache()
+    stages = [counter, *(LogisticRegression(
+        labelCol=f"is_{_chance(family)}", probabilityCol=_chance(family), predictionCol="", rawPredictionCol="",
+        maxIter=50, regParam=0.0005, family="binomial").fit(training) for family in FAMILIES)]
+    training.unpersist()
+    model = PipelineModel(stages)
+    tested = model.transform(labelled.where("part = 1"))
+    sums = []
+    for family in FAMILIES:
+        chance, declared = vector_to_array(_chance(family))[1], F.col(f"is_{_chance(family)}") > 0
+        sums += [F.max(F.when(~declared, chance)), F.avg(F.when(declared, chance))]
+    found = tested.agg(*sums).first()
+    return model, {family: (found[2 * i] + found[2 * i + 1]) / 2 for i, family in enumerate(FAMILIES)}
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:
@@ -147,30 +249,28 @@ def scan_licences(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``licences`` (the families found, in alphabetical
     order, an empty list if none), ``n_declarations`` (paragraphs that declare
-    one) and ``least_chance`` (the lowest probability among them, else null).
-    A null text declares nothing.  Repeated rows give repeated results;
-    columns other than ``doc_id`` and ``text`` are ignored."""
-    spark = docs.sparkSession
-    examples = _examples(spark)
-    known = _known_words(examples)
-    examples = examples.withColumn("grams", word_grams(F.col("text"), known))
+    one) and ``least_chance`` (the probability of the least sure declaration,
+    else null).  A null text declares nothing.  Repeated rows give repeated
+    results; columns other than ``doc_id`` and ``text`` are ignored."""
+    examples = _examples(docs.sparkSession)
     model, accepted_from = train_licence_model(examples)
     key = F.xxhash64("doc_id", "text")
-    paragraphs = docs.where(F.col("text").isNotNull()).select(
-        key.alias("key"), F.posexplode(F.split("text", "\n")).alias("paragraph", "line")).select(
-        "key", "paragraph", word_grams(F.col("line"), known).alias("grams")).where(F.size("grams") > 0)
-    chances = F.slice(vector_to_array("probability"), 2, len(LABELS) - 1)
-    predicted = model.transform(paragraphs).select("key", "paragraph", "grams", chances.alias("chances")).withColumn(
-        "chance", F.array_max("chances")).where(F.col("chance") >= accepted_from).withColumn(
-        "licence", F.element_at(F.array(*map(F.lit, DECLARATIONS)),
-                                F.array_position("chances", F.col("chance")).cast("int")))
-    # One row per declaration above: always small.
-    templates = examples.where("label > 0").select(
-        F.element_at(F.array(*map(F.lit, LABELS)), (F.col("label") + 1).cast("int")).alias("licence"),
-        F.col("grams").alias("template"))
-    held = F.size(F.array_intersect("grams", "template")) / F.size(F.array_distinct("template"))
-    confirmed = predicted.join(F.broadcast(templates), "licence").where(held >= CONFIRMED_FROM)
-    found = confirmed.groupBy("key").agg(
+    paragraphs = docs.where(F.col("text").rlike(HINTS)).select(
+        key.alias("key"), F.posexplode(F.split("text", r"\n[\s*#/;]*\n")).alias("paragraph", "lines")).where(
+        F.col("lines").rlike(HINTS))
+    passages = paragraphs.select("key", "paragraph", F.explode(pieces_of(words_of(F.col("lines")), PASSAGE)).alias("words"))
+    grams = passages.where(F.concat_ws(" ", "words").rlike(HINTS)).select(
+        "key", "paragraph", word_grams(F.col("words")).alias("grams"))
+    accepted = F.filter(F.array(*(
+        F.struct(F.lit(family).alias("licence"), vector_to_array(_chance(family))[1].alias("chance"),
+                 F.lit(accepted_from[family]).alias("least")) for family in FAMILIES)), lambda x: x.chance >= x.least)
+    predicted = model.transform(grams).select("key", "paragraph", "grams", F.inline(accepted))
+    # Pieces of the texts above: always small.
+    templates = examples.where("hinted and needed is not null and size(families) = 1").groupBy(
+        F.col("families")[0].alias("licence")).agg(F.collect_set(F.struct("needed", "grams")).alias("templates"))
+    holds = F.exists("templates", lambda t: F.size(F.array_intersect("grams", t.grams)) >= t.needed * F.size(t.grams))
+    confirmed = predicted.join(F.broadcast(templates), "licence").where(holds)
+    found = confirmed.groupBy("key", "licence", "paragraph").agg(F.max("chance").alias("chance")).groupBy("key").agg(
         F.sort_array(F.collect_set("licence")).alias("licences"),
         F.count_distinct("paragraph").alias("n_declarations"), F.min("chance").alias("least_chance"))
     return docs.select("doc_id", key.alias("key")).join(found, "key", "left").select(

@@ -284,3 +284,18 @@ def test_licences_are_found_and_prose_is_not(spark, empty):
         ("0", ()), ("1", ()), ("2", ()), ("3", ("CC-BY-NC", "MIT")), ("4", ()), ("4", ("Apache-2.0",)),
         ("None", ("all rights reserved",))]
     assert licence_scan.scan_licences(empty).count() == 0
+
+
+def test_wrapped_notices_are_found(spark):
+    """Standard notices as files carry them, around made-up names."""
+    notices = {
+        "BSD": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided "
+               "that the following conditions\nare met:",
+        "GPL-3.0": "# Foo is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General\n"
+                   "# Public License as published by the Free Software Foundation, either\n# version 3 of the License, or "
+                   "(at your option) any later version.",
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL "
+                   "was not distributed with this\nfile, You can obtain one at http://mozilla.org/MPL/2.0/.",
+        "MIT": "Use of this source code is governed by an MIT-style license that can\nbe found in the LICENSE file."}
+    found = licence_scan.scan_licences(spark.createDataFrame(list(notices.items()), "doc_id string, text string"))
+    assert {r["doc_id"]: r["licences"] for r in found.collect()} == {family: [family] for family in notices}
