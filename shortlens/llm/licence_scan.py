@@ -14,6 +14,7 @@ inside the JVM.
 from __future__ import annotations
 
 import json
+from itertools import permutations
 from pathlib import Path
 
 from pyspark.ml import PipelineModel
@@ -202,6 +203,10 @@ def _examples(spark: SparkSession) -> DataFrame:
             add(text, [family], int(i == 1), CONFIRMED_FROM)
         if (file := TEXTS / f"{family}.txt").exists():
             add(file.read_text(encoding="utf-8"), [family], 0, CONFIRMED_FROM, True)
+    for first, second in permutations(FAMILIES[:-1], 2):
+        for frame in ("Licensed under the {} or the {}.", "Licensed under either of {} or {} at your option."):
+            add(frame.format(NAMES[first][0], NAMES[second][0]), [first, second])
+        add(f"The {NAMES[first][0]} and the {NAMES[second][0]} differ in length.", [])
     for i, text in enumerate(OTHER_SENTENCES):
         add(text, [], int(i % 5 == 4))
     kind = "array<struct<text: string, families: array<string>, part: int, needed: double, whole: boolean>>"

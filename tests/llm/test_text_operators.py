@@ -299,3 +299,11 @@ def test_wrapped_notices_are_found(spark):
         "MIT": "Use of this source code is governed by an MIT-style license that can\nbe found in the LICENSE file."}
     found = licence_scan.scan_licences(spark.createDataFrame(list(notices.items()), "doc_id string, text string"))
     assert {r["doc_id"]: r["licences"] for r in found.collect()} == {family: [family] for family in notices}
+
+
+def test_one_sentence_can_declare_two_licences(spark):
+    """Made-up declarations, the last in a long text without line breaks."""
+    texts = ["Licensed under the MIT License or the Apache License, Version 2.0.",
+             "word " * 500 + "Released under the MIT License. " + "word " * 90 + "Licensed under the Apache License 2.0."]
+    found = licence_scan.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r["licences"] for r in found.collect()] == [["Apache-2.0", "MIT"]] * 2
