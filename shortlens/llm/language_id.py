@@ -169,9 +169,15 @@ def fit_languages(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE)
     import numpy as np
 
     labelled = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = labelled.select(F.col("doc_id").alias("picked_id"), F.col("lang").alias("label"), F.row_number().over(
-        by_hash).alias("place")).where(F.col("place") <= texts_per_language).select("picked_id", "label").distinct()
+    # One row per language, each of which the network has an output for anyway.
+    sizes = F.broadcast(labelled.groupBy(F.col("lang").alias("label")).agg(F.count("*").alias("texts")))
+    # About twice the wanted rows have a hash below this share; only they are
+    # ranked, so a frequent language does not meet whole in one task.
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+    few = labelled.select(F.col("doc_id").alias("picked_id"), "lang", place.alias("place")).join(
+        sizes, F.col("lang") == F.col("label")).where(F.col("place") <= F.lit(2.0 * texts_per_language * (1 << 40)) / F.col("texts"))
+    rank = F.row_number().over(Window.partitionBy("label").orderBy("place", "picked_id"))
+    picked = few.withColumn("rank", rank).where(F.col("rank") <= texts_per_language).select("picked_id", "label").distinct()
     sample = labelled.join(F.broadcast(picked), (F.col("doc_id") == F.col("picked_id")) & (F.col("lang") == F.col("label")))
 
     def cut(batches: Iterator) -> Iterator:

@@ -35,10 +35,10 @@ BLOCK = 50                 # divides LENGTH
 GRAMS = LENGTH - GRAM + 1  # in a window
 # Bytes hashed at once; longer texts are cut into overlapping segments.
 SEGMENT = 1 << 20
-# Distinct frames of one anchor that are merged in one piece, and frames that
-# one merge holds as a mean.
-TILE = 4_000
-GROUP_FRAMES = 5_000
+# Distinct frames of one anchor that are merged in one piece, and bytes that one
+# merge holds as a mean.  A merge takes about 60 times as much memory.
+TILE = 2_500
+GROUP_BYTES = 400_000
 
 _BASE = 0x9E3779B97F4A7C15
 _powers = None
@@ -167,8 +167,11 @@ def _stable_order(ranks):
     """Positions in the order of ``ranks``, equal ones as they stand."""
     import numpy as np
 
-    n = np.arange(len(ranks), dtype=np.uint64)
-    return (np.sort(ranks.astype(np.uint64) << np.uint64(32) | n) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    keys = ranks.astype(np.uint64)
+    keys <<= np.uint64(32)
+    keys |= np.arange(len(ranks), dtype=np.uint32)
+    keys.sort()
+    return keys.astype(np.uint32).view(np.int32)
 
 
 def repeated_windows(frames: list, counts):
@@ -177,23 +180,23 @@ def repeated_windows(frames: list, counts):
     often as ``counts`` says."""
     import numpy as np
 
-    lengths = np.array([len(f) for f in frames])
+    lengths = np.array([len(f) for f in frames], np.int32)
     data = np.frombuffer(b"\0".join(frames) + b"\0", np.uint8)
-    owner = np.repeat(np.arange(len(frames)), lengths + 1)
-    begins = np.cumsum(lengths + 1) - lengths - 1
-    place = np.arange(len(data))
+    owner = np.repeat(np.arange(len(frames), dtype=np.int32), lengths + 1)
+    begins = np.cumsum(lengths + 1, dtype=np.int32) - lengths - 1
+    place = np.arange(len(data), dtype=np.int32)
     behind = place - begins[owner]
     ahead = lengths[owner] - behind
 
     # Number the distinct blocks; 0 stands for the end of a frame.
-    symbols = np.zeros(len(data), np.int64)
-    full = np.flatnonzero(ahead >= BLOCK)
+    symbols = np.zeros(len(data), np.int32)
+    full = np.flatnonzero(ahead >= BLOCK).astype(np.int32)
     blocks = np.concatenate([
         RollingHash(data[i:i + SEGMENT + BLOCK - 1]).every(BLOCK) for i in range(0, len(data) - BLOCK + 1, SEGMENT)])[full]
     order = np.argsort(blocks)
-    new = np.ones(len(order), np.int64)
-    new[1:] = blocks[order][1:] != blocks[order][:-1]
-    symbols[full[order]] = np.cumsum(new)
+    blocks = blocks[order]
+    symbols[full[order]] = np.cumsum(np.concatenate(([True], blocks[1:] != blocks[:-1])), dtype=np.int32)
+    del blocks, order, full
 
     shards, transforms = [], []
     for shard in (0, 1):
@@ -204,22 +207,23 @@ def repeated_windows(frames: list, counts):
             suffixes = suffixes[_stable_order(ranks)]
         shards.append(suffixes)
         transforms.append(np.where(behind[suffixes] >= BLOCK, symbols[suffixes - BLOCK], 0))
+    del symbols, behind, place
 
     # Refine the interleave of the two transforms block by block.
     ended = [int((ahead[s] < BLOCK).sum()) for s in shards]
-    source = np.repeat([0, 1], [len(s) for s in shards])
-    agreeing = np.zeros(len(data), np.int64)
+    source = np.repeat(np.array([0, 1], np.int8), [len(s) for s in shards])
+    agreeing = np.zeros(len(data), np.int32)
     for _ in range(LENGTH // BLOCK):
-        before = np.empty(len(data), np.int64)
+        before = np.empty(len(data), np.int32)
         before[source == 0], before[source == 1] = transforms
-        known = np.flatnonzero(before)
+        known = np.flatnonzero(before).astype(np.int32)
         known = known[_stable_order(before[known])]
-        differs = np.ones(len(known), np.int64)
-        differs[1:] = (before[known][1:] != before[known][:-1]) | (agreeing[known][1:] != agreeing[known][:-1])
-        source = np.concatenate((np.repeat([0, 1], ended), source[known]))
-        agreeing = np.concatenate((np.zeros(sum(ended), np.int64), np.cumsum(differs)))
+        before, agreed = before[known], agreeing[known]
+        differs = np.concatenate(([True], (before[1:] != before[:-1]) | (agreed[1:] != agreed[:-1])))[:len(known)]
+        source = np.concatenate((np.repeat(np.array([0, 1], np.int8), ended), source[known]))
+        agreeing = np.concatenate((np.zeros(sum(ended), np.int32), np.cumsum(differs, dtype=np.int32)))
 
-    merged = np.empty(len(data), np.int64)
+    merged = np.empty(len(data), np.int32)
     merged[source == 0], merged[source == 1] = shards
     whole = ahead[merged] >= LENGTH
     occurs = np.bincount(agreeing, np.asarray(counts)[owner[merged]] * whole)
@@ -253,7 +257,8 @@ def _packed(keyed: DataFrame, *columns: str) -> DataFrame:
 
 
 def _frame_texts(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The bytes of the ``wanted`` frames, cut from the texts that hold them."""
+    """The bytes of the ``wanted`` frames, cut from the texts that hold them.
+    Rows with one key are the same text, so one of them is enough."""
     per_text = wanted.groupBy("key").agg(F.collect_list(
         F.struct("start", "windows", "anchor", "frame", "copies")).alias("wanted"))
 
@@ -272,12 +277,13 @@ def _frame_texts(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
                               "data": text[x["start"]:x["start"] + x["windows"] + LENGTH - 1]} for x in row["wanted"]]
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return _packed(keyed, "key").join(per_text, "key").select("packed", "wanted").mapInArrow(
+    return _packed(keyed, "key").join(per_text, "key").dropDuplicates(["key"]).select("packed", "wanted").mapInArrow(
         cut, "anchor long, frame long, copies long, data binary")
 
 
-def _merge_frames(texts: DataFrame, frames: int) -> DataFrame:
-    """Repeated byte ranges ``low`` to ``high`` of every distinct frame."""
+def _merge_frames(texts: DataFrame, size: int) -> DataFrame:
+    """Repeated byte ranges ``low`` to ``high`` of every distinct frame; they
+    have ``size`` bytes in all."""
     crowded = texts.groupBy("anchor").count().where(F.col("count") > TILE).select(
         F.col("anchor").alias("crowded"), F.ceil(F.col("count") / TILE).cast("int").alias("tiles"))
     own = F.pmod(F.col("frame"), F.col("tiles")).cast("int")
@@ -304,14 +310,15 @@ def _merge_frames(texts: DataFrame, frames: int) -> DataFrame:
             "anchor": table.column("anchor").take(pa.array(owner)), "frame": table.column("frame").take(pa.array(owner)),
             "low": pa.array(low - begins[owner]), "high": pa.array(end - begins[owner] + LENGTH - 1)})
 
-    group = F.pmod(F.xxhash64(meeting), F.lit(max(1, frames // GROUP_FRAMES)))
+    group = F.pmod(F.xxhash64(meeting), F.lit(max(1, size // GROUP_BYTES)))
     return tiled.select("anchor", "frame", "copies", "data", group.alias("group")).groupBy("group").applyInArrow(
         merge, "anchor long, frame long, low long, high long")
 
 
 def repeated_spans(keyed: DataFrame) -> DataFrame:
     """Repeated byte ranges of every text that has any: ``key`` and ``spans``,
-    a list of ``low`` and ``high`` that may overlap."""
+    a list of ``low`` and ``high`` that may overlap.  Equal rows share a key and
+    have equal spans, which are listed once."""
     # Even if all documents were copies, one anchor would hold a small part of
     # all frames, as every text has many; its rows stream through the window.
     same = Window.partitionBy("anchor")
@@ -327,12 +334,13 @@ def repeated_spans(keyed: DataFrame) -> DataFrame:
         F.count("*").alias("copies"), F.min(F.struct("key", "start", "windows")).alias("at")).select(
         "anchor", "frame", "copies", "at.*"), "shared-frames")
     texts = written(_frame_texts(keyed, wanted), "frame-texts")
-    ranges = _merge_frames(texts, wanted.count()).distinct()
+    size = wanted.agg(F.coalesce(F.sum(F.col("windows") + LENGTH), F.lit(0)).cast("long")).first()[0]
+    ranges = _merge_frames(texts, size).distinct()
     alike = shared.where(~F.col("mixed")).select(
         "key", F.col("start").alias("low"), (F.col("start") + F.col("windows") + LENGTH - 1).alias("high"))
     partly = mixed.join(ranges, ["anchor", "frame"]).select(
         "key", (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))
-    return alike.union(partly).groupBy("key").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
+    return alike.union(partly).groupBy("key").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
 
 
 def without_spans(text: bytes, spans: list) -> tuple[bytes, int]:

@@ -245,8 +245,36 @@ def test_forward_recursion_sums_all_paths():
     path = lambda x, s: start[s[0]] * np.prod([steps[a, b] for a, b in zip(s, s[1:])]) * np.prod(emits[x, list(s)])
     summed = [math.log10(sum(path(x, s) for s in product(range(3), repeat=len(x)))) for x in texts]
     assert np.allclose(markov_score.sequence_log10(texts, start, steps, emits), summed)
-    first, moved, met = markov_score.expected_counts(texts, start, steps, emits)
-    assert math.isclose(first.sum(), 3) and math.isclose(moved.sum(), 5) and np.allclose(met.sum(axis=1), [2, 2, 1, 3])
+    first, moved, met = markov_score.expected_counts(texts, [True, True, False], start, start, steps, emits)
+    assert math.isclose(first.sum(), 2) and math.isclose(moved.sum(), 5) and np.allclose(met.sum(axis=1), [2, 2, 1, 3])
+
+
+def test_long_texts_are_walked_through_piece_by_piece():
+    rng = np.random.default_rng(3)
+    start, steps, emits = rng.dirichlet(np.ones(3)), rng.dirichlet(np.ones(3), 3), rng.dirichlet(np.ones(50), 3).T
+    texts = [rng.integers(0, 50, n).astype(np.uint16) for n in (1, 700, 512, 5, 513, 1024, 3000)]
+
+    def plain(text):
+        now, total = start * emits[text[0]], 0.0
+        for x in text[1:]:
+            total += math.log10(now.sum())
+            now = now / now.sum() @ steps * emits[x]
+        return total + math.log10(now.sum())
+
+    assert np.allclose(markov_score.sequence_log10(texts, start, steps, emits), [plain(t) for t in texts])
+    widest = max(table.size for _, table, _ in markov_score._tables([*texts[:1] * 10_000, rng.integers(0, 50, 300_000)]))
+    assert widest <= markov_score.PIECE * 10_001
+
+
+def test_markov_model_learns_the_order_of_words(spark):
+    """Made-up texts whose words come from one of two vocabularies for a while."""
+    rng = random.Random(9)
+    run = lambda kind: " ".join(f"{kind}{rng.randint(0, 30)}" for _ in range(30))
+    rows = [(i, " ".join(run(rng.choice("ab")) for _ in range(rng.randint(5, 60))), i % 5 == 0) for i in range(200)]
+    found = markov_score.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean"))
+    gain = found.where("held_out").agg(F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")).first()[0]
+    # Knowing the vocabulary saves almost one bit a word, 0.3 in log10.
+    assert 0.15 < gain < 0.35
 
 
 def test_swapped_identities_lower_false_alarms():
