@@ -18,7 +18,7 @@ from shortlens.streaming import jobs as streams
 from shortlens.streaming import landing as stream_landing
 from shortlens.streaming import upserts
 from shortlens.session import run_folder
-from shortlens.sources import csv, snapshots, tables
+from shortlens.sources import csv, standing, tables
 from shortlens.sources import pages as P
 
 
@@ -260,7 +260,9 @@ def land_video_hits(spark: SparkSession, data_dir: str, out: str | None = None)
     datasets.write_stage(validation.page_verdict_counts(
         validation.validate_landed_pages(search, stats_p, comments_p)), folder, "rejected_pages")
     records = landing.hits_with_statistics(search, stats_p)
-    return snapshots.append_new(records, f"{out or folder}/videos", ["ingest_seq"])
+    path, span = f"{out or folder}/videos", crawl.page_span(search, landing.HITS_PER_PAGE)
+    standing.append_rows(records, path, "ingest_seq", span)
+    return standing.stored_rows(spark, path, records.schema, "ingest_seq")
 
 
 def land_comments(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -272,7 +274,9 @@ def land_comments(spark: SparkSession, data_dir: str, out: str | None = None) ->
     datasets.write_stage(split.where("outcome <> 'usable'"), folder, "failed_and_cut_pages")
     videos = landing.hits_with_statistics(search, stats_p)
     records = landing.landed_comment_records(comments_p, videos)
-    return snapshots.append_new(records, f"{out or folder}/video_comments", ["comment_seq"])
+    path, span = f"{out or folder}/video_comments", crawl.page_span(comments_p, landing.COMMENTS_PER_PAGE)
+    standing.append_rows(records, path, "comment_seq", span)
+    return standing.stored_rows(spark, path, records.schema, "comment_seq")
 
 
 def raw_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,11 +310,16 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "cleaned": cleaned, "model": cleaned})
 
 
-def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    return refresh.full_refresh(spark, *_pages(spark, data_dir),
-                                tables.lexicon(spark, data_dir), tables.modifiers(spark, data_dir),
-                                tables.stop_words(spark, data_dir),
-                                run_folder(spark, "full_refresh"))
+def full_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Build all stage tables anew from the landed pages.  Those of ``out`` are
+    replaced together once the last one is written; read them with
+    ``standing.published``."""
+    folder = out or run_folder(spark, "full_refresh")
+    version = standing.new_version(folder)
+    model = refresh.full_refresh(spark, *_pages(spark, data_dir), tables.lexicon(spark, data_dir),
+                                 tables.modifiers(spark, data_dir), tables.stop_words(spark, data_dir), version)
+    standing.publish(spark, folder, version)
+    return model
 
 
 def validate_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -423,8 +432,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     train, _, features, _ = _training(spark, data_dir, "view_drivers")
-    ols = models.fit_ols(train, features)
-    return models.view_drivers(train, features, ols)
+    return models.view_drivers(spark, models.fit_ols(train, features))
 
 
 # --- reports ------------------------------------------------------------------

@@ -25,21 +25,21 @@ VIDEOS_PER_RUN = 100
 def search_hits(search_pages: DataFrame) -> DataFrame:
     """One row per video item of each valid search page, with the page's
     ``fetched_at``.  Channel results (no ``videoId``) are skipped."""
-    parsed = (P.one_copy_per_page(search_pages)
+    parsed = (search_pages
               .select("page_seq", "fetched_at",
                       P.parse_payload("payload", P.SEARCH_PAYLOAD).alias("j"))
               .where(P.is_object(F.col("j"))))
-    videos = F.filter(F.col("j.items"), lambda it: P.is_text(it["id"]["videoId"]))
-    exploded = parsed.select("page_seq", "fetched_at",
-                             F.posexplode(videos).alias("position", "it"))
+    videos = F.transform(
+        F.filter(F.col("j.items"), lambda it: P.is_text(it["id"]["videoId"])),
+        lambda it: F.struct(it["id"]["videoId"].cast("string").alias("video_id"), it["snippet"]["title"].alias("title"),
+                            it["snippet"]["channelTitle"].alias("channel"), it["snippet"]["publishedAt"].alias("publish_time")))
+    pages = P.one_copy_per_page(parsed.select("page_seq", "fetched_at", videos.alias("videos")))
+    exploded = pages.select("page_seq", "fetched_at", F.posexplode("videos").alias("position", "it"))
     return exploded.select(
         (F.lit(HITS_PER_PAGE) * F.col("page_seq") + F.col("position")).alias("ingest_seq"),
         "page_seq",
         F.col("position").cast("int").alias("position"),
-        F.col("it.id.videoId").cast("string").alias("video_id"),
-        F.col("it.snippet.title").alias("title"),
-        F.col("it.snippet.channelTitle").alias("channel"),
-        F.col("it.snippet.publishedAt").alias("publish_time"),
+        "it.video_id", "it.title", "it.channel", "it.publish_time",
         "fetched_at",
     )
 
@@ -78,7 +78,8 @@ FROM vids
 def stats_flatten(stats_pages: DataFrame) -> DataFrame:
     """Counters of each requested video from its earliest valid lookup; a
     video whose earliest valid lookup has no item gets no row."""
-    parsed = (P.one_copy_per_page(stats_pages)
+    # Copies of a page give the same counters, so they need not be removed.
+    parsed = (stats_pages
               .select("page_seq", "video_id",
                       P.parse_payload("payload", P.STATS_PAYLOAD).alias("j"))
               .where(P.is_object(F.col("j"))))
@@ -155,18 +156,17 @@ def classify_comment_pages(comment_pages: DataFrame) -> DataFrame:
     not 200, not a JSON object, or no items array), 'usable' (before the
     video's first failure) or 'cut' (after it), plus the reason of a failure
     and the page's comment texts."""
-    parsed = (P.one_copy_per_page(comment_pages)
-              .select("page_seq", "video_id", "fetched_at", "status",
-                      P.parse_payload("payload", P.COMMENT_PAYLOAD).alias("j")))
+    parsed = comment_pages.select("page_seq", "video_id", "fetched_at", "status",
+                                  P.parse_payload("payload", P.COMMENT_PAYLOAD).alias("j"))
     bad_status = F.col("status") != 200
     malformed = ~P.is_object(F.col("j")) | F.col("j.items").isNull()
-    pages = parsed.select(
+    pages = P.one_copy_per_page(parsed.select(
         "page_seq", "video_id", "fetched_at",
         (bad_status | malformed).alias("failed"),
         F.when(bad_status, F.lit("status")).when(malformed, F.lit("malformed")).alias("reason"),
         F.transform(F.col("j.items"),
                     lambda it: it["snippet"]["topLevelComment"]["snippet"]["textDisplay"]
-                    ).alias("texts"))
+                    ).alias("texts")))
     # The first failure per video is a tiny partial aggregate; joining it back
     # avoids a window that would put a hot video's pages in one task.
     first_failure = (pages.where("failed").groupBy("video_id")

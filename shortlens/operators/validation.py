@@ -13,11 +13,10 @@ from shortlens.sources import pages as P
 VERDICT_COLUMNS = ["source", "page_seq", "video_id", "copies", "verdict", "n_items"]
 
 
-# Envelope of any page: items are kept as JSON text, only their number and
-# the presence of an error member matter here.
+# Envelope of any page: items are kept as JSON text, as only their number
+# matters here.
 ANY_PAGE = T.StructType([
     T.StructField("items", T.ArrayType(T.StringType())),
-    T.StructField("error", T.StringType()),
     T.StructField(P.CORRUPT, T.StringType()),
 ])
 
@@ -30,7 +29,7 @@ def verdict_of(source: Column, status: Column, payload: Column) -> Column:
     items = j["items"]
     no_items = items.isNull() | ((source == "stats") & (F.size(items) == 0))
     return (F.when(~P.is_object(j), F.lit("malformed"))
-            .when((status != 200) | j["error"].isNotNull(), F.lit("error"))
+            .when((status != 200) | F.array_contains(F.json_object_keys(payload), "error"), F.lit("error"))
             .when(no_items, F.lit("no_items"))
             .otherwise(F.lit("ok")))
 
@@ -43,14 +42,15 @@ def item_count(payload: Column) -> Column:
 def _verdicts(pages: DataFrame, source: str) -> DataFrame:
     has_video = "video_id" in pages.columns
     has_status = "status" in pages.columns
-    grouped = pages.groupBy("page_seq").agg(
-        F.count(F.lit(1)).cast("int").alias("copies"),
-        F.any_value("payload").alias("payload"),
-        (F.any_value("video_id") if has_video else F.lit(None).cast("string")).alias("video_id"),
-        (F.any_value("status") if has_status else F.lit(200)).alias("status"))
-    return grouped.select(F.lit(source).alias("source"), "page_seq", "video_id", "copies",
-                          verdict_of(F.lit(source), F.col("status"), F.col("payload")).alias("verdict"),
-                          item_count(F.col("payload")).alias("n_items"))
+    status = F.col("status") if has_status else F.lit(200)
+    # Verdicts come before copies are counted, so payloads are not shuffled.
+    judged = pages.select(
+        "page_seq", (F.col("video_id") if has_video else F.lit(None).cast("string")).alias("video_id"),
+        verdict_of(F.lit(source), status, F.col("payload")).alias("verdict"), item_count(F.col("payload")).alias("n_items"))
+    return judged.groupBy("page_seq").agg(
+        F.count(F.lit(1)).cast("int").alias("copies"), F.any_value("video_id").alias("video_id"),
+        F.any_value("verdict").alias("verdict"), F.any_value("n_items").alias("n_items")).select(
+        F.lit(source).alias("source"), *VERDICT_COLUMNS[1:])
 
 
 def validate_landed_pages(search_pages: DataFrame, stats_pages: DataFrame,

@@ -8,44 +8,51 @@ from pyspark.sql import functions as F
 
 from shortlens.operators import landing, validation
 from shortlens.plans import datasets
-from shortlens.sources import snapshots
-
-
-def after(landed: DataFrame, stored: DataFrame, seq: str) -> DataFrame:
-    """``landed`` with ``seq`` moved behind all of ``stored``, order kept."""
-    last = stored.agg(F.max(seq)).first()[0]
-    return landed.withColumn(seq, F.col(seq) + F.lit(0 if last is None else last + 1))
-
-
-def append_pages(search_pages: DataFrame, stats_pages: DataFrame, comment_pages: DataFrame,
-                 folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Append the records of landed pages to the ``videos`` and
-    ``video_comments`` tables of ``folder``; records that are there already
-    are not appended again.  Returns both tables and the number of rows that
-    each gained."""
+from shortlens.sources import snapshots, standing
+
+
+def page_span(pages: DataFrame, per_page: int) -> tuple | None:
+    """Range of the sequence numbers that rows of ``pages`` can have."""
+    low, high = pages.agg(F.min("page_seq"), F.max("page_seq")).first()
+    return None if low is None else (per_page * low, per_page * high + per_page - 1)
+
+
+def open_collection(stored: DataFrame, path: str, seq: str) -> int:
+    """Start the standing table at ``path`` with the ``stored`` rows, unless it
+    was started before.  Returns the number from which landed rows count."""
+    spark, start = stored.sparkSession, f"{path}_start"
+    if not snapshots.table_exists(spark, start):
+        standing.append_rows(stored, path, seq)
+        last = stored.agg(F.max(seq)).first()[0]
+        spark.createDataFrame([(0 if last is None else last + 1,)], "next_seq long").write.parquet(start)
+    return spark.read.parquet(start).first()["next_seq"]
+
+
+def append_landed(landed: DataFrame, stored: DataFrame, path: str, seq: str, span: tuple | None) -> tuple[DataFrame, int]:
+    """Append ``landed`` rows to the standing table at ``path``, behind the
+    ``stored`` rows it began with and in their own order.  Rows that are there
+    are not appended again.  Returns the table and how many rows it gained."""
+    begin = open_collection(stored, path, seq)
+    columns = stored.columns
+    gained = 0 if span is None else standing.append_rows(
+        landed.withColumn(seq, F.col(seq) + F.lit(begin)).select(*columns), path, seq, tuple(begin + x for x in span))
+    return standing.stored_rows(stored.sparkSession, path, stored.schema, seq), gained
+
+
+def append_pages(pages: tuple, stored: tuple, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Append the records of landed search, statistics and comment ``pages`` to
+    the ``videos`` and ``video_comments`` tables of ``folder``, which begin as
+    the ``stored`` ones.  Comments without a text are left out.  Returns both
+    tables and the number of rows that each gained."""
+    search_pages, stats_pages, comment_pages = pages
     hits = landing.hits_with_statistics(search_pages, stats_pages)
-    found = {"videos": (hits, "ingest_seq"),
-             "video_comments": (landing.landed_comment_records(comment_pages, hits), "comment_seq")}
-    spark = search_pages.sparkSession
-    stored, gained = [], []
-    for name, (records, key) in found.items():
-        path = f"{folder}/{name}"
-        before = spark.read.parquet(path).count() if snapshots.table_exists(spark, path) else 0
-        stored.append(snapshots.append_new(records, path, [key]))
-        gained.append((name, stored[-1].count() - before))
-    return *stored, spark.createDataFrame(gained, "stage string, n long")
-
-
-def grown_cleaned_dataset(videos: DataFrame, comments: DataFrame, landed_videos: DataFrame,
-                          landed_comments: DataFrame, lexicon: DataFrame,
-                          modifiers: DataFrame) -> DataFrame:
-    """The cleaned dataset of the stored and the landed rows together, landed
-    ones after all stored ones.  Landed comments without a text are ignored."""
-    texts = landed_comments.where(F.col("comment").isNotNull())
-    return datasets.cleaned_videos(
-        videos.unionByName(after(landed_videos, videos, "ingest_seq")),
-        comments.unionByName(after(texts, comments, "comment_seq")),
-        lexicon, modifiers).drop("ingest_seq")
+    comments = landing.landed_comment_records(comment_pages, hits).where(F.col("comment").isNotNull())
+    videos, new_videos = append_landed(hits, stored[0], f"{folder}/videos", "ingest_seq",
+                                       page_span(search_pages, landing.HITS_PER_PAGE))
+    texts, new_texts = append_landed(comments, stored[1], f"{folder}/video_comments", "comment_seq",
+                                     page_span(comment_pages, landing.COMMENTS_PER_PAGE))
+    return videos, texts, search_pages.sparkSession.createDataFrame(
+        [("videos", new_videos), ("video_comments", new_texts)], "stage string, n long")
 
 
 REQUEST = ["source", "subject", "page_token"]
@@ -124,14 +131,13 @@ HAVING NOT coalesce(bool_or(l.answers), false)
 
 def write_crawl(spark: SparkSession, pages: tuple, stored: tuple, collections: str,
                 reports: str) -> DataFrame:
-    """Append landed ``pages`` to the collections kept in ``collections`` and
+    """Append landed ``pages`` to the standing tables in ``collections`` and
     write the cleaned table, the rejected pages and the appended rows to
     ``reports``."""
     videos, comments, lexicon, modifiers = stored
     datasets.write_stage(validation.validate_landed_pages(*pages)
                          .where(F.col("verdict").isin("malformed", "error")), reports, "rejected_pages")
-    landed_videos, landed_comments, gained = append_pages(*pages, collections)
+    videos, comments, gained = append_pages(pages, (videos, comments), collections)
     datasets.write_stage(gained, reports, "appended_rows")
-    cleaned = grown_cleaned_dataset(videos, comments, landed_videos, landed_comments,
-                                    lexicon, modifiers)
+    cleaned = datasets.cleaned_videos(videos, comments, lexicon, modifiers).drop("ingest_seq")
     return datasets.write_stage(cleaned, reports, "videos_cleaned")

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
+from shortlens.plans.moments import Moments, joint_moments
 from shortlens.plans.reports import CLEANED_ROWS_SQL
 
 SEED = 42
@@ -55,6 +56,7 @@ class LinearModel:
     features: list
     coefficients: list      # None for a feature left out of the fit
     intercept: float
+    moments: Moments | None = None   # of the training rows; the target comes last
 
     def table(self, spark: SparkSession) -> DataFrame:
         rows = [(f, c) for f, c in zip(self.features, self.coefficients)]
@@ -80,40 +82,24 @@ def fit_ols(train: DataFrame, features: list[str]) -> LinearModel:
     the training rows get a null coefficient; a remaining singular system
     takes the minimum-norm solution.
 
-    Two vectorised passes: a ``Summarizer`` pass for counts, means,
-    variances and ranges, then ``Correlation`` over the non-constant
-    features and the target, from which the centred cross products follow."""
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.stat import Correlation, Summarizer
-
+    The system follows from the joint moments of the features and the target,
+    which take two vectorised passes."""
     if not features:
         first = train.agg(F.count(F.lit(1)).alias("n"), F.avg(TARGET).alias("my")).first()
         return LinearModel([], [], first["my"])
-    vec = VectorAssembler(inputCols=features + [TARGET], outputCol="_v").transform(train).select("_v")
-    summary = vec.select(Summarizer.metrics("count", "mean", "variance", "min", "max")
-                         .summary(F.col("_v")).alias("s")).first()["s"]
-    n = summary["count"]
-    if not n:
-        return LinearModel(features, [None] * len(features), None)
-    mean = summary["mean"].toArray()
-    var = summary["variance"].toArray()
-    lo, hi = summary["min"].toArray(), summary["max"].toArray()
-    p = len(features)
-    used = [i for i in range(p) if lo[i] != hi[i]]
-    coefs = [None] * p
-    my = float(mean[p])
-    if not used:
-        return LinearModel(features, coefs, my)
-    cols = used + [p]
-    sub = VectorAssembler(inputCols=[(features + [TARGET])[i] for i in cols], outputCol="_u") \
-        .transform(train).select("_u")
-    corr = Correlation.corr(sub, "_u", "pearson").first()[0].toArray()
-    sd = np.sqrt(np.array([var[i] for i in cols]))
-    beta = minimum_norm_fit(np.nan_to_num(corr), sd)
-    for a, i in enumerate(used):
-        coefs[i] = float(beta[a])
-    intercept = float(my - sum(beta[a] * mean[i] for a, i in enumerate(used)))
-    return LinearModel(features, coefs, intercept)
+    m = joint_moments(train, [*features, TARGET])
+    if not m.n:
+        return LinearModel(features, [None] * len(features), None, m)
+    used = np.flatnonzero(~m.constant[:-1])
+    coefs: list = [None] * len(features)
+    my = float(m.mean[-1])
+    if not len(used):
+        return LinearModel(features, coefs, my, m)
+    cols = [*used, len(features)]
+    beta = minimum_norm_fit(m.corr[np.ix_(cols, cols)], m.sd[cols])
+    for i, b in zip(used, beta):
+        coefs[i] = float(b)
+    return LinearModel(features, coefs, float(my - beta @ m.mean[used]), m)
 
 
 def predict(model: LinearModel, df: DataFrame) -> Column:
@@ -172,29 +158,20 @@ def importances(spark: SparkSession, forest, features: list[str]) -> DataFrame:
     return df.select("feature", "importance", rank.cast("int").alias("rank"))
 
 
-def view_drivers(train: DataFrame, features: list[str], ols: LinearModel) -> DataFrame:
-    """Per feature: correlation with views and standardised coefficient
-    b * sd(x) / sd(views), both over the training rows."""
-    from shortlens.plans.stats import pearson
-
-    y = F.col(TARGET)
-    aggs = [F.stddev_samp(y).alias("sd_y")]
-    for i, f in enumerate(features):
-        r, _ = pearson(F.col(f), y)
-        aggs += [r.alias(f"r{i}"), F.stddev_samp(f).alias(f"sd{i}")]
-    wide = train.agg(*aggs)
-    structs = []
-    for i, f in enumerate(features):
-        b = ols.coefficients[i]
-        std = (F.try_divide(F.lit(b) * F.col(f"sd{i}"), F.col("sd_y")) if b is not None
-               else F.lit(None).cast("double"))
-        structs.append(F.struct(F.lit(f).alias("feature"), F.col(f"r{i}").alias("r"),
-                                std.alias("std_coef")))
-    rows = wide.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
+def view_drivers(spark: SparkSession, ols: LinearModel) -> DataFrame:
+    """Per feature of a fitted model: correlation with views and standardised
+    coefficient b * sd(x) / sd(views), both over the training rows.  Constant
+    features, and all features if views are constant, get nulls."""
+    m = ols.moments
+    rows = []
+    for i, (feature, b) in enumerate(zip(ols.features, ols.coefficients)):
+        flat = bool(m.constant[i] or m.constant[-1] or m.n < 2)
+        rows.append((feature, None if flat else float(m.corr[i, -1]),
+                     None if b is None or m.constant[-1] else float(b * m.sd[i] / m.sd[-1])))
+    df = spark.createDataFrame(rows, "feature string, r double, std_coef double")
     # One row per feature: ranking a few dozen rows.
-    rank = F.row_number().over(W.orderBy(F.col("std_coef").isNull(), F.desc(F.abs("std_coef")),
-                                         "feature"))
-    return rows.select("feature", "r", "std_coef", rank.cast("int").alias("rank"))
+    rank = F.row_number().over(W.orderBy(F.col("std_coef").isNull(), F.desc(F.abs("std_coef")), "feature"))
+    return df.select("feature", "r", "std_coef", rank.cast("int").alias("rank"))
 
 
 TRAIN_TEST_SPLIT_SQL = f"""

@@ -12,8 +12,8 @@ from shortlens.plans import datasets, model_table
 def full_refresh(spark: SparkSession, search_pages: DataFrame, stats_pages: DataFrame,
                  comment_pages: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
                  stop_words: DataFrame, folder: str) -> DataFrame:
-    """Run the chain over landed pages into ``folder`` (every stage table is
-    overwritten) and return the published model table."""
+    """Run the chain over landed pages, write every stage table below the fresh
+    ``folder``, and return the model table."""
     w = datasets.write_stage
     w(validation.page_verdict_counts(
         validation.validate_landed_pages(search_pages, stats_pages, comment_pages)),

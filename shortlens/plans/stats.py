@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 from shortlens.functions import rates as R
+from shortlens.plans.moments import joint_moments
 from shortlens.plans.quantiles import exact_quantiles
 
 CORE_VARIABLES = ("views", "likes", "comments_count", "avg_sentiment", "like_rate", "comment_rate")
@@ -46,8 +47,8 @@ def _clean_double(c: str) -> Column:
 
 def describe(df: DataFrame, columns=CORE_VARIABLES, exact: bool = True) -> DataFrame:
     """n, mean, sample sd, min, quartiles and max per column.  Exact
-    quartiles interpolate between order statistics and are read from a
-    bracketed slice of each column (see ``quantiles``); the approximate form
+    quartiles interpolate between order statistics, which are searched for in
+    rounds of counts (see ``quantiles``); the approximate form
     uses a quantile sketch whose rank error is about n / APPROX_ACCURACY."""
     aggs = []
     for c in columns:
@@ -83,6 +84,11 @@ def data_check(df: DataFrame) -> DataFrame:
     parts = []
     for c in df.columns:
         v = F.nanvl(F.col(c), F.lit(None).cast("double")) if types[c] == "double" else F.col(c)
+        if types[c] == "string":
+            # Long texts count by a digest of 32 bytes, shorter ones as they
+            # are, so a shuffled value is never longer than that.
+            data = v.cast("binary")
+            v = F.when(F.octet_length(data) < 32, data).otherwise(F.unhex(F.sha2(data, 256)))
         parts.append(df.agg(F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("n_rows"),
                             F.count_if(v.isNull()).alias("n_null"),
                             F.count_distinct(v).alias("n_distinct")))
@@ -103,14 +109,21 @@ def pearson(x: Column, y: Column) -> tuple[Column, Column]:
 
 
 def target_correlation(model: DataFrame, features, target: str = "views") -> DataFrame:
-    aggs = []
-    y = F.col(target).cast("double")
-    for f in features:
-        r, n = pearson(F.col(f).cast("double"), y)
-        aggs += [r.alias(f"r__{f}"), n.alias(f"n__{f}")]
-    out = _unpivot(model.agg(*aggs), features, {"r": lambda f: f"r__{f}",
-                                                "n_pairs": lambda f: f"n__{f}"})
-    out = out.withColumnRenamed("_name", "feature")
+    """Correlation of every feature with ``target`` over the rows where both
+    are known, ranked by strength.  Features without nulls are measured
+    together as vectors; only those with nulls need aggregates of their own."""
+    rows = model.where(F.col(target).isNotNull())
+    n, *known = rows.agg(F.count(F.lit(1)), *[F.count(f) for f in features]).first()
+    partly = [f for f, k in zip(features, known) if k < n]
+    whole = [f for f in features if f not in partly]
+    m = joint_moments(rows, [*whole, target])
+    found = [(f, None if m.constant[i] or m.constant[-1] or n < 2 else float(m.corr[i, -1]), n)
+             for i, f in enumerate(whole)]
+    if partly:
+        pairs = [pearson(F.col(f).cast("double"), F.col(target).cast("double")) for f in partly]
+        values = rows.agg(*[c for pair in pairs for c in pair]).first()
+        found += [(f, values[2 * i], values[2 * i + 1]) for i, f in enumerate(partly)]
+    out = model.sparkSession.createDataFrame(found, "feature string, r double, n_pairs long")
     # One row per feature (a few dozen rows), so ranking them is trivial.
     rank = F.row_number().over(W.orderBy(F.col("r").isNull(), F.desc(F.abs("r")), "feature"))
     return out.select("feature", "r", rank.cast("int").alias("rank"), "n_pairs")

@@ -76,15 +76,24 @@ def parse_payload(payload, schema: T.StructType) -> Column:
     """Parse a JSON payload; null when the text is not exactly one JSON object.
 
     A field of an unexpected type reads as null and leaves the rest of the
-    page as it is."""
+    page as it is; of a repeated key the last value counts."""
     c = F.col(payload) if isinstance(payload, str) else payload
-    # The parser stops after the first value; inside brackets it must read on,
-    # so text after the object makes the whole invalid or a second element.
-    bracketed = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
-    one_object = (c.rlike(r"^\s*\{") & bracketed.isNotNull()
-                  & F.try_variant_get(bracketed, "$[1]", "variant").isNull())
-    return F.when(one_object, F.from_json(c, schema, {"mode": "PERMISSIVE",
-                                                      "columnNameOfCorruptRecord": CORRUPT}))
+    return F.when(is_json_object(c), F.from_json(c, schema, STRICT))
+
+
+STRICT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
+
+
+def is_json_object(c: Column) -> Column:
+    """Whether a text is exactly one JSON object, whose keys may repeat."""
+    # Read without any field, the object has no value of a wrong type, so only
+    # damage marks it as corrupt.
+    damage = F.from_json(c, T.StructType([T.StructField(CORRUPT, _S)]), STRICT)[CORRUPT]
+    # The parser stops after the first value.  Text behind it cannot make one
+    # element of the first array and two of the second.
+    alone = ((F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1)
+             & (F.json_array_length(F.concat(F.lit("["), c, F.lit(",0]"))) == 2))
+    return F.coalesce(c.rlike(r"^\s*\{") & damage.isNull() & alone, F.lit(False))
 
 
 def is_text(value: Column) -> Column:
@@ -98,7 +107,8 @@ def is_object(parsed: Column) -> Column:
 
 def one_copy_per_page(pages: DataFrame) -> DataFrame:
     """Keep one copy of each landed page.  Copies are identical, so any copy
-    will do; the aggregation combines copies map-side before the shuffle."""
+    will do; the aggregation combines copies map-side before the shuffle.
+    Jobs read the fields they need first, so that no payload is shuffled."""
     return pages.dropDuplicates(["page_seq"])
 
 

@@ -3,6 +3,7 @@ lexicon lacks."""
 
 from __future__ import annotations
 
+import glob
 import string
 from collections import defaultdict
 
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 
 from shortlens import jobs
 from shortlens.operators.sentiment import lexicon_gaps
-from shortlens.plans import crawl, forecast, model_table
+from shortlens.plans import crawl, datasets, forecast, model_table, refresh
 from shortlens.session import run_folder
-from shortlens.sources import tables
+from shortlens.sources import standing, tables
 
 from .compare import rows_of
 from .sentiment_plain import score
@@ -35,14 +36,19 @@ def test_appending_the_same_pages_twice_changes_nothing(spark, sf0001):
     out = run_folder(spark, "t_append")
     first = _rows(jobs.append_crawl(spark, sf0001, out))
     assert _rows(jobs.append_crawl(spark, sf0001, out)) == first
-    *_, gained = crawl.append_pages(*_pages(spark, sf0001), out)
+    videos, comments, gained = crawl.append_pages(_pages(spark, sf0001), _stored(spark, sf0001), out)
     assert {r.stage: r.n for r in gained.collect()} == {"videos": 0, "video_comments": 0}
+    landed = jobs.land_video_hits(spark, sf0001).count()
+    assert videos.count() == tables.videos(spark, sf0001).count() + landed
+    # The standing table is what counts now, not the tables it began with.
+    nothing = [t.limit(0) for t in _stored(spark, sf0001)]
+    again, _, _ = crawl.append_pages(_pages(spark, sf0001), nothing, out)
+    assert _rows(again) == _rows(videos)
 
 
 def test_without_landed_pages_the_cleaned_table_stays(spark, sf0001):
-    videos, comments, lex, mods = _stored(spark, sf0001)
-    none = crawl.append_pages(*[p.limit(0) for p in _pages(spark, sf0001)], run_folder(spark, "t_none"))
-    grown = crawl.grown_cleaned_dataset(videos, comments, none[0], none[1], lex, mods)
+    none = tuple(p.limit(0) for p in _pages(spark, sf0001))
+    grown = crawl.write_crawl(spark, none, _stored(spark, sf0001), run_folder(spark, "t_none"), run_folder(spark, "t_none"))
     assert _rows(grown) == _rows(jobs.cleaned_dataset(spark, sf0001).drop("ingest_seq"))
 
 
@@ -56,13 +62,49 @@ def test_landed_rows_come_after_stored_ones(spark, sf0001):
     stored = spark.createDataFrame([video(7, "a", "old")], videos.schema)
     landed = spark.createDataFrame([video(0, "a", "new"), video(1, "b", "other")], videos.schema)
     old = spark.createDataFrame([comment(9, "a", "second"), comment(8, "a", "first")], comments.schema)
-    new = spark.createDataFrame([comment(1, "a", "fourth"), comment(0, "a", "third"),
-                                 comment(2, "a", None), comment(3, "b", None)], comments.schema)
-    got = crawl.grown_cleaned_dataset(stored, old, landed, new, lex, mods).collect()
+    new = spark.createDataFrame([comment(1, "a", "fourth"), comment(0, "a", "third")], comments.schema)
+    out = run_folder(spark, "t_order")
+    grown, n = crawl.append_landed(landed, stored, f"{out}/v", "ingest_seq", (0, 49))
+    texts, m = crawl.append_landed(new, old, f"{out}/c", "comment_seq", (0, 99))
+    assert (n, m) == (2, 2)
+    got = datasets.cleaned_videos(grown, texts, lex, mods).collect()
     assert [(r.video_id, r.title, r.comments) for r in got] == [
         ("a", "old", "first | second | third | fourth")]
 
 
+def test_an_append_reads_only_parts_that_it_can_meet(spark):
+    path = run_folder(spark, "t_parts")
+    rows = lambda low, high: spark.range(low, high).select(F.col("id").alias("k"), F.lit("x").alias("v"))
+    assert standing.append_rows(rows(0, 100), path, "k") == 100
+    assert standing.append_rows(rows(100, 200), path, "k", (100, 199)) == 100
+    # The first part becomes unreadable, which an append behind it must not notice.
+    damaged = glob.glob(f"{path}/first_key=0/last_key=99/*.parquet")
+    for file in damaged:
+        with open(file, "r+b") as f:
+            f.write(b"made-up damage")
+            f.truncate()
+    assert damaged and standing.append_rows(rows(150, 260), path, "k") == 60
+    assert standing.append_rows(rows(150, 260), path, "k") == 0
+    assert standing.append_rows(rows(0, 0), path, "k") == 0
+
+
+def test_a_refresh_replaces_all_tables_at_once(spark, sf0001, monkeypatch):
+    out = run_folder(spark, "t_refresh")
+    with pytest.raises(FileNotFoundError):
+        standing.published(spark, out, "model")
+    first = _rows(jobs.full_refresh(spark, sf0001, out))
+    names = ["videos", "videos_cleaned", "model", "stage_counts"]
+    before = {n: standing.published(spark, out, n).inputFiles() for n in names}
+    # A run that stops half-way leaves the earlier tables in force.
+    with monkeypatch.context() as m:
+        m.setattr(refresh.model_table, "model_dataset", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            jobs.full_refresh(spark, sf0001, out)
+    assert {n: standing.published(spark, out, n).inputFiles() for n in names} == before
+    assert _rows(jobs.full_refresh(spark, sf0001, out)) == first == _rows(standing.published(spark, out, "model"))
+    assert not any(set(standing.published(spark, out, n).inputFiles()) & set(before[n]) for n in names)
+
+
 def test_landings_into_a_named_folder_are_idempotent(spark, sf0001):
     for job in (jobs.land_video_hits, jobs.land_comments, jobs.stream_video_rollup):
         out = run_folder(spark, "t_named")

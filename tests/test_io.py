@@ -70,6 +70,8 @@ def test_payloads_must_be_one_json_object(spark):
     # Made-up payloads, most of them deliberately damaged.
     payloads = {'{"items":[]}': True, ' {"items":[]} \n': True, "": False, "{'items':[]}": False,
                 '{"items":[]} x': False, '{"items":[]},{"a":1}': False, "[1]": False, '{"items":[': False,
+                '{"items":[]}]': False, '{"items":[]}],[{}': False, '{"items":[]},1],[{}': False, "{} {}": False,
+                '{"items":[],"items":[{"id":{"videoId":"v"},"id":{"videoId":"w"}}]}': True, '{"a":"tab\tin text"}': False,
                 '{"items":[{"id":"text"},{"id":{"videoId":"v"}}]}': True}
     rows = spark.createDataFrame([(p,) for p in payloads], "payload string").withColumn(
         "j", pages.parse_payload("payload", pages.SEARCH_PAYLOAD)).select(
@@ -102,3 +104,25 @@ def test_only_text_ids_name_a_video(spark):
         "fetched_at", F.current_timestamp())
     found = [(r.ingest_seq, r.position, r.video_id) for r in search_flatten(pages_).collect()]
     assert sorted(found) == [(150, 0, "17"), (151, 1, "v é")]
+
+
+def test_repeated_keys_and_null_errors(spark):
+    """Made-up pages: one repeats a key, one has an error member without a value."""
+    from pyspark.sql import functions as F
+
+    from shortlens.operators.landing import failed_page_split, search_flatten, stats_flatten
+    from shortlens.operators.validation import validate_landed_pages
+
+    now = F.current_timestamp()
+    search = spark.createDataFrame([
+        (1, '{"etag":1,"etag":2,"items":[{"id":{"videoId":"v"},"snippet":{"title":"t","title":"u"}}]}'),
+        (2, '{"error":null,"items":[]}'), (2, '{"error":null,"items":[]}')], "page_seq long, payload string").withColumn("fetched_at", now)
+    assert [(r.ingest_seq, r.video_id, r.title) for r in search_flatten(search).collect()] == [(50, "v", "u")]
+    stats = spark.createDataFrame([(3, "v", '{"a":1,"a":2,"items":[{"statistics":{"viewCount":"7"}}]}')],
+                                  "page_seq long, video_id string, payload string").withColumn("fetched_at", now)
+    assert [(r.video_id, r.views, r.likes) for r in stats_flatten(stats).collect()] == [("v", 7, 0)]
+    comments = spark.createDataFrame([(4, "v", 200, '{"a":1,"a":2,"items":[]}')],
+                                     "page_seq long, video_id string, status int, payload string").withColumn("fetched_at", now)
+    assert [r.outcome for r in failed_page_split(comments).collect()] == ["usable"]
+    found = {(r.source, r.page_seq): (r.copies, r.verdict, r.n_items) for r in validate_landed_pages(search, stats, comments).collect()}
+    assert found == {("search", 1): (1, "ok", 1), ("search", 2): (2, "error", 0), ("stats", 3): (1, "ok", 1), ("comment", 4): (1, "ok", 0)}

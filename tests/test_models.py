@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from shortlens import jobs
 from shortlens.plans import models, stats
 
 
@@ -112,15 +114,81 @@ def test_exact_quantiles_match_numpy_on_ties_and_spread(spark):
     from shortlens.plans.quantiles import exact_quantiles
 
     rng = np.random.default_rng(11)
-    a = rng.integers(0, 50, size=3000).astype(float)          # many ties
-    b = rng.lognormal(size=3000)                               # spread out
-    df = spark.createDataFrame([(float(x), float(y)) for x, y in zip(a, b)], "a double, b double")
+    columns = {
+        "ties": rng.integers(0, 50, size=3000).astype(float),
+        "spread": rng.lognormal(sigma=9, size=3000),
+        "near": 1 + rng.integers(0, 40, size=3000) * 2.0 ** -52,
+        "wide": np.concatenate([rng.normal(size=2996), [-1.7e308, 1.7e308, -5e-324, 5e-324]]),
+    }
+    df = spark.createDataFrame(list(zip(*(c.tolist() for c in columns.values()))), [*columns])
     probs = [0.0, 0.25, 0.5, 0.9, 1.0]
-    got = exact_quantiles(df, ["a", "b"], probs, accuracy=200)  # coarse sketch, wide brackets
-    for col, arr in (("a", a), ("b", b)):
-        assert got[col] == pytest.approx(np.quantile(arr, probs).tolist(), rel=1e-12)
-    empty = spark.createDataFrame([(None,)], "a double")
-    assert exact_quantiles(empty, ["a"], [0.5]) == {"a": [None]}
+    for buckets, names in ((40, ["ties", "near"]), (1024, [*columns])):
+        got = exact_quantiles(df, names, probs, buckets)
+        for name, values in ((name, columns[name]) for name in names):
+            assert got[name] == pytest.approx(np.quantile(values, probs).tolist(), rel=1e-12), name
+    odd = spark.createDataFrame([(None,), (float("nan"),)], "a double")
+    assert exact_quantiles(odd, ["a"], [0.5]) == {"a": [None]}
+    ends = spark.createDataFrame([(x,) for x in (float("-inf"), 1.0, 2.0, 3.0, float("inf"))], "a double")
+    assert exact_quantiles(ends, ["a"], [0.0, 0.25, 0.5, 1.0]) == {"a": [float("-inf"), 1.0, 2.0, float("inf")]}
+
+
+def test_correlations_respect_nulls_and_small_spreads(spark):
+    rng = np.random.default_rng(5)
+    n = 500
+    views = rng.normal(size=n)
+    x, tiny = views + rng.normal(size=n), 7 + 1e-9 * (views + rng.normal(size=n))
+    gaps = [None if i % 3 == 0 else float(v) for i, v in enumerate(x)]
+    rows = [(float(views[i]) if i % 7 else None, float(x[i]), float(tiny[i]), gaps[i], 4.0, None) for i in range(n)]
+    df = spark.createDataFrame(rows, "views double, x double, tiny double, gaps double, flat double, none double")
+    got = {r.feature: r for r in stats.target_correlation(df, ["x", "tiny", "gaps", "flat", "none"]).collect()}
+    known = np.array([i % 7 != 0 for i in range(n)])
+    for name, values in (("x", x), ("tiny", tiny)):
+        assert got[name].r == pytest.approx(np.corrcoef(values[known], views[known])[0, 1], abs=1e-6)
+        assert got[name].n_pairs == known.sum()
+    both = known & np.array([g is not None for g in gaps])
+    assert got["gaps"].r == pytest.approx(np.corrcoef(x[both], views[both])[0, 1]) and got["gaps"].n_pairs == both.sum()
+    assert (got["flat"].r, got["flat"].n_pairs, got["none"].r, got["none"].n_pairs) == (None, known.sum(), None, 0)
+    assert stats.target_correlation(df.limit(0), ["x"]).first().r is None
+
+
+def test_correlations_of_the_model_table_match_numpy(spark, sf0001):
+    import pandas as pd
+
+    model = pd.DataFrame([r.asDict() for r in jobs.model_dataset(spark, sf0001).collect()])
+    found = jobs.target_correlation(spark, sf0001).collect()
+    assert len(found) == len(model.columns) - 4
+    for r in found:
+        pair = model[[r.feature, "views"]].dropna().astype(float)
+        want = pair[r.feature].corr(pair["views"]) if pair[r.feature].nunique() > 1 else None
+        assert r.n_pairs == len(pair)
+        assert r.r == (None if want is None else pytest.approx(want, abs=1e-9)), r.feature
+
+
+def test_distinct_counts_of_long_and_short_texts(spark):
+    texts = ["a" * 31, "a" * 32, "a" * 33, "a" * 33, "", None, "ß" * 16, "é"]
+    df = spark.createDataFrame([(t, float("nan")) for t in texts], "t string, x double")
+    assert {tuple(r) for r in stats.data_check(df).collect()} == {("t", 8, 1, 6), ("x", 8, 8, 0)}
+
+
+def test_forest_job_scores_the_held_out_videos(spark, sf0001):
+    split = {r.split: r.n for r in jobs.train_test_split(spark, sf0001).groupBy("split").agg(F.count("*").alias("n")).collect()}
+    scores = jobs.random_forest_views(spark, sf0001).first()
+    assert (scores.n_train, scores.n_test) == (split["train"], split["test"])
+    assert scores.r2 <= 1 and 0 <= scores.mae <= scores.rmse
+    actual = [r.actual for r in jobs.predict_views(spark, sf0001).collect()]
+    assert scores.r2 == pytest.approx(1 - scores.rmse ** 2 / np.var(actual), abs=1e-9)
+
+
+def test_catalog_describes_every_column_of_the_model_table(spark, sf0001):
+    model = [r.asDict() for r in jobs.model_dataset(spark, sf0001).collect()]
+    found = {r[0]: r.asDict() for r in jobs.feature_catalog(spark, sf0001).collect()}
+    assert list(found) and set(found) == set(model[0])
+    for name, row in found.items():
+        values = [r[name] for r in model if r[name] is not None]
+        assert row["n_rows"] == len(model)
+        if not isinstance(values[0], str):
+            assert (row["min_value"], row["max_value"]) == (pytest.approx(min(values)), pytest.approx(max(values)))
+
 
 
 def test_view_drivers_and_predictions_match_numpy(spark, sf0001):
