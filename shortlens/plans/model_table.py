@@ -133,7 +133,7 @@ def named_columns(state: FeatureState) -> dict[str, str]:
     for prefix, values in (("tag", state.tags), ("keyword", state.vocabulary)):
         for i, v in enumerate(values, start=1):
             name = f"{prefix}_{v}"
-            if name.lower() in taken:
+            while name.lower() in taken:
                 name = f"{name}__{i}"
             taken.add(name.lower())
             out[f"{prefix}_{i:02d}"] = name

@@ -122,3 +122,9 @@ def test_full_refresh_equals_model_of_landed_tables(spark, sf0001):
                                         tables.stop_words(spark, sf0001))
     assert got.columns == want.columns
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_published_names_never_repeat():
+    state = model_table.FeatureState(tags=["a__3", "A", "a", "num"], vocabulary=["x"])
+    names = model_table.named_columns(state)
+    assert len({n.lower() for n in names.values()} | {"tag_num"}) == len(names) + 1
