@@ -14,6 +14,7 @@ from shortlens.operators import features as FE
 
 RELATIVE_SD = 0.01          # HyperLogLog++ relative standard deviation
 QUANTILE_ACCURACY = 10_000  # rank error of about n / 10,000
+TRACKED_TAGS = 10_000       # tags that the sketch of one task holds
 
 
 def approx_distinct_counts(videos: DataFrame, comments: DataFrame) -> DataFrame:
@@ -32,13 +33,16 @@ def approx_distinct_counts(videos: DataFrame, comments: DataFrame) -> DataFrame:
 
 
 def approx_top_tags(videos: DataFrame, support: float = 0.0075) -> DataFrame:
-    """Tags whose count is at least ``support`` of all tag occurrences.
-    Counts are combined map-side per task (memory bounded by the distinct
-    tags of one task), and only tags above the threshold are returned."""
+    """Tags that make up about ``support`` of all tag occurrences or more.
+
+    One pass with a frequent-items sketch: every task keeps at most
+    ``TRACKED_TAGS`` tags however many there are, and an estimate is off by
+    less than 0.05% of all occurrences."""
     tags = videos.where(F.col("title").isNotNull()).select(F.explode(X.hashtags("title")).alias("tag"))
-    counts = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("n_est"))
-    total = tags.count()
-    return counts.where(F.col("n_est") >= F.lit(total * support)).select("tag", "n_est")
+    most = int(2 / support)   # more tags than this cannot reach the support
+    sketch = tags.agg(F.expr(f"approx_top_k(tag, {most}, {TRACKED_TAGS})").alias("top"), F.count(F.lit(1)).alias("total"))
+    return (sketch.select("total", F.inline("top"))
+            .where(F.col("count") >= F.col("total") * F.lit(support)).select(F.col("item").alias("tag"), F.col("count").alias("n_est")))
 
 
 def approx_like_rate_quantiles(videos: DataFrame) -> DataFrame:

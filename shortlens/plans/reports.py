@@ -381,19 +381,25 @@ def channel_sentiment(cleaned: DataFrame) -> DataFrame:
 def hot_video_comment_share(comments: DataFrame) -> DataFrame:
     """Videos ranked by stored comments, with the share of all comments they
     hold, and the share that would stay if every video kept at most as many
-    as this one.  Running sums go over the distinct counts, not the videos."""
-    videos = comments.groupBy("video_id").agg(F.count(F.lit(1)).alias("n_comments"))
-    better = W.orderBy(F.desc("n_comments")).rowsBetween(W.unboundedPreceding, -1)
-    counts = videos.groupBy("n_comments").agg(F.count(F.lit(1)).alias("n_videos"))
+    as this one.
+
+    Videos with the same count are numbered by the first letters of their id,
+    as most videos may share a small count.  Running sums go over these groups,
+    not over the videos."""
+    videos = comments.groupBy("video_id").agg(F.count(F.lit(1)).alias("n_comments")).withColumn(
+        "letters", F.substring("video_id", 1, 2))
+    better = W.orderBy(F.desc("n_comments"), "letters").rowsBetween(W.unboundedPreceding, -1)
+    counts = videos.groupBy("n_comments", "letters").agg(F.count(F.lit(1)).alias("n_videos"))
     rows = F.col("n_comments") * F.col("n_videos")
     none = F.lit(0)
     counts = counts.select(
-        F.col("n_comments").alias("n"), "n_videos",
+        F.col("n_comments").alias("n"), F.col("letters").alias("group"), "n_videos",
         F.coalesce(F.sum("n_videos").over(better), none).alias("videos_before"),
         F.coalesce(F.sum(rows).over(better), none).alias("rows_before"),
         F.sum(rows).over(W.partitionBy()).alias("total"))
-    place = F.row_number().over(W.partitionBy("n_comments").orderBy("video_id"))
-    ranked = videos.withColumn("place", place).join(counts, F.col("n_comments") == F.col("n"))
+    place = F.row_number().over(W.partitionBy("n_comments", "letters").orderBy("video_id"))
+    ranked = videos.withColumn("place", place).join(
+        counts, (F.col("n_comments") == F.col("n")) & (F.col("letters") == F.col("group")))
     kept = (F.col("total") - F.col("rows_before") + F.col("n") * F.col("videos_before"))
     return ranked.select(
         (F.col("videos_before") + F.col("place")).alias("rank"), "video_id", "n_comments",
