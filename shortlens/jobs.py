@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from shortlens.operators import cleaning, features, landing, rollup, sentiment, validation
 from shortlens.plans import (
-    approx, crawl, datasets, forecast, model_table, models, refresh, reports, stats,
+    approx, crawl, datasets, forecast, history, model_table, models, pasted, refresh, reports, selection, stats, study,
+    upkeep,
 )
 from shortlens.streaming import jobs as streams
 from shortlens.streaming import landing as stream_landing
@@ -636,3 +637,43 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = model_table.prepare(_cleaned(spark, data_dir), tables.stop_words(spark, data_dir))
     return forecast.forecast_backtest(datasets.write_stage(
         prepared, run_folder(spark, "forecast_backtest"), "prepared"))
+
+
+def refresh_statistics(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Give stored videos the counters of newly landed lookups and delete those
+    no longer served.  The tables of ``out`` are replaced together; read them
+    with ``standing.published``."""
+    return upkeep.refresh_collections(tables.stats_pages(spark, data_dir), _stored(spark, data_dir),
+                                      out or run_folder(spark, "refresh_statistics"))
+
+
+def video_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Merge the stored hits into the history table of ``out``."""
+    return history.merge_history(tables.videos(spark, data_dir), out or run_folder(spark, "video_history"))
+
+
+def pasted_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the comments, write those pasted under several videos to a
+    quarantine table, and compare each video's mean with and without them."""
+    folder = run_folder(spark, "pasted_comments")
+    marked = datasets.write_stage(pasted.mark_pasted(score_comments(spark, data_dir)), folder, "marked_comments")
+    datasets.write_stage(marked.where("pasted"), folder, "quarantine")
+    return pasted.pasted_shift(marked)
+
+
+# --- the study and the choice of models ---------------------------------------------
+
+def feature_group_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    train, test, features, _ = _training(spark, data_dir, "feature_group_value")
+    return selection.feature_group_value(train, test, features)
+
+
+def choose_views_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    train, test, features, folder = _training(spark, data_dir, "choose_views_model")
+    return selection.choose_model(spark, train, test, features, folder)
+
+
+def run_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From landed pages to findings: all tables, both models, all analyses."""
+    words = (tables.lexicon(spark, data_dir), tables.modifiers(spark, data_dir), tables.stop_words(spark, data_dir))
+    return study.run_study(spark, _pages(spark, data_dir), words, run_folder(spark, "run_study"))

@@ -28,12 +28,16 @@ TARGET_DERIVED = ("like_rate", "comment_rate", "duration_segment_enc")
 INTERCEPT = "(intercept)"
 
 
+def split_hash(video_id: str = "video_id", seed: int = SEED) -> Column:
+    """First 32 bits of md5('<seed>:<id>') as a number."""
+    return F.conv(F.substring(F.md5(F.concat(F.lit(f"{seed}:"), F.col(video_id))), 1, 8), 16, 10).cast("long")
+
+
 def split_label(video_id: str = "video_id", seed: int = SEED,
                 test_fraction: float = TEST_FRACTION) -> Column:
-    """'test' when the first 32 bits of md5('<seed>:<id>') fall below the
-    test fraction of 2^32, else 'train'; the same id always lands alike."""
-    h = F.conv(F.substring(F.md5(F.concat(F.lit(f"{seed}:"), F.col(video_id))), 1, 8), 16, 10)
-    return F.when(h.cast("double") < F.lit(test_fraction * 2.0 ** 32), F.lit("test")) \
+    """'test' when the hash falls below the test fraction of 2^32, else
+    'train'; the same id always lands alike."""
+    return F.when(split_hash(video_id, seed).cast("double") < F.lit(test_fraction * 2.0 ** 32), F.lit("test")) \
         .otherwise(F.lit("train"))
 
 
@@ -87,19 +91,22 @@ def fit_ols(train: DataFrame, features: list[str]) -> LinearModel:
     if not features:
         first = train.agg(F.count(F.lit(1)).alias("n"), F.avg(TARGET).alias("my")).first()
         return LinearModel([], [], first["my"])
-    m = joint_moments(train, [*features, TARGET])
+    return solve(joint_moments(train, [*features, TARGET]), features)
+
+
+def solve(m: Moments, features: list[str]) -> LinearModel:
+    """Least squares of the last column of ``m`` on some of the others."""
+    slopes = dict.fromkeys(features)
     if not m.n:
-        return LinearModel(features, [None] * len(features), None, m)
-    used = np.flatnonzero(~m.constant[:-1])
-    coefs: list = [None] * len(features)
-    my = float(m.mean[-1])
-    if not len(used):
-        return LinearModel(features, coefs, my, m)
-    cols = [*used, len(features)]
-    beta = minimum_norm_fit(m.corr[np.ix_(cols, cols)], m.sd[cols])
-    for i, b in zip(used, beta):
-        coefs[i] = float(b)
-    return LinearModel(features, coefs, float(my - beta @ m.mean[used]), m)
+        return LinearModel(features, list(slopes.values()), None, m)
+    used = [i for i, c in enumerate(m.columns[:-1]) if c in slopes and not m.constant[i]]
+    intercept = float(m.mean[-1])
+    if used:
+        cols = [*used, len(m.columns) - 1]
+        beta = minimum_norm_fit(m.corr[np.ix_(cols, cols)], m.sd[cols])
+        slopes.update((m.columns[i], float(b)) for i, b in zip(used, beta))
+        intercept -= float(beta @ m.mean[used])
+    return LinearModel(features, list(slopes.values()), intercept, m)
 
 
 def predict(model: LinearModel, df: DataFrame) -> Column:

@@ -78,6 +78,10 @@ def publish(spark: SparkSession, folder: str, version: str) -> None:
     fs.create(jvm.org.apache.hadoop.fs.Path(f"{folder}/{PUBLISHED}/{number:010d}.{name}"), False).close()
 
 
+def is_published(spark: SparkSession, folder: str) -> bool:
+    return bool(_marks(spark, folder)[0])
+
+
 def published(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The ``table`` of the version that was published last."""
     marks, _, _ = _marks(spark, folder)

@@ -6,7 +6,7 @@ import pytest
 
 from shortlens import jobs
 from shortlens.operators import cleaning, features, landing, rollup, validation
-from shortlens.plans import crawl, datasets, model_table, models, reports
+from shortlens.plans import crawl, datasets, history, model_table, models, reports, upkeep
 from shortlens.streaming import jobs as stream_jobs
 
 from .compare import assert_same
@@ -61,6 +61,8 @@ CASES = {
     "stream_tag_trends": (jobs.stream_tag_trends, stream_jobs.TAG_TRENDS_SQL),
     "stream_land_comments": (jobs.stream_land_comments, landing.LAND_COMMENTS_SQL),
     "crawl_worklist": (jobs.crawl_worklist, crawl.CRAWL_WORKLIST_SQL),
+    "refresh_statistics": (jobs.refresh_statistics, upkeep.REFRESH_STATISTICS_SQL),
+    "video_history": (jobs.video_history, history.VIDEO_HISTORY_SQL),
     "resume_after_stop": (jobs.resume_after_stop, landing.LAND_COMMENTS_SQL),
 }
 
