@@ -7,14 +7,17 @@ word pairs of a passage, so one passage can declare several licences.  They
 learn from declarations, standard notices, full licence texts, and sentences
 that only mention a licence; part is held back to calibrate how sure each must
 be.  A prediction counts only if the passage also holds a name of the licence,
-or most of a piece of its notices or text.  All steps are DataFrame operations
-inside the JVM.
+or most of a piece of its notices or text.  One more classifier, calibrated like
+the others, tells declarations of any other licence, which are reported as
+unknown.  What a clause says not to apply is left out before words are read.
+All steps are DataFrame operations inside the JVM.
 """
 
 from __future__ import annotations
 
 import json
 from itertools import permutations
+from multiprocessing.pool import ThreadPool
 from pathlib import Path
 
 from pyspark.ml import PipelineModel
@@ -29,6 +32,7 @@ from shortlens.llm.common import read_table, written
 CONFIRMED_FROM = 0.75  # share of the words and pairs of a template that a passage must hold
 PIECE = 30             # words of a template at most
 PASSAGE = 2 * PIECE    # words of a passage; one starts every PIECE words, so each template fits into one
+FITS_AT_ONCE = 4
 TEXTS = Path(__file__).with_name("licences")  # full texts, one file a family
 
 # Short declarations by licence family.
@@ -49,6 +53,10 @@ DECLARATIONS = {
         "This work is licensed under the GNU General Public License, version 2.",
         "Released under the GNU General Public License version 2.", "Licensed under the GPL version 2.",
         "SPDX-License-Identifier: GPL-2.0", "Distributed under the terms of the GNU GPL v2."),
+    "AGPL-3.0": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "Released under the GNU Affero General Public License version 3.", "Licensed under the AGPL version 3.",
+        "SPDX-License-Identifier: AGPL-3.0", "Distributed under the terms of the GNU AGPL v3."),
     "LGPL": (
         "Licensed under the GNU Lesser General Public License.", "Released under the LGPL.",
         "Distributed under the GNU Lesser General Public License version 2.1.",
@@ -94,6 +102,11 @@ OTHER_SENTENCES = (
     "The domain name expired in March.", "Free of charge, the museum opens on Monday.",
     "Der Führerschein wurde gestern verlängert.", "Le musée est ouvert au public le dimanche.",
     "La biblioteca está abierta los domingos.", "Under the terms of the deal both sides withdrew.",
+    "All rights reserved for members are listed in the statute.", "All rights reserved to the states remain with them.",
+    "The lawyer explained all rights reserved for tenants.", "All rights reserved for guests end at noon.",
+    "All rights reserved for children must be respected.", "She studied at MIT and renewed her driving license there.",
+    "The MIT students were released early.", "The trade was licensed under an old city law.",
+    "Doctors are licensed under state rules.", "The film was released under a new title.",
 )
 # Names that declarations give the licences.
 NAMES = {
@@ -104,6 +117,8 @@ NAMES = {
                 "GPL version 3", "GPL v3", "GPLv3", "GPL-3", "GPL-3.0", "GPL-3.0-or-later", "GPL-3.0-only", "GPLv3+"),
     "GPL-2.0": ("GNU General Public License version 2", "GNU General Public License v2.0", "GNU GPL version 2",
                 "GPL version 2", "GPL v2", "GPLv2", "GPL-2", "GPL-2.0", "GPL-2.0-or-later", "GPL-2.0-only", "GPLv2+"),
+    "AGPL-3.0": ("GNU Affero General Public License", "GNU Affero General Public License version 3", "GNU AGPL version 3",
+                 "AGPL version 3", "AGPL v3", "AGPLv3", "AGPL", "AGPL-3.0", "AGPL-3.0-or-later", "AGPL-3.0-only", "AGPLv3+"),
     "LGPL": ("GNU Lesser General Public License", "GNU Library General Public License", "LGPL", "LGPLv3", "LGPLv2.1",
              "LGPL-2.1", "LGPL-3.0", "LGPL-2.1-or-later", "LGPL-3.0-or-later"),
     "BSD": ("BSD License", "BSD 3-Clause License", "BSD 2-Clause License", "3-clause BSD license", "BSD-3-Clause",
@@ -119,6 +134,15 @@ NAMES = {
     "public domain": ("public domain", "CC0", "CC0 1.0", "CC0-1.0", "Creative Commons Zero", "Unlicense"),
     "all rights reserved": ("All rights reserved",),
 }
+# Names so short that they count only beside one of LICENCE_WORDS.
+SHORT_NAMES = {"MIT": ("MIT", "Expat"), "Apache-2.0": ("Apache 2.0", "Apache2"), "BSD": ("BSD",)}
+LICENCE_WORDS = ("license", "licence", "licensed", "licenced", "licenses", "spdx-license-identifier")
+# Licences outside the families; the last four are held back to calibrate.
+UNKNOWN = "unknown"
+OTHER_NAMES = ("Public License", "Community License", "Open Source License", "Eclipse Public License 2.0", "EPL-2.0", "Common Development and Distribution License", "CDDL-1.0", "ISC License",
+               "zlib License", "Boost Software License 1.0", "Artistic License 2.0", "SIL Open Font License", "PostgreSQL License",
+               "Acme Community License", "Server Side Public License", "Microsoft Public License", "Python Software Foundation License",
+               "European Union Public Licence 1.2", "Example Source License", "Academic Free License 3.0", "BSL-1.1")
 NOTICES = {
     "Apache-2.0": (
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
@@ -131,6 +155,10 @@ NOTICES = {
         "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
         "option) any later version.",),
+    "AGPL-3.0": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+        "option) any later version.",),
     "LGPL": (
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
         "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or "
@@ -150,23 +178,31 @@ NOTICES = {
 # What declares a licence, and what only mentions it; the last two of each are
 # held back to calibrate.
 DECLARING = ("Licensed under the {}.", "Released under {}.", "This project is distributed under the terms of the {}.",
-             "License: {}", "SPDX-License-Identifier: {}", "The code is available under the {}.",
+             "License: {}", "Licence: {}", "SPDX-License-Identifier: {}", "The code is available under the {}.",
              "Use of this source code is governed by a {} that can be found in the LICENSE file.", "{} licensed.",
              "This software is covered by the {}; see the file LICENSE.", "You may use this work under the {}.")
 MENTIONING = ("{}", "A lecture compared the {} with older texts.", "She wrote a book about the history of the {}.",
               "Critics say that the {} is too long.", "Who wrote the {}, and when?", "The {} was discussed at the meeting.",
               "Many readers find the {} hard to understand.", "The article explains what the {} means.")
+# What a declaration of an unnamed licence holds at least.
+DECLARING_WORDS = ("licensed under", "released under license", "released under licence", "distributed under license",
+                   "available under license", "covered by license", "license:", "licence:", "SPDX-License-Identifier", "use under license")
+NEGATED = (r"(?i)(?:\b(?:not|never|no longer)|n't)\s+(?:\w+\s+){0,2}?(?:licen[cs]ed?|released?|available|distributed?|covered|published?)"
+           r"(?:\s+\w+){0,3}?\s+(?:under|by)\b[^.;,]*")
 STOP_WORDS = ("a an and are at in into is it may not of on or the this to was with you").split()
-# Every template has one of these; paragraphs without any are not read further.
+# Words of licensing.  Every template has one of them, and a passage without any
+# declares nothing.
 HINTS = (r"(?i)licen[cs]|copyright|copies|permi|distribut|warrant|software|gpl|apache|mozilla|mpl|bsd|spdx|cc.?by|cc0"
-         r"|creative commons|public domain|rights|rechte|droits|derechos")
-FAMILIES = tuple(DECLARATIONS)
+         r"|creative\W+commons|public\W+domain|rights|rechte|droits|derechos|object\W+code|source\W+code|executable"
+         r"|derivative|combined\W+work|negligen|contributor|applicable\W+law|recipient|waiver|convey|interface|librar|legal"
+         r"|purpose|program|regardless")
+FAMILIES = (*DECLARATIONS, UNKNOWN)
 
 
 def words_of(text: Column) -> Column:
-    """Lower-case words without function words, cut at white space, some
-    punctuation, comment marks, and full stops that end a word."""
-    words = F.split(F.lower(text), r"""(?:[\s,;:()"'`/*#<>]|\.(?=\s|$))+""")
+    """Lower-case words without function words and negated clauses, cut at white
+    space, some punctuation, comment marks, and full stops that end a word."""
+    words = F.split(F.lower(F.regexp_replace(text, NEGATED, " ")), r"""(?:[\s,;:()"'`/*#<>]|\.(?=\s|$))+""")
     return F.filter(words, lambda w: ~w.isin("", *STOP_WORDS))
 
 
@@ -190,30 +226,50 @@ def _examples(spark: SparkSession) -> DataFrame:
     ``families`` (null if it is no template).  Pieces that the full texts of
     several families share declare none of them and are left out."""
     rows = []
-    add = lambda text, families, part=0, needed=None, whole=False: rows.append(
-        {"text": text, "families": families, "part": part, "needed": needed, "whole": whole})
-    for family in FAMILIES:
+    add = lambda text, families, part=0, needed=None, whole=False, pairs=True: rows.append(
+        {"text": text, "families": families, "part": part, "needed": needed, "whole": whole, "pairs": pairs})
+
+    def add_sentences(name, family, held_back=False):
+        for frames, families in ((DECLARING, [family]), (MENTIONING, [])):
+            for i, frame in enumerate(frames):
+                add(frame.format(name), families, int(held_back or i >= len(frames) - 2))
+
+    def identifier(family):
+        return SHORT_NAMES[family][0] if family in ("MIT", "BSD") else next(
+            (n for n in NAMES[family] if "-" in n and " " not in n), NAMES[family][0])
+
+    for i, name in enumerate(OTHER_NAMES):
+        add_sentences(name, UNKNOWN, i >= len(OTHER_NAMES) - 4)
+    for text in DECLARING_WORDS:
+        add(text, [UNKNOWN], None, 1.0, pairs=False)
+    for family, names in SHORT_NAMES.items():
+        for name in names:
+            add_sentences(name, family)
+            for word in LICENCE_WORDS:
+                add(f"{name} {word}", [family], None, 1.0, pairs=False)
+    for family in DECLARATIONS:
         for name in NAMES[family]:
             add(name, [family], None, 1.0)
-            for frames, families in ((DECLARING, [family]), (MENTIONING, [])):
-                if family != "all rights reserved":
-                    for i, frame in enumerate(frames):
-                        add(frame.format(name), families, int(i >= len(frames) - 2))
+            if family != "all rights reserved":
+                add_sentences(name, family)
         for i, text in enumerate((*DECLARATIONS[family], *NOTICES.get(family, ()))):
             add(text, [family], int(i == 1), CONFIRMED_FROM)
         if (file := TEXTS / f"{family}.txt").exists():
             add(file.read_text(encoding="utf-8"), [family], 0, CONFIRMED_FROM, True)
-    for first, second in permutations(FAMILIES[:-1], 2):
+    for first, second in permutations([f for f in DECLARATIONS if f != "all rights reserved"], 2):
         for frame in ("Licensed under the {} or the {}.", "Licensed under either of {} or {} at your option."):
             add(frame.format(NAMES[first][0], NAMES[second][0]), [first, second])
+        for frame in ("Dual licensed under {} or {}.", "License: {} OR {}"):
+            add(frame.format(identifier(first), identifier(second)), [first, second])
         add(f"The {NAMES[first][0]} and the {NAMES[second][0]} differ in length.", [])
     for i, text in enumerate(OTHER_SENTENCES):
         add(text, [], int(i % 5 == 4))
-    kind = "array<struct<text: string, families: array<string>, part: int, needed: double, whole: boolean>>"
+    kind = "array<struct<text: string, families: array<string>, part: int, needed: double, whole: boolean, pairs: boolean>>"
     texts = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), kind)))
-    pieces = texts.select("families", "part", "needed", "whole", F.explode(
+    pieces = texts.select("families", "part", "needed", "whole", "pairs", F.explode(
         pieces_of(words_of(F.col("text")), PIECE)).alias("words")).where(F.size("words") > 0).select(
-        "families", "part", "needed", "whole", word_grams(F.col("words")).alias("grams"),
+        "families", "part", "needed", "whole", F.when(F.col("pairs"), word_grams(F.col("words"))).otherwise(
+            F.array_distinct("words")).alias("grams"),
         F.concat_ws(" ", "words").rlike(HINTS).alias("hinted"))
     texts = pieces.where("whole").groupBy(F.col("families").alias("others")).agg(
         F.array_distinct(F.flatten(F.collect_list("grams"))).alias("text_grams"))
@@ -235,11 +291,13 @@ def train_licence_model(examples: DataFrame) -> tuple[PipelineModel, dict[str, f
                                       for family in FAMILIES))
     counter = CountVectorizer(inputCol="grams", outputCol="features", binary=True, minDF=1.0).fit(labelled)
     training = counter.transform(labelled.where("part = 0")).coalesce(1).cache()
-    stages = [counter, *(LogisticRegression(
+    training.count()
+    learners = [LogisticRegression(
         labelCol=f"is_{_chance(family)}", probabilityCol=_chance(family), predictionCol="", rawPredictionCol="",
-        maxIter=50, regParam=0.0005, family="binomial").fit(training) for family in FAMILIES)]
+        maxIter=50, regParam=0.0005, family="binomial") for family in FAMILIES]
+    with ThreadPool(FITS_AT_ONCE) as pool:
+        model = PipelineModel([counter, *pool.map(lambda learner: learner.fit(training), learners, chunksize=1)])
     training.unpersist()
-    model = PipelineModel(stages)
     tested = model.transform(labelled.where("part = 1"))
     sums = []
     for family in FAMILIES:
@@ -253,7 +311,7 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     """Licence declarations in every row of ``docs``.
 
     Returns ``doc_id``, ``licences`` (the families found, in alphabetical
-    order, an empty list if none), ``n_declarations`` (paragraphs that declare
+    order, ``unknown`` for any other, an empty list if none), ``n_declarations`` (paragraphs that declare
     one) and ``least_chance`` (the probability of the least sure declaration,
     else null).  A null text declares nothing.  Repeated rows give repeated
     results; columns other than ``doc_id`` and ``text`` are ignored."""
@@ -275,7 +333,11 @@ def scan_licences(docs: DataFrame) -> DataFrame:
         F.col("families")[0].alias("licence")).agg(F.collect_set(F.struct("needed", "grams")).alias("templates"))
     holds = F.exists("templates", lambda t: F.size(F.array_intersect("grams", t.grams)) >= t.needed * F.size(t.grams))
     confirmed = predicted.join(F.broadcast(templates), "licence").where(holds)
-    found = confirmed.groupBy("key", "licence", "paragraph").agg(F.max("chance").alias("chance")).groupBy("key").agg(
+    families = confirmed.groupBy("key", "paragraph", "licence").agg(F.max("chance").alias("chance")).groupBy(
+        "key", "paragraph").agg(F.collect_list(F.struct("licence", "chance")).alias("all"))
+    # A paragraph is unknown only if it declares no licence that is known.
+    known = F.filter("all", lambda x: x.licence != UNKNOWN)
+    found = families.select("key", "paragraph", F.inline(F.when(F.size(known) > 0, known).otherwise(F.col("all")))).groupBy("key").agg(
         F.sort_array(F.collect_set("licence")).alias("licences"),
         F.count_distinct("paragraph").alias("n_declarations"), F.min("chance").alias("least_chance"))
     return docs.select("doc_id", key.alias("key")).join(found, "key", "left").select(

@@ -335,3 +335,22 @@ def test_one_sentence_can_declare_two_licences(spark):
              "word " * 500 + "Released under the MIT License. " + "word " * 90 + "Licensed under the Apache License 2.0."]
     found = licence_scan.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     assert [r["licences"] for r in found.collect()] == [["Apache-2.0", "MIT"]] * 2
+
+
+def test_short_negated_and_other_licences(spark):
+    """Made-up declarations."""
+    texts = {
+        "License: MIT": ["MIT"], "MIT licensed": ["MIT"], "Dual licensed under MIT or Apache-2.0.": ["Apache-2.0", "MIT"],
+        "This project is not licensed under the MIT License.": [],
+        "This isn't released under the GPL v3; it is licensed under the BSD license.": ["BSD"],
+        "This tool is licensed under the GNU Affero General Public License version 3.": ["AGPL-3.0"],
+        "All rights reserved for students must be protected by the school.": [],
+        "Licensed under the Eclipse Public License, version 1.0.": ["unknown"],
+        "She got a license to practice medicine at MIT in 1990.": []}
+    found = licence_scan.scan_licences(spark.createDataFrame([(t, t) for t in texts], "doc_id string, text string"))
+    assert {r["doc_id"]: r["licences"] for r in found.collect()} == texts
+
+
+def test_every_licence_template_has_a_word_of_licensing(spark):
+    examples = licence_scan._examples(spark)
+    assert [r["grams"] for r in examples.where("needed is not null and not hinted").collect()] == []
