@@ -193,7 +193,7 @@ STOP_WORDS = ("a an and are at in into is it may not of on or the this to was wi
 # Words of licensing.  Every template has one of them, and a passage without any
 # declares nothing.
 HINTS = (r"(?i)licen[cs]|copyright|copies|permi|distribut|warrant|software|gpl|apache|mozilla|mpl|bsd|spdx|cc.?by|cc0"
-         r"|creative\W+commons|public\W+domain|rights|rechte|droits|derechos|object\W+code|source\W+code|executable"
+         r"|creative\W+commons|public\W+domain|rights|rechte|droits|derechos|object\W+code|source\W+code|corresponding\W+source|executable"
          r"|derivative|combined\W+work|negligen|contributor|applicable\W+law|recipient|waiver|convey|interface|librar|legal"
          r"|purpose|program|regardless")
 FAMILIES = (*DECLARATIONS, UNKNOWN)
