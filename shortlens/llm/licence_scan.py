@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import json
 from itertools import permutations
-from multiprocessing.pool import ThreadPool
 from pathlib import Path
 
 from pyspark.ml import PipelineModel
@@ -32,7 +31,6 @@ from shortlens.llm.common import read_table, written
 CONFIRMED_FROM = 0.75  # share of the words and pairs of a template that a passage must hold
 PIECE = 30             # words of a template at most
 PASSAGE = 2 * PIECE    # words of a passage; one starts every PIECE words, so each template fits into one
-FITS_AT_ONCE = 4
 TEXTS = Path(__file__).with_name("licences")  # full texts, one file a family
 
 # Short declarations by licence family.
@@ -139,7 +137,8 @@ SHORT_NAMES = {"MIT": ("MIT", "Expat"), "Apache-2.0": ("Apache 2.0", "Apache2"),
 LICENCE_WORDS = ("license", "licence", "licensed", "licenced", "licenses", "spdx-license-identifier")
 # Licences outside the families; the last four are held back to calibrate.
 UNKNOWN = "unknown"
-OTHER_NAMES = ("Public License", "Community License", "Open Source License", "Eclipse Public License 2.0", "EPL-2.0", "Common Development and Distribution License", "CDDL-1.0", "ISC License",
+OTHER_NAMES = ("Public License", "Community License", "Open Source License", "Eclipse Public License 2.0", "EPL-2.0",
+               "Common Development and Distribution License", "CDDL-1.0", "ISC License",
                "zlib License", "Boost Software License 1.0", "Artistic License 2.0", "SIL Open Font License", "PostgreSQL License",
                "Acme Community License", "Server Side Public License", "Microsoft Public License", "Python Software Foundation License",
                "European Union Public Licence 1.2", "Example Source License", "Academic Free License 3.0", "BSL-1.1")
@@ -193,9 +192,10 @@ STOP_WORDS = ("a an and are at in into is it may not of on or the this to was wi
 # Words of licensing.  Every template has one of them, and a passage without any
 # declares nothing.
 HINTS = (r"(?i)licen[cs]|copyright|copies|permi|distribut|warrant|software|gpl|apache|mozilla|mpl|bsd|spdx|cc.?by|cc0"
-         r"|creative\W+commons|public\W+domain|rights|rechte|droits|derechos|object\W+code|source\W+code|corresponding\W+source|executable"
-         r"|derivative|combined\W+work|negligen|contributor|applicable\W+law|recipient|waiver|convey|interface|librar|legal"
-         r"|purpose|program|regardless")
+         r"|creative\W+commons|public\W+domain|rights|rechte|droits|derechos|(?:object|source)\W+code|corresponding\W+source"
+         r"|executable|derivative|combined\W+work|negligen|contributor|applicable\W+law|recipient|waiver|convey|tangible"
+         r"|legal\W+notices|normally\W+used|non-consumer|good\W+faith|identifiable|object\W+file|shared\W+librar"
+         r"|constitute|well-defined|linked\W+directly|interface-compatible|permanent\W+authorization")
 FAMILIES = (*DECLARATIONS, UNKNOWN)
 
 
@@ -291,13 +291,11 @@ def train_licence_model(examples: DataFrame) -> tuple[PipelineModel, dict[str, f
                                       for family in FAMILIES))
     counter = CountVectorizer(inputCol="grams", outputCol="features", binary=True, minDF=1.0).fit(labelled)
     training = counter.transform(labelled.where("part = 0")).coalesce(1).cache()
-    training.count()
-    learners = [LogisticRegression(
+    stages = [counter, *(LogisticRegression(
         labelCol=f"is_{_chance(family)}", probabilityCol=_chance(family), predictionCol="", rawPredictionCol="",
-        maxIter=50, regParam=0.0005, family="binomial") for family in FAMILIES]
-    with ThreadPool(FITS_AT_ONCE) as pool:
-        model = PipelineModel([counter, *pool.map(lambda learner: learner.fit(training), learners, chunksize=1)])
+        maxIter=50, regParam=0.0005, family="binomial").fit(training) for family in FAMILIES)]
     training.unpersist()
+    model = PipelineModel(stages)
     tested = model.transform(labelled.where("part = 1"))
     sums = []
     for family in FAMILIES:
