@@ -1,16 +1,18 @@
 """Score stored comments with the lexicon-based compound sentiment.
 
-Batch scoring explodes each comment into its tokens, looks every token up in
-the word table with a hash join and regroups the tokens of a comment into an
-ordered array that the scoring expression walks.  The comments are first
-hash-partitioned by their key, so the explode, the join (broadcast, when the
-word table is within ``max_lookup_words``) and the regrouping all run inside
-that one partitioning: one shuffle of the comment rows, none of the tokens.
+A word table of up to ``max_lookup_words`` rows becomes part of the scoring
+expression, so every comment is scored where it is read and no comment text is
+shuffled.  With a larger word table each comment is exploded into its tokens,
+which are joined to the table and regrouped inside one hash partitioning of the
+comments.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+import zlib
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortlens.functions import sentiment as S
@@ -33,8 +35,31 @@ def word_table(lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
             .join(modifiers.select(F.col("token").alias("low"), "kind"), "low", "full"))
 
 
-def within_bound(df: DataFrame, bound: int) -> bool:
-    return df.limit(bound + 1).count() <= bound
+def lookup_buckets(words: list) -> list[list[dict]]:
+    """The rows of a word table dealt by the checksum of their word, about one
+    to a bucket, so that a lookup does not slow down as the table grows."""
+    buckets: list[list[dict]] = [[] for _ in range(len(words) + 1)]
+    for row in words:
+        if row["low"] is not None:
+            buckets[zlib.crc32(row["low"].encode()) % len(buckets)].append(row.asDict())
+    return buckets
+
+
+def looked_up(tokens: Column, words: list) -> Column:
+    """The tokens with their capitals flag and their entry in ``words``."""
+    buckets = lookup_buckets(words)
+    table = F.from_json(F.lit(json.dumps(buckets)), "array<array<struct<low string, val double, kind string>>>")
+
+    def entry(low: Column) -> Column:
+        bucket = F.get(table, (F.crc32(low.cast("binary")) % len(buckets)).cast("int"))
+        return F.get(F.filter(bucket, lambda w: w["low"] == low), F.lit(0))
+
+    lowered = F.transform(tokens, lambda t: F.struct(t.alias("tok"), F.lower(t).alias("low")))
+    found = F.transform(lowered, lambda t: F.struct(
+        t["tok"].alias("tok"), ((F.upper(t["tok"]) == t["tok"]) & (t["low"] != t["tok"])).alias("caps"),
+        entry(t["low"]).alias("word")))
+    return F.transform(found, lambda t: F.struct(
+        t["tok"].alias("tok"), t["caps"].alias("caps"), t["word"]["val"].alias("val"), t["word"]["kind"].alias("kind")))
 
 
 def score_comments(comments: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
@@ -44,8 +69,16 @@ def score_comments(comments: DataFrame, lexicon: DataFrame, modifiers: DataFrame
     """Replace (or add) ``out`` with the compound score of ``text``; ``key``
     must identify a comment row."""
     words = word_table(lexicon, modifiers)
-    if within_bound(words, max_lookup_words):
-        words = F.broadcast(words)
+    known = words.limit(max_lookup_words + 1).collect()
+    if len(known) > max_lookup_words:
+        return score_by_join(comments, words, key, text, out)
+    # The array of one binds the looked-up tokens, which the score reads several times.
+    info = F.array(looked_up(S.tokens(text), known))
+    return comments.withColumn(out, F.get(F.transform(info, lambda i: S.compound(i, F.col(text))), F.lit(0)))
+
+
+def score_by_join(comments: DataFrame, words: DataFrame, key: str, text: str, out: str) -> DataFrame:
+    """Scores with a word table of any size."""
     others = [c for c in comments.columns if c not in (key, out)]
     parted = comments.repartition(key)
     toks = parted.select(key, *others, F.posexplode_outer(S.tokens(text)).alias("pos", "tok"))

@@ -56,6 +56,12 @@ def test_matches_plain_python(spark, scale):
     assert all(-1 <= r.sentiment_score <= 1 for r in scored)
 
 
+def test_scoring_shuffles_no_comments(spark, sf0001):
+    scored = score_comments(tables.video_comments(spark, sf0001), tables.lexicon(spark, sf0001),
+                            tables.modifiers(spark, sf0001))
+    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+
+
 def test_scoring_twice_changes_nothing(spark, sf0001):
     lex = tables.lexicon(spark, sf0001)
     mods = tables.modifiers(spark, sf0001)
