@@ -300,14 +300,16 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     landed_videos, landed_comments = datasets.landed_tables(search, stats_p, comments_p)
     videos, comments, lex, mods = _stored(spark, data_dir)
     folder = run_folder(spark, "stage_counts")
-    enriched = datasets.write_stage(datasets.scored_dataset(videos, comments, lex, mods),
+    # Counting needs each video's mean sentiment, not its joined texts.
+    enriched = datasets.write_stage(datasets.enriched_measures(videos, comments, lex, mods),
                                     folder, "videos_enriched")
     firsts = cleaning.dedup_keep_first(enriched)
-    cleaned = datasets.cleaned_dataset(enriched)
+    complete = datasets.complete_measures(firsts)
+    cleaned = cleaning.valid_range_filter(complete)
     return datasets.stage_counts({
         "landed_hits": landed_videos, "landed_comments": landed_comments,
         "stored_videos": videos, "stored_comments": comments, "enriched": enriched,
-        "first_copies": firsts, "complete": cleaning.drop_missing(firsts),
+        "first_copies": firsts, "complete": complete,
         "cleaned": cleaned, "model": cleaned})
 
 

@@ -51,16 +51,25 @@ def cleaned_videos(videos: DataFrame, comments: DataFrame, lexicon: DataFrame,
     return cleaned_dataset(scored_dataset(firsts, comments, lexicon, modifiers))
 
 
+def enriched_measures(videos: DataFrame, comments: DataFrame, lexicon: DataFrame,
+                      modifiers: DataFrame) -> DataFrame:
+    """The scored dataset without ``comments``, for work that reads only the
+    mean sentiment."""
+    scores = rollup.avg_sentiment(scored_comments(comments, lexicon, modifiers)).drop("n_scored")
+    return videos.join(scores, "video_id", "left").select(*[c for c in ENRICHED_COLUMNS if c != "comments"])
+
+
+def complete_measures(enriched: DataFrame) -> DataFrame:
+    """Rows without missing values.  A video with a mean has comments, so these
+    are the rows that are complete with their texts."""
+    return cleaning.drop_missing(enriched, [c for c in cleaning.REQUIRED if c != "comments"])
+
+
 def cleaned_measures(videos: DataFrame, comments: DataFrame, lexicon: DataFrame,
                      modifiers: DataFrame) -> DataFrame:
-    """The cleaned dataset without ``comments``, for work that reads only the
-    mean sentiment.  A video with a mean has comments, so the same rows stay
-    and no text is joined."""
-    scores = rollup.avg_sentiment(scored_comments(comments, lexicon, modifiers)).drop("n_scored")
-    firsts = cleaning.dedup_keep_first(videos).join(scores, "video_id", "left")
-    complete = cleaning.drop_missing(firsts, [c for c in cleaning.REQUIRED if c != "comments"])
-    return cleaning.valid_range_filter(complete).select(
-        *[c for c in ENRICHED_COLUMNS if c != "comments"])
+    """The cleaned dataset without ``comments``; no text is joined."""
+    firsts = enriched_measures(cleaning.dedup_keep_first(videos), comments, lexicon, modifiers)
+    return cleaning.valid_range_filter(complete_measures(firsts))
 
 
 def landed_tables(search_pages: DataFrame, stats_pages: DataFrame,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shortlens import jobs
 from shortlens.operators.sentiment import score_comments
+from shortlens.plans import datasets
 from shortlens.sources import tables
 
 from .conftest import data_root
@@ -58,6 +59,13 @@ def test_scoring_is_one_shuffle_and_stays_compact(spark, d):
     scored = score_comments(tables.video_comments(spark, d), tables.lexicon(spark, d),
                             tables.modifiers(spark, d))
     plan = _plan(scored)
-    assert plan.count("Exchange hashpartitioning(comment_seq") == 1
+    assert plan.count("Exchange") == 0
     filtered = scored.where(F.col("sentiment_score") > 0)
     assert len(filtered._jdf.queryExecution().optimizedPlan().toString()) < 30_000
+
+
+def test_stage_counts_join_no_texts(spark, sf0001, monkeypatch):
+    written, write = [], datasets.write_stage
+    monkeypatch.setattr(datasets, "write_stage", lambda df, *args: written.append(df.columns) or write(df, *args))
+    assert jobs.stage_counts(spark, sf0001).count() == 9
+    assert written and not any("comments" in columns for columns in written)
