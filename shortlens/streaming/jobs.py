@@ -69,8 +69,7 @@ def dedup_pages(spark: SparkSession, folder: str, out: str, files: dict | None =
 def scored_comments(spark: SparkSession, folder: str, lexicon: DataFrame, modifiers: DataFrame,
                     out: str, files: str | None = None) -> DataFrame:
     """Score stored comments as they arrive.  Each micro-batch is scored as
-    a batch (tokens exploded inside one partitioning of the batch) and
-    stored once, so a replayed batch adds nothing."""
+    a batch and stored once, so a replayed batch adds nothing."""
     comments = read_stream(spark, folder, "video_comments", files)
     table = f"{out}/scored"
 
