@@ -26,17 +26,22 @@ from shortlens.streaming import tables as V
 from shortlens.streaming import upserts
 
 
-def read_stream(spark: SparkSession, folder: str, name: str, files: str | None = None,
-                max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the files of table ``name`` in ``folder``, a few per micro-batch:
-    those that match ``files``, or else ``<name>.parquet``, which may be one
-    file or a folder of part files."""
+# Bytes of files that a micro-batch takes from a table, one file at least.  Every
+# batch looks into what earlier ones stored, so their number must follow the
+# volume that has landed, not the number of files it came in.
+BATCH_BYTES = 1 << 30
+
+
+def read_stream(spark: SparkSession, folder: str, name: str, files: str | None = None) -> DataFrame:
+    """Stream the files of table ``name`` in ``folder``, up to ``BATCH_BYTES``
+    per micro-batch: those that match ``files``, or else ``<name>.parquet``,
+    which may be one file or a folder of part files."""
     files = files or f"{name}.parquet"
     if V.is_folder(spark, f"{folder}/{files}"):
         folder, files = f"{folder}/{files}", "*.parquet"
     return (spark.readStream.schema(SCHEMAS[name])
             .option("pathGlobFilter", files)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .option("maxBytesPerTrigger", BATCH_BYTES)
             .parquet(folder))
 
 

@@ -16,6 +16,7 @@ from shortlens.session import run_folder
 from shortlens.sources import tables
 from shortlens.streaming import jobs as streams
 from shortlens.streaming import landing as stream_landing
+from shortlens.streaming import tables as versions
 
 from .compare import rows_of
 
@@ -34,6 +35,12 @@ def _same(a, b, columns):
         rows_of([r.asDict() for r in b.collect()], columns, 9)
 
 
+@pytest.fixture(autouse=True)
+def one_file_per_batch(monkeypatch):
+    """Every file is a micro-batch of its own, however small."""
+    monkeypatch.setattr(streams, "BATCH_BYTES", 1)
+
+
 @pytest.fixture(scope="module")
 def chunked(spark, sf0001):
     folder = run_folder(spark, "chunked_input")
@@ -109,6 +116,16 @@ def test_rollup_and_trends_equal_batch(spark, chunked, sf0001):
     _same(got, jobs.stream_landing_hourly(spark, sf0001), ["source", "window_start", "verdict", "n_pages"])
 
 
+def test_small_files_share_a_batch(spark, chunked, monkeypatch):
+    counts = []
+    for size in (1, 1 << 30):
+        monkeypatch.setattr(streams, "BATCH_BYTES", size)
+        out = run_folder(spark, "t_batches")
+        streams.video_upsert(spark, chunked, out, "videos-*.parquet")
+        counts.append(len(versions.committed_versions(spark, f"{out}/current")))
+    assert counts == [3, 1]
+
+
 @pytest.fixture(scope="module")
 def folder_tables(spark, sf0001):
     """The page and stored tables, each a folder of part files."""
@@ -140,7 +157,6 @@ def _stop_commit(monkeypatch, tables_module):
 
 
 def test_a_stopped_commit_is_repeated_in_full(spark, sf0001, monkeypatch):
-    from shortlens.streaming import tables as versions
     from shortlens.streaming import upserts
 
     totals = run_folder(spark, "stopped_totals")
