@@ -156,14 +156,16 @@ def land_in_batches(spark: SparkSession, search_pages: DataFrame, stats_pages: D
                     comment_pages: DataFrame, state_dir: str, out_dir: str,
                     pages_per_batch: int, max_batches: int | None = None) -> DataFrame:
     """Land pages in batches of increasing ``page_seq``, committing after
-    each; a call after a stop resumes from the last commit.  Returns the
-    comment table."""
+    each; a call after a stop resumes from the last commit.  A batch spans
+    ``pages_per_batch`` pages, or as many as lie before it if these are more:
+    it reads the state of all earlier ones, which would otherwise outgrow the
+    work on its own pages.  Returns the comment table."""
     tagged = tagged_pages(search_pages, stats_pages, comment_pages)
     top = tagged.agg(F.max("page_seq").alias("m")).first()["m"]
     lo = committed_progress(spark, state_dir) or 0
     done = 0
     while top is not None and lo <= top and (max_batches is None or done < max_batches):
-        hi = lo + pages_per_batch
+        hi = lo + max(pages_per_batch, lo)
         batch = tagged.where((F.col("page_seq") >= lo) & (F.col("page_seq") < hi))
         land_batch(spark, batch, state_dir, out_dir, progress=hi)
         lo, done = hi, done + 1

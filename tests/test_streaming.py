@@ -126,6 +126,15 @@ def test_small_files_share_a_batch(spark, chunked, monkeypatch):
     assert counts == [3, 1]
 
 
+def test_resumed_batches_grow_with_what_has_landed(spark, sf0001):
+    folder = run_folder(spark, "t_growth")
+    pages = [tables.read_table(spark, sf0001, n) for n in PAGES]
+    last = max(p.agg({"page_seq": "max"}).first()[0] for p in pages)
+    stream_landing.land_in_batches(spark, *pages, f"{folder}/state", f"{folder}/out", 4)
+    batches = len(versions.committed_versions(spark, f"{folder}/state"))
+    assert 4 * 2 ** (batches - 2) <= last < 4 * 2 ** (batches - 1)
+
+
 @pytest.fixture(scope="module")
 def folder_tables(spark, sf0001):
     """The page and stored tables, each a folder of part files."""
