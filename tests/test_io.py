@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+
+from shortlens.operators import rollup
 from shortlens.session import run_folder
-from shortlens.sources import csv, snapshots
+from shortlens.sources import csv, snapshots, tables
 
 # Made-up rows with the awkward values a hand-off must keep.
 ROWS = [
@@ -126,3 +132,31 @@ def test_repeated_keys_and_null_errors(spark):
     assert [r.outcome for r in failed_page_split(comments).collect()] == ["usable"]
     found = {(r.source, r.page_seq): (r.copies, r.verdict, r.n_items) for r in validate_landed_pages(search, stats, comments).collect()}
     assert found == {("search", 1): (1, "ok", 1), ("search", 2): (2, "error", 0), ("stats", 3): (1, "ok", 1), ("comment", 4): (1, "ok", 0)}
+
+
+def _long_text_tables(spark):
+    """Sixty stored rows of one video whose only comment holds 2 MB of
+    characters made up for the test."""
+    at = dt.datetime(2024, 5, 1)
+    videos = spark.range(60).select(
+        F.col("id").alias("ingest_seq"), *[F.lit(x).alias(c) for c, x in (
+            ("video_id", "v"), ("title", "A title"), ("channel", "c"), ("publish_time", "2024-05-01T07:00:00Z"))],
+        *[F.lit(x).cast("long").alias(c) for c, x in (("views", 9), ("likes", 3), ("comments_count", 1))],
+        F.lit(at).alias("fetched_at"))
+    comments = spark.createDataFrame([(0, "v", os.urandom(1_000_000).hex(), 0.0, at)], tables.VIDEO_COMMENTS)
+    return videos, comments
+
+
+def _written_a_few_at_a_time(spark, df):
+    out = run_folder(spark, "t_long_texts")
+    df.coalesce(1).write.parquet(out)
+    (path,) = glob.glob(f"{out}/*.parquet")
+    meta = pq.read_metadata(path)
+    assert meta.num_rows == 60
+    assert max(meta.row_group(i).total_byte_size for i in range(meta.num_row_groups)) < 40 << 20
+    texts = meta.row_group(0).column(meta.schema.names.index("comments"))
+    assert texts.statistics is None or not texts.statistics.has_min_max
+
+
+def test_repeats_of_a_long_text_are_written_a_few_at_a_time(spark):
+    _written_a_few_at_a_time(spark, rollup.attach_comment_rollup(*_long_text_tables(spark)))
