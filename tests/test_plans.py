@@ -69,3 +69,9 @@ def test_stage_counts_join_no_texts(spark, sf0001, monkeypatch):
     monkeypatch.setattr(datasets, "write_stage", lambda df, *args: written.append(df.columns) or write(df, *args))
     assert jobs.stage_counts(spark, sf0001).count() == 9
     assert written and not any("comments" in columns for columns in written)
+
+
+def test_texts_are_not_gathered_per_row_of_their_video(spark, d):
+    for name in ("attach_comment_rollup", "valid_range_filter"):
+        plan = _plan(getattr(jobs, name)(spark, d))
+        assert "SortMergeJoin" in plan and "HashJoin" not in plan, name
