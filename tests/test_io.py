@@ -9,7 +9,7 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from shortlens.operators import rollup
+from shortlens.operators import cleaning, rollup
 from shortlens.session import run_folder
 from shortlens.sources import csv, snapshots, tables
 
@@ -160,3 +160,8 @@ def _written_a_few_at_a_time(spark, df):
 
 def test_repeats_of_a_long_text_are_written_a_few_at_a_time(spark):
     _written_a_few_at_a_time(spark, rollup.attach_comment_rollup(*_long_text_tables(spark)))
+
+
+def test_complete_rows_with_a_long_text_are_written_a_few_at_a_time(spark):
+    enriched = rollup.attach_comment_rollup(*_long_text_tables(spark))
+    _written_a_few_at_a_time(spark, cleaning.drop_missing(enriched))
