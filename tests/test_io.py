@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from shortlens.operators import cleaning, rollup
+from shortlens.plans import datasets
 from shortlens.session import run_folder
 from shortlens.sources import csv, snapshots, tables
 
@@ -165,3 +166,8 @@ def test_repeats_of_a_long_text_are_written_a_few_at_a_time(spark):
 def test_complete_rows_with_a_long_text_are_written_a_few_at_a_time(spark):
     enriched = rollup.attach_comment_rollup(*_long_text_tables(spark))
     _written_a_few_at_a_time(spark, cleaning.drop_missing(enriched))
+
+
+def test_scored_rows_with_a_long_text_are_written_a_few_at_a_time(spark, sf0001):
+    words = tables.lexicon(spark, sf0001), tables.modifiers(spark, sf0001)
+    _written_a_few_at_a_time(spark, datasets.scored_dataset(*_long_text_tables(spark), *words))
