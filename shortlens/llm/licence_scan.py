@@ -16,7 +16,9 @@ All steps are DataFrame operations inside the JVM.
 from __future__ import annotations
 
 import json
+from functools import reduce
 from itertools import permutations
+from operator import or_
 from pathlib import Path
 
 from pyspark.ml import PipelineModel
@@ -190,15 +192,33 @@ NEGATED = (r"(?i)(?:\b(?:not|never|no longer)|n't)\s+(?:\w+\s+){0,2}?(?:licen[cs
            r"(?:\s+\w+){0,3}?\s+(?:under|by)\b[^.;,]*")
 STOP_WORDS = ("a an and are at in into is it may not of on or the this to was with you").split()
 # Words of licensing.  Every template has one of them, and a passage without any
-# declares nothing.
-HINTS = (r"(?i)licen[cs]|copyright|copies|permi|distribut|warrant|software|gpl|apache|mozilla|mpl|bsd|spdx|cc.?by|cc0"
-         r"|creative\W+commons|public\W+domain|rights|rechte|droits|derechos|(?:object|source)\W+code|corresponding\W+source"
-         r"|executable|derivative|combined\W+work|negligen|contributor|applicable\W+law|recipient|waiver|convey|tangible"
-         r"|legal\W+notices|normally\W+used|non-consumer|good\W+faith|identifiable|object\W+file|shared\W+librar"
-         r"|constitute|well-defined|linked\W+directly|interface-compatible|permanent\W+authorization")
+# declares nothing.  Each pattern stands beside letters that all its matches hold;
+# looking for these takes a fraction of the time.
+HINT_PATTERNS = {
+    "licen": "licen[cs]", "cc": "cc.?by|cc0", "commons": r"creative\W+commons", "domain": r"public\W+domain",
+    "code": r"(?:object|source)\W+code", "corresponding": r"corresponding\W+source", "combined": r"combined\W+work",
+    "applicable": r"applicable\W+law", "notices": r"legal\W+notices", "normally": r"normally\W+used",
+    "faith": r"good\W+faith", "object": r"object\W+file", "shared": r"shared\W+librar", "linked": r"linked\W+directly",
+    "authorization": r"permanent\W+authorization",
+} | {word: word for word in (
+    "copyright", "copies", "permi", "distribut", "warrant", "software", "gpl", "apache", "mozilla", "mpl", "bsd", "spdx",
+    "rights", "rechte", "droits", "derechos", "executable", "derivative", "negligen", "contributor", "recipient", "waiver",
+    "convey", "tangible", "non-consumer", "identifiable", "constitute", "well-defined", "interface-compatible")}
+HINTS = "(?i)" + "|".join(HINT_PATTERNS.values())
 FAMILIES = (*DECLARATIONS, UNKNOWN)
 
 
+def has_hint(text: Column) -> Column:
+    """Whether ``text`` matches ``HINTS``.  A pattern is only tried on texts that
+    hold its letters."""
+    def hinted(low: Column) -> Column:
+        return reduce(or_, (low.contains(letters) if letters == pattern else low.contains(letters) & low.rlike(pattern)
+                            for letters, pattern in HINT_PATTERNS.items()))
+
+    # The array of one binds the text in lower case, which is read many times.
+    return F.exists(F.array(F.lower(text)), hinted)
+
+
 def words_of(text: Column) -> Column:
     """Lower-case words without function words and negated clauses, cut at white
     space, some punctuation, comment marks, and full stops that end a word."""
@@ -270,7 +290,7 @@ def _examples(spark: SparkSession) -> DataFrame:
         pieces_of(words_of(F.col("text")), PIECE)).alias("words")).where(F.size("words") > 0).select(
         "families", "part", "needed", "whole", F.when(F.col("pairs"), word_grams(F.col("words"))).otherwise(
             F.array_distinct("words")).alias("grams"),
-        F.concat_ws(" ", "words").rlike(HINTS).alias("hinted"))
+        has_hint(F.concat_ws(" ", "words")).alias("hinted"))
     texts = pieces.where("whole").groupBy(F.col("families").alias("others")).agg(
         F.array_distinct(F.flatten(F.collect_list("grams"))).alias("text_grams"))
     shared = F.col("whole") & (F.col("families") != F.col("others")) & (
@@ -316,11 +336,11 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     examples = _examples(docs.sparkSession)
     model, accepted_from = train_licence_model(examples)
     key = F.xxhash64("doc_id", "text")
-    paragraphs = docs.where(F.col("text").rlike(HINTS)).select(
+    paragraphs = docs.where(has_hint(F.col("text"))).select(
         key.alias("key"), F.posexplode(F.split("text", r"\n[\s*#/;]*\n")).alias("paragraph", "lines")).where(
-        F.col("lines").rlike(HINTS))
+        has_hint(F.col("lines")))
     passages = paragraphs.select("key", "paragraph", F.explode(pieces_of(words_of(F.col("lines")), PASSAGE)).alias("words"))
-    grams = passages.where(F.concat_ws(" ", "words").rlike(HINTS)).select(
+    grams = passages.where(has_hint(F.concat_ws(" ", "words"))).select(
         "key", "paragraph", word_grams(F.col("words")).alias("grams"))
     accepted = F.filter(F.array(*(
         F.struct(F.lit(family).alias("licence"), vector_to_array(_chance(family))[1].alias("chance"),

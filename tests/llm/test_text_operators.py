@@ -354,3 +354,12 @@ def test_short_negated_and_other_licences(spark):
 def test_every_licence_template_has_a_word_of_licensing(spark):
     examples = licence_scan._examples(spark)
     assert [r["grams"] for r in examples.where("needed is not null and not hinted").collect()] == []
+
+
+def test_looking_for_letters_first_loses_no_word_of_licensing(spark):
+    texts = [None, "", "no such word", "Success by account", "CREATIVE -\nCommons", "cc0", "CC-BY", "Domain of the public", "AGPLv3",
+             "Object\n# code", "code object", "SHARED libraries", "licenSe", "Über alle RECHTE"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = rows.select("text", licence_scan.has_hint(F.col("text")), F.col("text").rlike(licence_scan.HINTS)).collect()
+    assert [r[1] for r in found] == [r[2] for r in found]
+    assert sum(bool(r[1]) for r in found) == 8
