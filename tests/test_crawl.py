@@ -5,14 +5,16 @@ from __future__ import annotations
 
 import glob
 import string
+import uuid
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from shortlens import jobs
+from shortlens.functions import timefns
 from shortlens.operators.sentiment import lexicon_gaps
-from shortlens.plans import crawl, datasets, forecast, model_table, refresh
+from shortlens.plans import crawl, datasets, forecast, model_table, models, refresh
 from shortlens.session import run_folder
 from shortlens.sources import standing, tables
 
@@ -142,6 +144,36 @@ def test_later_videos_do_not_change_a_forecast(spark, sf0001):
         assert more[month].rmse == pytest.approx(r.rmse, rel=1e-6)
 
 
+def _next_job(spark) -> int:
+    """The number that Spark gives the next job."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, group)
+    spark.sparkContext.parallelize([0], 1).count()
+    return max(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) + 1
+
+
+def test_forecasts_equal_a_fit_for_each_month_without_its_jobs(spark, sf0001):
+    prepared = model_table.prepare(jobs._cleaned(spark, sf0001), tables.stop_words(spark, sf0001)).persist()
+    prepared.count()
+    before = _next_job(spark)
+    found = {r.month: r for r in forecast.forecast_backtest(prepared, min_training_rows=50).collect()}
+    assert len(found) > 3 and _next_job(spark) - before < 30
+    month = F.trunc(timefns.publish_day("publish_time"), "month")
+    for at in sorted(found)[::max(len(found) // 3, 1)]:
+        earlier = prepared.where(month < F.lit(at))
+        state = model_table.fit(earlier)
+        table = model_table.transform(earlier, state)
+        features = models.model_features(table)
+        model = forecast.ViewModel(models.fit_ols(models.design(table, features), features), state)
+        tested = model.predictions(prepared.where(month == F.lit(at))).withColumn("actual", F.col("actual").cast("double"))
+        want = models.metrics(tested).first()
+        got = found[at]
+        # With so few rows some features nearly follow from others, which magnifies rounding.
+        assert (got.n_train, got.n_test) == (earlier.count(), want.n_test)
+        assert (got.r2, got.rmse, got.mae) == (
+            want.r2 if want.r2 is None else pytest.approx(want.r2, rel=1e-5), pytest.approx(want.rmse, rel=1e-5), pytest.approx(want.mae, rel=1e-5))
+
+
 def test_lexicon_gaps_match_a_plain_count(spark, sf0001):
     _, comments, lex, mods = _stored(spark, sf0001)
     valences = {r.token: r.valence for r in lex.collect()}
